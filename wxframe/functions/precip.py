@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from wxframe.functions.text import strip_ws
 
 PRCP_MISSING = 99.99
-_AMOUNT_RE = r"^([0-9]+\.[0-9]{2})([A-I]?)$"
-_PLAIN_NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_AMOUNT_RE = r"^([0-9]+\.[0-9]{2})([A-I]?)\z"
+_PLAIN_NUMBER_RE = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _c(c: str | Column) -> Column:

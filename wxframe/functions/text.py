@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Leading and trailing white space as Java's \s sees it (space, tab, line
 # feed, vertical tab, form feed, carriage return).
-_WS_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+$"
+_WS_EDGES = r"^[ \t\n\x0B\f\r]+|[ \t\n\x0B\f\r]+\z"
 
 
 def strip_ws(c: str | Column) -> Column:

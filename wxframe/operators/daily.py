@@ -113,7 +113,7 @@ def weather_event_days(readings: DataFrame) -> DataFrame:
     fog, rain, snow, hail, thunder and tornado flagged. A flag field that is
     not six 0/1 characters is ignored."""
     cur = dated(current_reports(readings, ["year", "month", "day", "frshtt"]))
-    ok = F.col("frshtt").rlike("^[01]{6}$")
+    ok = F.col("frshtt").rlike(r"^[01]{6}\z")
     flags = [F.max(F.when(ok & (F.substring("frshtt", i + 1, 1) == "1"), 1).otherwise(0)).alias(e) for i, e in enumerate(EVENTS)]
     per_day = cur.groupBy("id", "year", "date").agg(*flags)
     return per_day.groupBy("id", "year").agg(

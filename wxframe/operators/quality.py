@@ -34,7 +34,7 @@ def reject_reason(known_ids: DataFrame) -> tuple[DataFrame, F.Column]:
     day_diff = F.abs(F.datediff(date, utc_date("observed_at")))
     reason = (
         F.when(F.col("id").isNull(), "null_id")
-        .when(~F.col("id").rlike("^[0-9]{11}$"), "bad_id")
+        .when(~F.col("id").rlike(r"^[0-9]{11}\z"), "bad_id")
         .when(F.col("_known").isNull(), "unknown_station")
         .when(date.isNull(), "bad_date")
         .when(day_diff > 1, "date_mismatch")

@@ -48,7 +48,7 @@ _ISSUES = [
     ("no_elevation", lambda: F.col("elev_m").isNull() | (F.col("elev_m") == F.lit(ELEV_MISSING))),
     ("period_reversed", lambda: F.col("end_date").isNotNull() & (F.col("end_date") < F.col("begin_date"))),
     ("unknown_country", lambda: F.col("country").isNull() | (F.col("country") == "") | F.col("_known").isNull()),
-    ("name_padding", lambda: F.col("name").rlike(r"^\s|\s$")),
+    ("name_padding", lambda: F.col("name").rlike(r"^\s|\s\z")),
     ("id_mismatch", lambda: F.col("station_id") != F.concat(F.col("usaf"), F.col("wban"))),
 ]
 
