@@ -24,11 +24,19 @@ def dated(df: DataFrame) -> DataFrame:
     return df.withColumn("date", local_date("year", "month", "day")).where(F.col("date").isNotNull())
 
 
+SUMMARY_COLUMNS = ["year", "month", "day", "temp", "dewp", "wdsp", "prcp"]
+
+
 def daily_summary(readings: DataFrame) -> DataFrame:
     """One row per (station, local day) of the current reports: report count,
     valid temperature mean/min/max, valid dew-point mean, maximum valid wind
     speed and the total of readable precipitation amounts."""
-    cur = dated(current_reports(readings, ["year", "month", "day", "temp", "dewp", "wdsp", "prcp"]))
+    return summarise_days(current_reports(readings, SUMMARY_COLUMNS))
+
+
+def summarise_days(current: DataFrame) -> DataFrame:
+    """``daily_summary`` of rows that are already current reports."""
+    cur = dated(current)
     t = valid_value("temp")
     amount = prcp_amount("prcp")
     return cur.groupBy("id", "date").agg(

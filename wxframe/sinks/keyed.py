@@ -31,7 +31,7 @@ def _fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
-def committed_versions(spark: SparkSession, target: str) -> list[int]:
+def _versions(spark: SparkSession, target: str, committed: bool) -> list[int]:
     fs, root = _fs(spark, target)
     if not fs.exists(root):
         return []
@@ -40,19 +40,44 @@ def committed_versions(spark: SparkSession, target: str) -> list[int]:
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(_PREFIX):
             marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
+            if not committed or fs.exists(marker):
                 out.append(int(name[len(_PREFIX):]))
     return sorted(out)
 
 
-def read_current(spark: SparkSession, target: str) -> DataFrame | None:
-    """The newest committed snapshot of a keyed table, or None if it has none."""
-    versions = committed_versions(spark, target)
+def committed_versions(spark: SparkSession, target: str) -> list[int]:
+    """Snapshot numbers whose write was committed."""
+    return _versions(spark, target, committed=True)
+
+
+def _next_path(spark: SparkSession, target: str) -> str:
+    """Folder of the next snapshot, past any folder an interrupted write left."""
+    every = _versions(spark, target, committed=False)
+    return f"{target}/{_PREFIX}{(every[-1] + 1) if every else 0:08d}"
+
+
+def read_current(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The newest committed snapshot of a keyed table (older than snapshot
+    ``before`` when given), or None if there is none."""
+    versions = [v for v in committed_versions(spark, target) if before is None or v < before]
     if not versions:
         return None
     return spark.read.parquet(f"{target}/{_PREFIX}{versions[-1]:08d}")
 
 
+def _base_and_path(spark: SparkSession, target: str, version: int | None) -> tuple[DataFrame | None, str, str]:
+    """The snapshot to build on, the folder to write and the save mode.
+
+    Without ``version`` the new snapshot follows every existing folder. With
+    ``version`` (a stream's batch id) the snapshot is built on the newest one
+    before it and written to that exact number, so replaying a batch rewrites
+    the same snapshot from the same base.
+    """
+    if version is None:
+        return read_current(spark, target), _next_path(spark, target), "errorifexists"
+    return read_current(spark, target, before=version), f"{target}/{_PREFIX}{version:08d}", "overwrite"
+
+
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
     """One row per key (NULL keys match NULL): the row with the greatest
     ``order_by`` values, ties broken by the remaining columns so the choice is
@@ -68,6 +93,7 @@ def merge_by_key(
     target: str,
     keys: Sequence[str],
     order_by: Sequence[str] = (),
+    version: int | None = None,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table at ``target`` and return the new
     snapshot as read back.
@@ -77,15 +103,32 @@ def merge_by_key(
     incoming row replaces. Merging the same rows twice changes nothing.
     """
     columns = updates.columns
-    versions = committed_versions(spark, target)
+    base, path, mode = _base_and_path(spark, target, version)
     incoming = updates.withColumn("_incoming", F.lit(1))
-    if versions:
-        stored = spark.read.parquet(f"{target}/{_PREFIX}{versions[-1]:08d}").select(*columns)
-        combined = stored.withColumn("_incoming", F.lit(0)).unionByName(incoming)
+    if base is not None:
+        combined = base.select(*columns).withColumn("_incoming", F.lit(0)).unionByName(incoming)
     else:
         combined = incoming
     merged = latest_per_key(combined, keys, [*order_by, "_incoming"]).select(*columns)
-    next_version = (versions[-1] + 1) if versions else 0
-    path = f"{target}/{_PREFIX}{next_version:08d}"
-    merged.write.mode("errorifexists").parquet(path)
+    merged.write.mode(mode).parquet(path)
+    return spark.read.parquet(path)
+
+
+def replace_keys(
+    spark: SparkSession,
+    target: str,
+    keys_df: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    version: int | None = None,
+) -> DataFrame:
+    """Replace every stored row whose key is in ``keys_df`` by ``rows`` (which
+    may hold fewer keys, so keys can disappear) and return the new snapshot."""
+    base, path, mode = _base_and_path(spark, target, version)
+    if base is not None:
+        kept = base.select(*rows.columns).join(keys_df.select(*keys).distinct(), list(keys), "left_anti")
+        combined = kept.unionByName(rows)
+    else:
+        combined = rows
+    combined.write.mode(mode).parquet(path)
     return spark.read.parquet(path)
