@@ -31,6 +31,12 @@ def _fs(spark: SparkSession, path: str):
     return fs, jpath
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system (local, HDFS or object store)."""
+    fs, jpath = _fs(spark, path)
+    return bool(fs.exists(jpath))
+
+
 def _versions(spark: SparkSession, target: str, committed: bool) -> list[int]:
     fs, root = _fs(spark, target)
     if not fs.exists(root):

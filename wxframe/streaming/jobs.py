@@ -21,7 +21,7 @@ from wxframe.functions.measures import measure_value
 from wxframe.operators import daily, quality, words
 from wxframe.operators.current import KEY, current_reports
 from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from wxframe.sinks.keyed import merge_by_key, replace_keys
+from wxframe.sinks.keyed import merge_by_key, path_exists, replace_keys
 
 TEXT_LINES_SCHEMA = T.StructType(
     [
@@ -182,3 +182,40 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
             batch.unpersist()
 
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+
+
+def load_new_units(
+    stream: DataFrame,
+    target: str,
+    ledger: str,
+    checkpoint: str,
+    unit_col: str = "source_file",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Load delivered files into ``target`` incrementally, each delivery unit
+    (a ``source_file`` value) exactly once.
+
+    The file stream remembers which files it has read in its checkpoint. Each
+    batch also drops rows of units that an earlier batch already loaded (a
+    unit delivered again under a new path), writes its rows to its own
+    ``batch=<id>`` folder of ``target`` and records its units in the
+    ``ledger`` under the same batch id. Both writes overwrite that batch's
+    folder, so a batch replayed after a stop lands once; a unit's rows arrive
+    in one batch and are committed together.
+    """
+    spark = stream.sparkSession
+    cols = stream.columns
+
+    def load(batch: DataFrame, batch_id: int) -> None:
+        rows = batch
+        if path_exists(spark, ledger):
+            done = spark.read.parquet(ledger).where(F.col("batch") < batch_id).select(unit_col).distinct()
+            rows = batch.join(done, unit_col, "left_anti")
+        rows = rows.select(*cols).persist()
+        try:
+            rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+            rows.select(unit_col).distinct().write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
+        finally:
+            rows.unpersist()
+
+    return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
