@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 # Missing-value markers of the numeric measures, as delivered by the data
 # provider: 9999.9 for temperature, dew point and sea-level pressure, 999.9
@@ -45,16 +46,18 @@ def valid_value(name: str, col: Column | None = None) -> Column:
     return F.when(is_valid(col, MARKERS.get(name)), col)
 
 
-def measure_value(df_columns: list[str], name: str) -> Column:
+def measure_value(schema: StructType, name: str) -> Column:
     """A measure as a double, read the way the statistic jobs read it.
 
     Numeric columns are used as they are (markers included, NaN kept). A text
-    column is read as a plain decimal number and is NULL when unreadable.
-    Unknown names raise, so a mistyped measure fails the job visibly.
+    column is read as a plain decimal number and is NULL when unreadable, the
+    same under ANSI mode or not. Unknown names raise, so a mistyped measure
+    fails the job visibly.
     """
-    if name not in df_columns:
-        raise ValueError(f"unknown measure column {name!r}; available: {sorted(df_columns)}")
-    if name == "prcp":
+    fields = {f.name: f.dataType for f in schema.fields}
+    if name not in fields:
+        raise ValueError(f"unknown measure column {name!r}; available: {sorted(fields)}")
+    if isinstance(fields[name], StringType):
         from wxframe.functions.precip import plain_number
 
         return plain_number(F.col(name))

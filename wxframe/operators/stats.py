@@ -47,7 +47,7 @@ def period_stat(
         raise ValueError(f"unknown statistic {stat!r}")
     if grain not in GRAINS:
         raise ValueError(f"unknown grain {grain!r}")
-    value = measure_value(df.columns, measure)
+    value = measure_value(df.schema, measure)
     period = GRAINS[grain]
     keys = [F.col(c) for c in period] + [F.col("id").alias("inventoryId")] + [F.col(c) for c in by]
     out = df.groupBy(*keys).agg(STATISTICS[stat](value).alias(stat))
@@ -89,7 +89,7 @@ def period_rollup(readings: DataFrame, measure: str = "temp") -> DataFrame:
     """Means at three levels in one pass: (station, year, month), (station,
     year) and station. ``rollup`` expands each row once per level inside the
     map-side aggregation, so the data is read and shuffled once."""
-    value = measure_value(readings.columns, measure)
+    value = measure_value(readings.schema, measure)
     g = (
         readings.where(F.col("id").isNotNull())
         .rollup("id", "year", "month")

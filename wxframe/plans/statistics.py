@@ -186,3 +186,9 @@ def station_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     overwrite_partitions(report, target, ["year"])
     back = spark.read.parquet(target)
     return back.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in report.columns])
+
+
+def key_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reports with their keys under the result names: ``inventoryId``
+    (station code as stored), ``year`` and ``month``; other columns unchanged."""
+    return stats.key_projection(_readings(spark, data_dir))

@@ -74,7 +74,7 @@ def yearly_means(stream: DataFrame, target: str, checkpoint: str, measure: str =
     each batch merges the groups it changed into the table."""
     spark = stream.sparkSession
     agg = stream.groupBy(F.col("year"), F.col("id").alias("inventoryId")).agg(
-        F.avg(measure_value(stream.columns, measure)).alias("avg")
+        F.avg(measure_value(stream.schema, measure)).alias("avg")
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
