@@ -1,0 +1,73 @@
+"""Each job against its plain-SQL statement, run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import duckdb
+import pytest
+
+from rowcompare import diff_rows
+from wxframe.plans import analyses, loads, reference_sql, reference_sql_names, statistics, streams
+
+TABLES = ["readings", "stations", "station_inventory", "countries", "text_lines", "requests"]
+MODULES = [statistics, analyses, loads, streams]
+
+# Jobs over the current reports pick any one row when distinct versions of a
+# key share the latest arrival time; the odd tables have such ties, so these
+# jobs are compared on the tie-free tables only.
+TIE_SENSITIVE = {
+    "approx_temp_percentiles",
+    "country_yearly_mean",
+    "daily_station_summary",
+    "degree_days_monthly",
+    "exact_monthly_median",
+    "frost_days",
+    "grid_cell_yearly_mean",
+    "hottest_day_per_station_year",
+    "latest_reading_version",
+    "monthly_climatology",
+    "monthly_precipitation_total",
+    "monthly_temp_anomaly",
+    "rolling_30_day_temp",
+    "station_linear_fit",
+    "station_rank_in_country",
+    "station_warming_trend",
+    "streaming_current_reports",
+    "streaming_daily_summary",
+    "top_hottest_stations",
+    "weather_event_days",
+    "year_over_year_change",
+}
+
+
+def _job(name):
+    for m in MODULES:
+        if hasattr(m, name):
+            return getattr(m, name)
+    raise LookupError(name)
+
+
+def _duck(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    return con
+
+
+def _check(spark, folder, name):
+    df = _job(name)(spark, folder)
+    rows = [tuple(r) for r in df.collect()]
+    cur = _duck(folder).execute(reference_sql(name))
+    cols = [d[0] for d in cur.description]
+    err = diff_rows(df.columns, rows, cols, cur.fetchall())
+    assert err is None, f"{name}: {err}"
+
+
+@pytest.mark.parametrize("name", reference_sql_names())
+def test_small_tables(spark, small_dir, name):
+    _check(spark, small_dir, name)
+
+
+@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in TIE_SENSITIVE])
+def test_odd_tables(spark, odd_dir, name):
+    _check(spark, odd_dir, name)

@@ -19,24 +19,30 @@ from wxframe.operators.registry import station_countries
 from wxframe.operators.topk import rank_with_ties
 
 
-def valid_temps(readings: DataFrame, keys: tuple[str, ...] = ("year",)) -> DataFrame:
-    """(id, *keys, t) for current reports with a valid temperature and non-NULL keys."""
+def valid_temps(
+    readings: DataFrame, keys: tuple[str, ...] = ("year",), non_null: tuple[str, ...] | None = None
+) -> DataFrame:
+    """(id, *keys, t) for current reports with a valid temperature; rows with a
+    NULL in any of ``non_null`` (all keys by default) are left out, other NULL
+    keys form their own groups."""
     cur = current_reports(readings, [*keys, "temp"])
     t = valid_value("temp")
     cond = t.isNotNull()
-    for k in keys:
+    for k in keys if non_null is None else non_null:
         cond = cond & F.col(k).isNotNull()
     return cur.where(cond).select("id", *keys, t.alias("t"))
 
 
-def yearly_sums(readings: DataFrame) -> DataFrame:
+def yearly_sums(readings: DataFrame, non_null: tuple[str, ...] = ("year",)) -> DataFrame:
     """(id, year, n, t_sum): count and sum of valid temperatures."""
-    return valid_temps(readings).groupBy("id", "year").agg(F.count("t").alias("n"), F.sum("t").alias("t_sum"))
+    v = valid_temps(readings, non_null=non_null)
+    return v.groupBy("id", "year").agg(F.count("t").alias("n"), F.sum("t").alias("t_sum"))
 
 
-def yearly_means(readings: DataFrame) -> DataFrame:
-    """(id, year, yearly_mean) over valid temperatures of the current reports."""
-    return valid_temps(readings).groupBy("id", "year").agg(F.avg("t").alias("yearly_mean"))
+def yearly_means(readings: DataFrame, non_null: tuple[str, ...] = ()) -> DataFrame:
+    """(id, year, yearly_mean) over valid temperatures of the current reports,
+    by delivered year (a NULL year is its own group unless excluded)."""
+    return valid_temps(readings, non_null=non_null).groupBy("id", "year").agg(F.avg("t").alias("yearly_mean"))
 
 
 def monthly_means(readings: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def year_over_year(readings: DataFrame) -> DataFrame:
 
 def warming_trend(readings: DataFrame) -> DataFrame:
     """Least-squares slope of each station's yearly mean against the year."""
-    y = yearly_means(readings)
+    y = yearly_means(readings, non_null=("year",))
     return (
         y.groupBy("id")
         .agg(
@@ -135,7 +141,7 @@ def rank_in_country(readings: DataFrame, stations: DataFrame, countries: DataFra
 def grid_cell_yearly_mean(readings: DataFrame, stations: DataFrame) -> DataFrame:
     """Mean valid temperature per one-degree (lat, lon) cell and year over
     registered stations with usable coordinates."""
-    sums = yearly_sums(readings)
+    sums = yearly_sums(readings, non_null=())
     cells = stations.where(usable_coordinates()).select(
         F.col("station_id").alias("id"),
         F.floor("lat").cast("int").alias("cell_lat"),

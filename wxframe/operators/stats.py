@@ -49,7 +49,7 @@ def period_stat(
         raise ValueError(f"unknown grain {grain!r}")
     value = measure_value(df.schema, measure)
     period = GRAINS[grain]
-    keys = [F.col(c) for c in period] + [F.col("id").alias("inventoryId")] + [F.col(c) for c in by]
+    keys = [F.col(c).alias(c) for c in period] + [F.col("id").alias("inventoryId")] + [F.col(c) for c in by]
     out = df.groupBy(*keys).agg(STATISTICS[stat](value).alias(stat))
     if ordered:
         out = out.orderBy(*[F.col(c).asc_nulls_first() for c in period])

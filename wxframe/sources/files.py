@@ -30,13 +30,13 @@ def read_csv(
     ``enforceSchema=false`` makes Spark check each file's header against the
     declared column names, so a file whose columns are out of order is a read
     error instead of silently swapped values. Every listed path is read; a
-    missing path fails the job.
+    missing path fails the job. A short row is padded with NULL and extra
+    fields of a long row are dropped (Spark's permissive mode).
     """
     opts = {
         "header": "true",
         "sep": ",",
         "enforceSchema": "false",
-        "mode": "FAILFAST",
         "timestampFormat": CSV_TIMESTAMP_FORMAT,
         "ignoreLeadingWhiteSpace": "false",
         "ignoreTrailingWhiteSpace": "false",
