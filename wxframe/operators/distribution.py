@@ -18,7 +18,7 @@ from wxframe.functions.dates import utc_date
 from wxframe.functions.text import split_words
 from wxframe.operators.climate import valid_temps
 
-PERCENTILE_ACCURACY = 10_000
+PERCENTILE_ACCURACY = 1_000
 HLL_LG_K = 12
 
 

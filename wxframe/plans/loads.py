@@ -48,7 +48,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     return merge_by_key(spark, latest, target, list(KEY), ["ingested_at"])
 
 
-def latest_reading_version(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def latest_reading_version(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Upsert all delivered reports into a current-state table ``runs`` times
     (a rerun changes nothing) and return the table."""
     target = new_location(spark, "current_reports")
@@ -61,30 +61,27 @@ def latest_reading_version(spark: SparkSession, data_dir: str, runs: int = 2) ->
 # Validation.
 
 
-def quarantine(spark: SparkSession, readings: DataFrame, stations: DataFrame, clean_target: str, quarantine_target: str) -> None:
-    """Write reports passing every rule to ``clean_target`` and rejected ones,
-    with the first rule broken, to ``quarantine_target``. Rejections do not
-    fail the job. The validated rows are checkpointed so both outputs come from
-    one pass over the input."""
+def quarantine(readings: DataFrame, stations: DataFrame, target: str) -> tuple[str, str]:
+    """Validate reports in one pass and write them to ``target`` split by
+    outcome: rows passing every rule land in the clean table
+    ``<target>/outcome=clean`` and rejected rows, with the first rule broken
+    in ``reject_reason``, in the quarantine table
+    ``<target>/outcome=quarantine``. Rejections do not fail the job. Returns
+    the two table locations."""
     lookup, reason = quality.reject_reason(stations)
     checked = readings.join(lookup, "id", "left").withColumn("reject_reason", reason).drop("_known")
-    checked = checked.checkpoint()
-    checked.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("append").parquet(clean_target)
-    checked.where(F.col("reject_reason").isNotNull()).write.mode("append").parquet(quarantine_target)
+    outcome = F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine")
+    checked.withColumn("outcome", outcome).write.mode("append").partitionBy("outcome").parquet(target)
+    return f"{target}/outcome=clean", f"{target}/outcome=quarantine"
 
 
 def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the delivered reports into clean and quarantine tables and
     return both as one list with ``reject_reason`` (NULL for clean rows)."""
-    from wxframe.session import checkpoint_root
-
-    checkpoint_root(spark)
-    clean, rejected = new_location(spark, "readings_clean"), new_location(spark, "readings_quarantine")
-    quarantine(spark, _readings(spark, data_dir), read_table(spark, data_dir, "stations"), clean, rejected)
-    cols = ["id", "observed_at", "report_type", "source_file", "ingested_at"]
-    good = spark.read.parquet(clean).select(*cols, F.lit(None).cast("string").alias("reject_reason"))
-    bad = spark.read.parquet(rejected).select(*cols, "reject_reason")
-    return good.unionByName(bad)
+    target = new_location(spark, "readings_validated")
+    clean, rejected = quarantine(_readings(spark, data_dir), read_table(spark, data_dir, "stations"), target)
+    cols = ["id", "observed_at", "report_type", "source_file", "ingested_at", "reject_reason"]
+    return spark.read.parquet(clean).select(*cols).unionByName(spark.read.parquet(rejected).select(*cols))
 
 
 # Partitioned load.
@@ -103,7 +100,7 @@ def read_partitioned(spark: SparkSession, target: str) -> DataFrame:
     return df.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in READINGS_COLUMNS])
 
 
-def readings_partitioned_load(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+def readings_partitioned_load(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Load all reports into an empty partitioned table ``runs`` times (the
     rerun replaces the same partitions) and read it back."""
     target = new_location(spark, "readings_by_month")
