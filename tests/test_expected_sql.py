@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 from rowcompare import diff_rows
-from wxframe.plans import analyses, loads, reference_sql, reference_sql_names, statistics, streams
+from wxframe.plans import analyses, loads, expected_sql, expected_sql_names, statistics, streams
 
 TABLES = ["readings", "stations", "station_inventory", "countries", "text_lines", "requests"]
 MODULES = [statistics, analyses, loads, streams]
@@ -57,17 +57,17 @@ def _duck(folder: str):
 def _check(spark, folder, name):
     df = _job(name)(spark, folder)
     rows = [tuple(r) for r in df.collect()]
-    cur = _duck(folder).execute(reference_sql(name))
+    cur = _duck(folder).execute(expected_sql(name))
     cols = [d[0] for d in cur.description]
     err = diff_rows(df.columns, rows, cols, cur.fetchall())
     assert err is None, f"{name}: {err}"
 
 
-@pytest.mark.parametrize("name", reference_sql_names())
+@pytest.mark.parametrize("name", expected_sql_names())
 def test_small_tables(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
-@pytest.mark.parametrize("name", [n for n in reference_sql_names() if n not in TIE_SENSITIVE])
+@pytest.mark.parametrize("name", [n for n in expected_sql_names() if n not in TIE_SENSITIVE])
 def test_odd_tables(spark, odd_dir, name):
     _check(spark, odd_dir, name)

@@ -8,11 +8,11 @@ from pathlib import Path
 _SQL_DIR = Path(__file__).with_name("sql")
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     """Plain SQL (DuckDB dialect) stating what job ``name`` returns over the
     same tables, used by the tests to check the Spark plans."""
     return (_SQL_DIR / f"{name}.sql").read_text()
 
 
-def reference_sql_names() -> list[str]:
+def expected_sql_names() -> list[str]:
     return sorted(p.stem for p in _SQL_DIR.glob("*.sql"))

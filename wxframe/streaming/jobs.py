@@ -5,7 +5,7 @@ needed, its aggregation state) in a checkpoint folder, and writes through
 either the exactly-once file sink or a ``foreachBatch`` function whose writes
 are idempotent per batch, so a stopped job restarts from its checkpoint
 without losing or repeating rows. Late rows are never dropped: none of these
-jobs sets a watermark, because every contract here keeps revising results
+jobs sets a watermark, because each of them keeps revising its results
 however late a row arrives.
 """
 
