@@ -1,81 +1,100 @@
-"""Result-table writers: keyed merges, partition overwrite, replace."""
+"""Result-table writers: committed keyed merges, partition replace, replace."""
 
 from __future__ import annotations
 
 import os
 
-from wxframe.sinks.files import overwrite_partitions, replace_table
-from wxframe.sinks.keyed import committed_versions, merge_by_key, read_current, replace_keys
+from wxframe.sinks import table
 
 SCHEMA = "k string, m int, v double, t long"
+BY_M = (("m", "m"),)
 
 
 def _rows(df):
-    return sorted(tuple(r) for r in df.collect())
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, x) for x in r))
 
 
 def test_merge_replaces_by_key_and_is_idempotent(spark, scratch):
     target = os.path.join(scratch, "keyed")
     first = spark.createDataFrame([("a", 1, 1.0, 10), ("b", None, 2.0, 10)], SCHEMA)
-    merge_by_key(spark, first, target, ["k", "m"])
+    table.merge(spark, first, target, ["k", "m"], BY_M)
     upd = spark.createDataFrame([("a", 1, 5.0, 11), ("b", None, 6.0, 11), ("c", 3, 7.0, 11)], SCHEMA)
-    once = _rows(merge_by_key(spark, upd, target, ["k", "m"]))
-    twice = _rows(merge_by_key(spark, upd, target, ["k", "m"]))
+    once = _rows(table.merge(spark, upd, target, ["k", "m"], BY_M))
+    twice = _rows(table.merge(spark, upd, target, ["k", "m"], BY_M))
     assert once == twice == [("a", 1, 5.0, 11), ("b", None, 6.0, 11), ("c", 3, 7.0, 11)]
 
 
 def test_merge_keeps_newer_stored_rows(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    merge_by_key(spark, spark.createDataFrame([("a", 1, 1.0, 20)], SCHEMA), target, ["k"], ["t"])
-    got = merge_by_key(spark, spark.createDataFrame([("a", 1, 9.0, 10)], SCHEMA), target, ["k"], ["t"])
+    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 20)], SCHEMA), target, ["k"], BY_M, ["t"])
+    got = table.merge(spark, spark.createDataFrame([("a", 1, 9.0, 10)], SCHEMA), target, ["k"], BY_M, ["t"])
     assert _rows(got) == [("a", 1, 1.0, 20)]
-    got = merge_by_key(spark, spark.createDataFrame([("a", 1, 9.0, 20)], SCHEMA), target, ["k"], ["t"])
+    got = table.merge(spark, spark.createDataFrame([("a", 1, 9.0, 20)], SCHEMA), target, ["k"], BY_M, ["t"])
     assert _rows(got) == [("a", 1, 9.0, 20)]
 
 
-def test_interrupted_snapshot_is_ignored(spark, scratch):
+def test_merge_rewrites_only_touched_partitions(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    merge_by_key(spark, spark.createDataFrame([("a", 1, 1.0, 1)], SCHEMA), target, ["k"])
-    os.makedirs(os.path.join(target, "v=00000001", "_temporary"))
-    assert committed_versions(spark, target) == [0]
-    got = merge_by_key(spark, spark.createDataFrame([("b", 1, 2.0, 1)], SCHEMA), target, ["k"])
+    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1), ("b", 2, 2.0, 1)], SCHEMA), target, ["k", "m"], BY_M)
+    before = table.latest_commit(spark, target)["partitions"]
+    table.merge(spark, spark.createDataFrame([("c", 2, 3.0, 1)], SCHEMA), target, ["k", "m"], BY_M)
+    after = table.latest_commit(spark, target)["partitions"]
+    assert after["_p_m=1"] == before["_p_m=1"]
+    assert after["_p_m=2"] != before["_p_m=2"]
+    assert _rows(table.read(spark, target)) == [("a", 1, 1.0, 1), ("b", 2, 2.0, 1), ("c", 2, 3.0, 1)]
+
+
+def test_uncommitted_attempt_is_invisible(spark, scratch):
+    target = os.path.join(scratch, "keyed")
+    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1)], SCHEMA), target, ["k"], BY_M)
+    # A write that died before its commit record: files without a commit.
+    spark.createDataFrame([("zz", 1, 0.0, 0)], SCHEMA).write.parquet(os.path.join(target, "v=000000000001-deadbeef", "_p_m=1"))
+    assert _rows(table.read(spark, target)) == [("a", 1, 1.0, 1)]
+    got = table.merge(spark, spark.createDataFrame([("b", 1, 2.0, 1)], SCHEMA), target, ["k"], BY_M)
     assert _rows(got) == [("a", 1, 1.0, 1), ("b", 1, 2.0, 1)]
-    assert committed_versions(spark, target) == [0, 2]
 
 
 def test_batch_versions_replay_from_the_same_base(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    merge_by_key(spark, spark.createDataFrame([("a", 1, 1.0, 1)], SCHEMA), target, ["k"], version=0)
+    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1)], SCHEMA), target, ["k"], BY_M, version=0)
     batch = spark.createDataFrame([("a", 1, 2.0, 2), ("b", 1, 3.0, 2)], SCHEMA)
-    merge_by_key(spark, batch, target, ["k"], version=1)
-    replay = _rows(merge_by_key(spark, batch, target, ["k"], version=1))
+    table.merge(spark, batch, target, ["k"], BY_M, version=1)
+    replay = _rows(table.merge(spark, batch, target, ["k"], BY_M, version=1))
     assert replay == [("a", 1, 2.0, 2), ("b", 1, 3.0, 2)]
-    assert _rows(read_current(spark, target, before=1)) == [("a", 1, 1.0, 1)]
+    assert _rows(table.read(spark, target, before=1)) == [("a", 1, 1.0, 1)]
+    assert table.commits(spark, target) == [0, 1]
 
 
 def test_replace_keys_can_remove_keys(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    merge_by_key(spark, spark.createDataFrame([("a", 1, 1.0, 1), ("b", 1, 2.0, 1)], SCHEMA), target, ["k"])
-    keys = spark.createDataFrame([("a",), ("b",)], "k string")
-    got = replace_keys(spark, target, keys, spark.createDataFrame([("b", 2, 5.0, 2)], SCHEMA), ["k"])
-    assert _rows(got) == [("b", 2, 5.0, 2)]
+    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1), ("b", 1, 2.0, 1), ("c", 2, 3.0, 1)], SCHEMA), target, ["k"], BY_M)
+    keys = spark.createDataFrame([("a", 1), ("b", 1)], "k string, m int")
+    got = table.replace_keys(spark, target, keys, spark.createDataFrame([("b", 1, 5.0, 2)], SCHEMA), ["k", "m"], BY_M)
+    assert _rows(got) == [("b", 1, 5.0, 2), ("c", 2, 3.0, 1)]
 
 
-def test_partition_overwrite_touches_only_present_partitions(spark, scratch):
+def test_partition_replace_touches_only_present_partitions(spark, scratch):
     target = os.path.join(scratch, "parts")
     schema = "year int, month int, v double"
-    overwrite_partitions(spark.createDataFrame([(2000, 1, 1.0), (2000, 2, 2.0), (2001, None, 3.0)], schema), target, ["year", "month"])
-    overwrite_partitions(spark.createDataFrame([(2000, 2, 9.0)], schema), target, ["year", "month"])
-    back = spark.read.parquet(target).select("year", "month", "v")
-    assert _rows(back) == sorted([(2000, 1, 1.0), (2000, 2, 9.0), (2001, None, 3.0)], key=lambda r: (r[0], r[1] or 0))
-    overwrite_partitions(spark.createDataFrame([(2000, 2, 9.0)], schema), target, ["year", "month"])
-    assert spark.read.parquet(target).count() == 3
+    spec = (("year", "year"), ("month", "month"))
+    table.replace_partitions(spark, spark.createDataFrame([(2000, 1, 1.0), (2000, 2, 2.0), (2001, None, 3.0)], schema), target, spec)
+    table.replace_partitions(spark, spark.createDataFrame([(2000, 2, 9.0)], schema), target, spec)
+    assert _rows(table.read(spark, target)) == [(2000, 1, 1.0), (2000, 2, 9.0), (2001, None, 3.0)]
+    again = table.replace_partitions(spark, spark.createDataFrame([(2000, 2, 9.0)], schema), target, spec)
+    assert again.count() == 3
+    assert "_p_year=2001/_p_month=__HIVE_DEFAULT_PARTITION__" in table.latest_commit(spark, target)["partitions"]
 
 
-def test_replace_leaves_one_copy(spark, scratch):
+def test_replace_leaves_one_copy_and_keeps_old_files(spark, scratch):
     target = os.path.join(scratch, "inv")
     df = spark.createDataFrame([("a", 1)], "k string, n int")
-    replace_table(spark.createDataFrame([("z", 0), ("y", 0)], "k string, n int"), target)
-    replace_table(df, target)
-    replace_table(df, target)
-    assert _rows(spark.read.parquet(target)) == [("a", 1)]
+    table.replace(spark, spark.createDataFrame([("z", 0), ("y", 0)], "k string, n int"), target)
+    table.replace(spark, df, target)
+    assert _rows(table.replace(spark, df, target)) == [("a", 1)]
+    assert len([d for d in os.listdir(target) if d.startswith("v=")]) == 3
+
+
+def test_empty_replace_gives_empty_table_with_schema(spark, scratch):
+    target = os.path.join(scratch, "empty")
+    got = table.replace(spark, spark.createDataFrame([], "k string, n int"), target)
+    assert got.count() == 0 and got.columns == ["k", "n"]

@@ -13,7 +13,7 @@ from rowcompare import diff_rows
 from wxframe.operators import daily, quality, stats, words
 from wxframe.operators.current import current_reports
 from wxframe.schema import READINGS_COLUMNS
-from wxframe.sinks.keyed import read_current
+from wxframe.sinks.table import read as read_current
 from wxframe.streaming import jobs
 
 N_FILES = 4
@@ -86,13 +86,13 @@ def test_current_state_after_restart(spark, landing, tmp_path):
 
 
 def test_quarantine_after_restart(spark, landing, tmp_path):
-    clean, rej, ckpt = str(tmp_path / "ok"), str(tmp_path / "bad"), str(tmp_path / "c")
+    target, ckpt = str(tmp_path / "out"), str(tmp_path / "c")
     stations = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "odd", "stations.parquet"))
-    src = _twice(spark, landing, tmp_path, lambda s: jobs.validated(s, stations, clean, rej, ckpt))
-    cols = ["id", "observed_at", "report_type", "source_file", "ingested_at"]
-    got = spark.read.parquet(clean).select(*cols, F.lit(None).cast("string").alias("reject_reason")).unionByName(
-        spark.read.parquet(rej).select(*cols, "reject_reason")
-    )
+    src = _twice(spark, landing, tmp_path, lambda s: jobs.validated(s, stations, target, ckpt))
+    cols = ["id", "observed_at", "report_type", "source_file", "ingested_at", "reject_reason"]
+    clean = jobs.read_validated(spark, target, "clean").select(*cols)
+    assert clean.where(F.col("reject_reason").isNotNull()).count() == 0
+    got = clean.unionByName(jobs.read_validated(spark, target, "quarantine").select(*cols))
     _same(got, quality.validate_reports(src, stations))
 
 

@@ -37,3 +37,9 @@ def local_date(year: str | Column = "year", month: str | Column = "month", day:
     first = _first_of_month(y, m)
     ok = d.between(1, F.dayofmonth(F.last_day(first)))
     return F.when(ok, F.date_add(first, d - 1))
+
+
+def utc_month(ts: str | Column) -> Column:
+    """yyyymm of a timestamp's UTC date as an integer (202401 for January 2024)."""
+    d = utc_date(ts)
+    return F.year(d) * 100 + F.month(d)

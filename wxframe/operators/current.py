@@ -12,8 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.functions.dates import utc_month
+
 KEY = ("id", "observed_at")
 
+# Tables of current reports are partitioned by the UTC month of observation,
+# a function of the key, so a merge touches only the months its reports fall in.
+CURRENT_PARTITIONS = (("month", lambda: utc_month("observed_at")),)
+
 
 def current_reports(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Latest version per (id, observed_at), carrying ``columns`` (all by default).

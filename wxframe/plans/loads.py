@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.operators import quality, words
-from wxframe.operators.current import KEY, current_reports
+from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
 from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS
 from wxframe.session import new_location
-from wxframe.sinks.files import overwrite_partitions, replace_table, write_text_report
-from wxframe.sinks.keyed import merge_by_key
+from wxframe.sinks import table
+from wxframe.sinks.files import write_text_report
 from wxframe.sources.files import read_csv, read_lines
 from wxframe.sources.tables import read_table
 
@@ -27,9 +27,9 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate(readings: DataFrame, target: str) -> DataFrame:
-    """Write each distinct report row once to ``target`` (replacing it) and
+    """Write each distinct report row once to the new table ``target`` and
     return the table as read back."""
-    replace_table(quality.distinct_rows(readings), target)
+    quality.distinct_rows(readings).write.mode("errorifexists").parquet(target)
     return readings.sparkSession.read.parquet(target)
 
 
@@ -45,7 +45,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     reduced to its own latest versions first, so the merge shuffles at most
     one row per key and batch."""
     latest = current_reports(batch).select(*READINGS_COLUMNS)
-    return merge_by_key(spark, latest, target, list(KEY), ["ingested_at"])
+    return table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"])
 
 
 def latest_reading_version(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -87,26 +87,24 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 # Partitioned load.
 
 
-def load_partitioned(readings: DataFrame, target: str) -> None:
-    """Write reports into ``target`` partitioned by year and month, replacing
-    only the (year, month) partitions present in ``readings``."""
-    overwrite_partitions(readings, target, ["year", "month"])
+MONTH_PARTITIONS = (("year", "year"), ("month", "month"))
 
 
-def read_partitioned(spark: SparkSession, target: str) -> DataFrame:
-    """Read the partitioned reports table back with the delivered column order
-    and types (partition values come back from folder names)."""
-    df = spark.read.parquet(target)
-    return df.select(*[F.col(c).cast("int") if c in ("year", "month") else F.col(c) for c in READINGS_COLUMNS])
+def load_partitioned(spark: SparkSession, readings: DataFrame, target: str) -> DataFrame:
+    """Load reports into the table ``target`` partitioned into folders by
+    delivered year and month (NULL in its own folder), replacing only the
+    (year, month) partitions present in ``readings``. Returns the table."""
+    return table.replace_partitions(spark, readings.select(*READINGS_COLUMNS), target, MONTH_PARTITIONS)
 
 
 def readings_partitioned_load(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
     """Load all reports into an empty partitioned table ``runs`` times (the
     rerun replaces the same partitions) and read it back."""
     target = new_location(spark, "readings_by_month")
+    out = None
     for _ in range(runs):
-        load_partitioned(_readings(spark, data_dir), target)
-    return read_partitioned(spark, target)
+        out = load_partitioned(spark, _readings(spark, data_dir), target)
+    return out
 
 
 # Inventory.
@@ -116,9 +114,7 @@ def load_inventory(spark: SparkSession, csv_paths: str | Sequence[str], target:
     """Read the headered inventory file under its declared types (station
     halves as text, so leading zeros stay) and replace the inventory table's
     content with it. Returns the table as read back."""
-    df = read_csv(spark, csv_paths, INVENTORY_SCHEMA)
-    replace_table(df, target)
-    return spark.read.parquet(target)
+    return table.replace(spark, read_csv(spark, csv_paths, INVENTORY_SCHEMA), target)
 
 
 # Word count of the station notes.

@@ -12,8 +12,8 @@ from wxframe.operators import features as feat
 from wxframe.operators import stats
 from wxframe.operators.registry import station_details
 from wxframe.session import new_location
-from wxframe.sinks.files import append_table, overwrite_partitions
-from wxframe.sinks.keyed import merge_by_key
+from wxframe.sinks import table
+from wxframe.sinks.files import append_table
 from wxframe.sources.files import read_observations
 from wxframe.sources.tables import read_table
 
@@ -130,10 +130,14 @@ def _result_rows(obs: DataFrame, measure: str, stat: str, grain: str) -> DataFra
     )
 
 
+RESULT_PARTITIONS = (("year", "year"),)
+
+
 def upsert_statistic(spark: SparkSession, obs: DataFrame, measure: str, stat: str, grain: str, target: str) -> DataFrame:
-    """Merge one statistic job's rows into the keyed results table: a row whose
-    (measure, statistic, grain, year, month, inventoryId) exists replaces it."""
-    return merge_by_key(spark, _result_rows(obs, measure, stat, grain), target, RESULT_KEYS)
+    """Merge one statistic job's rows into the keyed results table (partitioned
+    by year): a row whose (measure, statistic, grain, year, month,
+    inventoryId) exists replaces it."""
+    return table.merge(spark, _result_rows(obs, measure, stat, grain), target, RESULT_KEYS, RESULT_PARTITIONS)
 
 
 def results_upsert(spark: SparkSession, data_dir: str, measure: str = "temp", runs: int = 2) -> DataFrame:
@@ -183,9 +187,7 @@ def station_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "temp_max",
     )
     target = new_location(spark, "station_yearly_report")
-    overwrite_partitions(report, target, ["year"])
-    back = spark.read.parquet(target)
-    return back.select(*[F.col(c).cast("int") if c == "year" else F.col(c) for c in report.columns])
+    return table.replace_partitions(spark, report, target, (("year", "year"),))
 
 
 def key_projection(spark: SparkSession, data_dir: str) -> DataFrame:

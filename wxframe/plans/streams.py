@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.session import new_location
-from wxframe.sinks.keyed import read_current
+from wxframe.sinks.table import read as read_current
 from wxframe.sources.tables import read_table
 from wxframe.streaming import jobs
 
@@ -54,14 +54,12 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean and quarantined reports from the report stream, as one list."""
-    clean, rejected = new_location(spark, "clean_stream"), new_location(spark, "quarantine_stream")
-    ckpt = new_location(spark, "quarantine_ckpt")
+    target, ckpt = new_location(spark, "validated_stream"), new_location(spark, "validated_ckpt")
     stations = read_table(spark, data_dir, "stations")
-    _run(jobs.validated(_readings_stream(spark, data_dir), stations, clean, rejected, ckpt))
-    cols = ["id", "observed_at", "report_type", "source_file", "ingested_at"]
-    good = spark.read.parquet(clean).select(*cols, F.lit(None).cast("string").alias("reject_reason"))
-    bad = spark.read.parquet(rejected).select(*cols, "reject_reason")
-    return good.unionByName(bad)
+    _run(jobs.validated(_readings_stream(spark, data_dir), stations, target, ckpt))
+    cols = ["id", "observed_at", "report_type", "source_file", "ingested_at", "reject_reason"]
+    good = jobs.read_validated(spark, target, "clean").select(*cols)
+    return good.unionByName(jobs.read_validated(spark, target, "quarantine").select(*cols))
 
 
 def streaming_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:

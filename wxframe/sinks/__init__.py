@@ -1,18 +1,7 @@
-"""Writers: append, replace, partition overwrite, text reports and keyed merges."""
+"""Writers: append-only result tables, text reports and committed tables
+(replace, partition replace, keyed merge) that never delete earlier data."""
 
-from wxframe.sinks.files import (
-    append_table,
-    overwrite_partitions,
-    replace_table,
-    write_text_report,
-)
-from wxframe.sinks.keyed import merge_by_key, read_current
+from wxframe.sinks.files import append_table, write_text_report
+from wxframe.sinks.table import merge, read, replace, replace_keys, replace_partitions
 
-__all__ = [
-    "append_table",
-    "overwrite_partitions",
-    "replace_table",
-    "write_text_report",
-    "merge_by_key",
-    "read_current",
-]
+__all__ = ["append_table", "write_text_report", "merge", "read", "replace", "replace_keys", "replace_partitions"]

@@ -1,9 +1,7 @@
-"""File-based result tables in any format Spark can write (parquet by default)."""
+"""Append-only result tables and text reports in any format Spark writes."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 
 
@@ -12,41 +10,8 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet", **options: st
     df.write.format(fmt).options(**options).mode("append").save(target)
 
 
-def replace_table(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
-    """Replace the whole content of ``target``; reruns leave exactly one copy.
-
-    ``df`` must not read ``target`` itself (Spark refuses that overwrite).
-    """
-    df.write.format(fmt).options(**options).mode("overwrite").save(target)
-
-
-def overwrite_partitions(
-    df: DataFrame,
-    target: str,
-    partition_cols: Sequence[str],
-    fmt: str = "parquet",
-    **options: str,
-) -> None:
-    """Write ``df`` partitioned into folders, replacing only the partitions
-    that occur in ``df`` and leaving all others untouched.
-
-    The dynamic mode is passed as a write option, so the session setting is
-    not changed. The ``rebalance`` hint clusters rows by the partition columns
-    so each partition gets few files, and lets adaptive execution split a
-    partition that is too large into several tasks instead of one.
-    """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.format(fmt)
-        .options(**options)
-        .option("partitionOverwriteMode", "dynamic")
-        .mode("overwrite")
-        .partitionBy(*partition_cols)
-        .save(target)
-    )
-
-
 def write_text_report(lines: DataFrame, target: str) -> None:
-    """Write a one-column string DataFrame as text files, one line per row,
-    each ended by ``\\n``."""
-    (lines.write.option("lineSep", "\n").mode("overwrite").text(target))
+    """Write a one-column string DataFrame as text files under a new folder
+    ``target``, one line per row, each ended by ``\\n``. An existing folder is
+    an error rather than being replaced."""
+    lines.write.option("lineSep", "\n").mode("errorifexists").text(target)

@@ -1,0 +1,309 @@
+"""Committed tables: replace, partition replace, keyed merge without deleting.
+
+Plain file tables in Spark can only be appended to or overwritten, and an
+overwrite deletes the old files before the new ones are complete. A committed
+table instead keeps every write in its own attempt folder and makes it
+visible through a small commit record:
+
+    <target>/v=<version>-<attempt>/_p_<col>=<value>/.../part-*.parquet
+    <target>/_commits/<version>.json
+
+The commit record maps each partition of the table to the folder holding its
+current data, plus the table schema. A write only touches the partitions it
+changes; the record carries the other partitions forward by reference, so a
+merge into a table partitioned by month rewrites the months it touches, not
+the table. Readers open the newest commit, so a write that dies half-way is
+never seen, and a rerun simply writes a new attempt. Nothing is deleted;
+superseded folders can be removed by the operator.
+
+Partition values are integers (NULL allowed) computed from each row, and for
+keyed writes they must be a function of the key, so every version of a key
+lives in the same partition.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+_COMMITS = "_commits"
+_NULL = "__HIVE_DEFAULT_PARTITION__"
+
+# (name, value) pairs; a value is a column name, a Column, or a function
+# returning a Column (so specs can be module constants built before a session).
+PartitionSpec = Sequence[tuple[str, "str | Column | Callable[[], Column]"]]
+
+
+def _jvm_fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    return jvm, jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def _commit_path(target: str, version: int) -> str:
+    return f"{target}/{_COMMITS}/{version:012d}.json"
+
+
+def _versions(spark: SparkSession, target: str) -> list[int]:
+    _, fs, root = _jvm_fs(spark, f"{target}/{_COMMITS}")
+    if not fs.exists(root):
+        return []
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.endswith(".json") and not name.startswith("."):
+            out.append(int(name[: -len(".json")]))
+    return sorted(out)
+
+
+def _read_text(spark: SparkSession, path: str) -> str:
+    jvm, fs, jpath = _jvm_fs(spark, path)
+    stream = fs.open(jpath)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def _write_commit(spark: SparkSession, target: str, version: int, record: dict) -> bool:
+    """Publish a commit record: write a hidden temporary file, then rename it
+    into place. Returns False when that version was already committed."""
+    jvm, fs, final = _jvm_fs(spark, _commit_path(target, version))
+    tmp = jvm.org.apache.hadoop.fs.Path(f"{target}/{_COMMITS}/.tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(json.dumps(record).encode("utf-8")))
+    finally:
+        out.close()
+    if fs.exists(final):
+        return False
+    return bool(fs.rename(tmp, final))
+
+
+def commits(spark: SparkSession, target: str) -> list[int]:
+    """Committed versions of the table, oldest first."""
+    return _versions(spark, target)
+
+
+def latest_commit(spark: SparkSession, target: str, before: int | None = None) -> dict | None:
+    """The newest commit record (older than version ``before`` when given)."""
+    versions = [v for v in _versions(spark, target) if before is None or v < before]
+    if not versions:
+        return None
+    return json.loads(_read_text(spark, _commit_path(target, versions[-1])))
+
+
+def _read_record(spark: SparkSession, target: str, record: dict, keys: Sequence[str] | None = None) -> DataFrame:
+    schema = T.StructType.fromJson(json.loads(record["schema"]))
+    parts = record["partitions"]
+    folders = [f"{target}/{parts[k]}" for k in (parts if keys is None else keys) if k in parts]
+    if not folders:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*folders)
+
+
+def read(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
+    """The table as of its newest commit (older than ``before`` when given),
+    or None when nothing was committed."""
+    record = latest_commit(spark, target, before)
+    return None if record is None else _read_record(spark, target, record)
+
+
+def _partition_key(values: Sequence[int | None], names: Sequence[str]) -> str:
+    return "/".join(f"_p_{n}={_NULL if v is None else int(v)}" for n, v in zip(names, values))
+
+
+def _touched(df: DataFrame, names: Sequence[str]) -> list[str]:
+    """Partitions present in ``df``: one small row per partition comes back to
+    the driver (months or hash buckets, never data rows)."""
+    rows = df.select(*[f"_p_{n}" for n in names]).distinct().collect()
+    return [_partition_key(list(r), names) for r in rows]
+
+
+def _value(e) -> Column:
+    if isinstance(e, str):
+        return F.col(e)
+    if callable(e) and not isinstance(e, Column):
+        return e()
+    return e
+
+
+def _with_partitions(df: DataFrame, spec: PartitionSpec) -> DataFrame:
+    return df.withColumns({f"_p_{n}": _value(e).cast("long") for n, e in spec})
+
+
+def _write(
+    spark: SparkSession,
+    target: str,
+    rows: DataFrame,
+    columns: Sequence[str],
+    spec: PartitionSpec,
+    version: int | None,
+    keep: dict[str, str],
+    replaced: Sequence[str],
+) -> DataFrame:
+    """Write ``rows`` (carrying ``_p_*`` columns) as a new attempt of
+    ``version``, then commit: partitions in ``replaced`` get the newly written
+    folders (or disappear when empty), ``keep`` is carried forward."""
+    if version is None:
+        done = _versions(spark, target)
+        version = (done[-1] + 1) if done else 0
+    names = [n for n, _ in spec]
+    folder = f"v={version:012d}-{uuid.uuid4().hex[:8]}"
+    (
+        rows.select(*columns, *[f"_p_{n}" for n in names])
+        .write.mode("errorifexists")
+        .partitionBy(*[f"_p_{n}" for n in names])
+        .parquet(f"{target}/{folder}")
+    )
+    written = set(_touched_folders(spark, f"{target}/{folder}", len(names)))
+    partitions = {k: v for k, v in keep.items() if k not in replaced}
+    for key in replaced:
+        if key in written:
+            partitions[key] = f"{folder}/{key}"
+    schema = rows.select(*columns).schema
+    record = {"version": version, "schema": schema.json(), "partitions": partitions, "partition_columns": names}
+    _write_commit(spark, target, version, record)
+    return read(spark, target)
+
+
+def _touched_folders(spark: SparkSession, root: str, depth: int) -> list[str]:
+    """Relative partition folders written under ``root`` (``depth`` levels)."""
+    _, fs, jroot = _jvm_fs(spark, root)
+    level = [("", jroot)]
+    for _ in range(depth):
+        nxt = []
+        for rel, p in level:
+            for st in fs.listStatus(p):
+                name = st.getPath().getName()
+                if st.isDirectory() and name.startswith("_p_"):
+                    nxt.append((f"{rel}/{name}" if rel else name, st.getPath()))
+        level = nxt
+    return [rel for rel, _ in level]
+
+
+def _already(spark: SparkSession, target: str, version: int | None) -> DataFrame | None:
+    if version is not None and version in _versions(spark, target):
+        record = json.loads(_read_text(spark, _commit_path(target, version)))
+        return _read_record(spark, target, record)
+    return None
+
+
+def replace(spark: SparkSession, df: DataFrame, target: str, spec: PartitionSpec = (("all", lambda: F.lit(0)),)) -> DataFrame:
+    """Replace the whole content of the table by ``df``; reruns leave one copy."""
+    rows = _with_partitions(df, spec).persist()
+    try:
+        names = [n for n, _ in spec]
+        return _write(spark, target, rows, df.columns, spec, None, {}, _touched(rows, names))
+    finally:
+        rows.unpersist()
+
+
+def replace_partitions(spark: SparkSession, df: DataFrame, target: str, spec: PartitionSpec) -> DataFrame:
+    """Replace exactly the partitions present in ``df``; others stay as they are."""
+    base = latest_commit(spark, target)
+    rows = _with_partitions(df, spec).persist()
+    try:
+        names = [n for n, _ in spec]
+        keep = base["partitions"] if base else {}
+        return _write(spark, target, rows, df.columns, spec, None, keep, _touched(rows, names))
+    finally:
+        rows.unpersist()
+
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """One row per key (NULL keys match NULL): the row with the greatest
+    ``order_by`` values, ties broken by the remaining columns so the choice is
+    deterministic. A ``max`` over a struct, combined map-side."""
+    rest = [c for c in df.columns if c not in keys and c not in order_by]
+    packed = F.max(F.struct(*[F.col(c) for c in list(order_by) + rest])).alias("_row")
+    return df.groupBy(*keys).agg(packed).select(*keys, *[F.col(f"_row.{c}").alias(c) for c in list(order_by) + rest])
+
+
+def merge(
+    spark: SparkSession,
+    updates: DataFrame,
+    target: str,
+    keys: Sequence[str],
+    spec: PartitionSpec,
+    order_by: Sequence[str] = (),
+    version: int | None = None,
+) -> DataFrame:
+    """Merge ``updates`` into the keyed table and return the new table.
+
+    A stored row is replaced by an incoming row of the same key whose
+    ``order_by`` values are greater or equal (every incoming row replaces when
+    ``order_by`` is empty). Only partitions holding incoming keys are read and
+    rewritten. With ``version`` (a stream's batch id) the merge builds on the
+    commit before that version and a replay of a committed version changes
+    nothing.
+    """
+    done = _already(spark, target, version)
+    if done is not None:
+        return done
+    base = latest_commit(spark, target, before=version)
+    names = [n for n, _ in spec]
+    columns = updates.columns
+    incoming = _with_partitions(updates, spec).withColumn("_incoming", F.lit(1)).persist()
+    try:
+        touched = _touched(incoming, names)
+        if base is not None:
+            stored = _read_record(spark, target, base, touched).select(*columns)
+            stored = _with_partitions(stored, spec).withColumn("_incoming", F.lit(0))
+            combined = stored.unionByName(incoming)
+        else:
+            combined = incoming
+        merged = latest_per_key(combined, [*keys, *[f"_p_{n}" for n in names]], [*order_by, "_incoming"])
+        keep = base["partitions"] if base else {}
+        return _write(spark, target, merged, columns, spec, version, keep, touched)
+    finally:
+        incoming.unpersist()
+
+
+def replace_keys(
+    spark: SparkSession,
+    target: str,
+    keys_df: DataFrame,
+    rows: DataFrame,
+    keys: Sequence[str],
+    spec: PartitionSpec,
+    version: int | None = None,
+) -> DataFrame:
+    """Replace every stored row whose key is in ``keys_df`` by ``rows`` (which
+    may hold fewer keys, so keys can disappear). ``spec`` must be computable
+    from the key columns alone."""
+    done = _already(spark, target, version)
+    if done is not None:
+        return done
+    base = latest_commit(spark, target, before=version)
+    names = [n for n, _ in spec]
+    wanted = _with_partitions(keys_df.select(*keys).distinct(), spec).persist()
+    try:
+        touched = sorted(set(_touched(wanted, names)) | set(_touched(_with_partitions(rows, spec), names)))
+        new_rows = _with_partitions(rows, spec)
+        if base is not None:
+            stored = _with_partitions(_read_record(spark, target, base, touched).select(*rows.columns), spec)
+            kept = stored.join(wanted.select(*keys), list(keys), "left_anti")
+            combined = kept.unionByName(new_rows)
+        else:
+            combined = new_rows
+        keep = base["partitions"] if base else {}
+        return _write(spark, target, combined, rows.columns, spec, version, keep, touched)
+    finally:
+        wanted.unpersist()
+
+
+def hash_bucket(cols: Sequence[str], buckets: int) -> Column:
+    """A stable hash bucket of the key columns, as a partition value."""
+    return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(buckets))

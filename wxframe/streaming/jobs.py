@@ -2,9 +2,10 @@
 
 Every job reads its input as a file stream, keeps its progress (and, where
 needed, its aggregation state) in a checkpoint folder, and writes through
-either the exactly-once file sink or a ``foreachBatch`` function whose writes
-are idempotent per batch, so a stopped job restarts from its checkpoint
-without losing or repeating rows. Late rows are never dropped: none of these
+either the exactly-once file sink or a ``foreachBatch`` function that commits
+version ``batch_id`` of a committed table (``wxframe.sinks.table``), so a
+stopped job restarts from its checkpoint without losing or repeating rows
+and a replayed batch changes nothing. Late rows are never dropped: none of these
 jobs sets a watermark, because each of them keeps revising its results
 however late a row arrives.
 """
@@ -19,9 +20,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wxframe.functions.dates import local_date
 from wxframe.functions.measures import measure_value
 from wxframe.operators import daily, quality, words
-from wxframe.operators.current import KEY, current_reports
+from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
 from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA
-from wxframe.sinks.keyed import merge_by_key, path_exists, replace_keys
+from wxframe.sinks import table
 
 TEXT_LINES_SCHEMA = T.StructType(
     [
@@ -70,15 +71,15 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def yearly_means(stream: DataFrame, target: str, checkpoint: str, measure: str = "temp", available_now: bool = True) -> StreamingQuery:
     """Running yearly mean of ``measure`` per (year, station) kept in the keyed
-    table ``target``. The sums and counts live in the stream's state store;
-    each batch merges the groups it changed into the table."""
+    table ``target`` (partitioned by year). The sums and counts live in the
+    stream's state store; each batch merges the groups it changed."""
     spark = stream.sparkSession
     agg = stream.groupBy(F.col("year"), F.col("id").alias("inventoryId")).agg(
         F.avg(measure_value(stream.schema, measure)).alias("avg")
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, target, ["year", "inventoryId"], version=batch_id)
+        table.merge(spark, batch, target, ["year", "inventoryId"], (("year", "year"),), version=batch_id)
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
@@ -105,50 +106,49 @@ def distinct_rows(stream: DataFrame, target: str, checkpoint: str, available_now
 
 def current_state(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch into the current-state table keyed by (id,
-    observed_at); a row replaces the stored one when its ``ingested_at`` is
-    greater or equal. Replaying a batch changes nothing."""
+    observed_at) and partitioned by UTC month of observation; a row replaces
+    the stored one when its ``ingested_at`` is greater or equal."""
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = current_reports(batch).select(*READINGS_COLUMNS)
-        merge_by_key(spark, latest, target, list(KEY), ["ingested_at"], version=batch_id)
+        table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id)
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
 
-def word_counts(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def word_counts(stream: DataFrame, target: str, checkpoint: str, buckets: int = 16, available_now: bool = True) -> StreamingQuery:
     """Running word counts of arriving lines, merged into the keyed table
-    ``target`` (one row per word)."""
+    ``target`` (one row per word, hash-bucketed by word)."""
     spark = stream.sparkSession
     counts = words.tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+    spec = (("bucket", lambda: table.hash_bucket(["word"], buckets)),)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        merge_by_key(spark, batch, target, ["word"], version=batch_id)
+        table.merge(spark, batch, target, ["word"], spec, version=batch_id)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
 
-def validated(stream: DataFrame, stations: DataFrame, clean_target: str, quarantine_target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+def validated(stream: DataFrame, stations: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Validate arriving reports against the station registry (a static
-    table); clean rows go to ``clean_target``, rejected rows with their reason
-    to ``quarantine_target``. Each batch overwrites its own ``batch=<id>``
-    folder in both, so a replayed batch replaces rather than repeats."""
+    table). Rows go to the file sink ``target`` partitioned by ``outcome``:
+    ``clean`` rows with a NULL reason, ``quarantine`` rows with the first rule
+    they break. The file sink commits each batch exactly once; read the two
+    outputs with ``read_validated``."""
     lookup, reason = quality.reject_reason(stations)
     checked = stream.join(lookup, "id", "left").withColumn("reject_reason", reason).drop("_known")
+    checked = checked.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine"))
+    writer = checked.writeStream.format("parquet").outputMode("append").option("path", target).partitionBy("outcome")
+    return _start(writer, checkpoint, available_now)
 
-    def route(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            batch.where(F.col("reject_reason").isNull()).drop("reject_reason").write.mode("overwrite").parquet(
-                f"{clean_target}/batch={batch_id}"
-            )
-            batch.where(F.col("reject_reason").isNotNull()).write.mode("overwrite").parquet(
-                f"{quarantine_target}/batch={batch_id}"
-            )
-        finally:
-            batch.unpersist()
 
-    return _start(checked.writeStream.foreachBatch(route), checkpoint, available_now)
+def read_validated(spark: SparkSession, target: str, outcome: str) -> DataFrame:
+    """The ``clean`` or ``quarantine`` output of ``validated`` (committed files only)."""
+    return spark.read.parquet(target).where(F.col("outcome") == outcome).drop("outcome")
+
+
+DAY_PARTITIONS = (("month", lambda: F.year("date") * 100 + F.month("date")),)
 
 
 def daily_summaries(stream: DataFrame, current_target: str, summary_target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -156,28 +156,25 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
     corrections arrive. Each batch is merged into a current-state table; the
     days it touches (the new rows' days and the days of the versions they
     replace) are recomputed from that table and replaced in the summary.
-    Both tables are written as snapshot number ``batch_id`` built on the
-    snapshot before it, so a replayed batch recomputes the same result."""
+    Both tables commit version ``batch_id`` built on the commit before it, so
+    a replayed batch recomputes the same result."""
     spark = stream.sparkSession
     day = local_date("year", "month", "day")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        from wxframe.sinks.keyed import read_current
-
         batch = batch.where(F.col("id").isNotNull()).persist()
         try:
-            before = read_current(spark, current_target, before=batch_id)
+            before = table.read(spark, current_target, before=batch_id)
             touched = batch.select("id", day.alias("date"))
             if before is not None:
                 replaced = before.join(batch.select(*KEY).distinct(), list(KEY), "left_semi").select("id", day.alias("date"))
                 touched = touched.unionByName(replaced)
-            touched = touched.where(F.col("date").isNotNull()).distinct().checkpoint()
+            touched = touched.where(F.col("date").isNotNull()).distinct().persist()
             latest = current_reports(batch).select(*READINGS_COLUMNS)
-            now = merge_by_key(spark, latest, current_target, list(KEY), ["ingested_at"], version=batch_id)
-            rows = now.withColumn("_d", day).join(
-                touched.withColumnRenamed("date", "_d"), ["id", "_d"], "left_semi"
-            ).drop("_d")
-            replace_keys(spark, summary_target, touched, daily.summarise_days(rows), ["id", "date"], version=batch_id)
+            now = table.merge(spark, latest, current_target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id)
+            rows = now.withColumn("_d", day).join(touched.withColumnRenamed("date", "_d"), ["id", "_d"], "left_semi").drop("_d")
+            table.replace_keys(spark, summary_target, touched, daily.summarise_days(rows), ["id", "date"], DAY_PARTITIONS, version=batch_id)
+            touched.unpersist()
         finally:
             batch.unpersist()
 
@@ -197,25 +194,33 @@ def load_new_units(
 
     The file stream remembers which files it has read in its checkpoint. Each
     batch also drops rows of units that an earlier batch already loaded (a
-    unit delivered again under a new path), writes its rows to its own
-    ``batch=<id>`` folder of ``target`` and records its units in the
-    ``ledger`` under the same batch id. Both writes overwrite that batch's
-    folder, so a batch replayed after a stop lands once; a unit's rows arrive
-    in one batch and are committed together.
+    unit delivered again under a new path), then commits its rows as
+    partition ``batch_id`` of the committed table ``target`` and its units as
+    the same partition of the ``ledger``. A replayed batch replaces its own
+    partitions, so it lands once; a unit's rows arrive in one batch and are
+    committed together.
     """
     spark = stream.sparkSession
     cols = stream.columns
+    spec = (("batch", "_batch"),)
 
     def load(batch: DataFrame, batch_id: int) -> None:
         rows = batch
-        if path_exists(spark, ledger):
-            done = spark.read.parquet(ledger).where(F.col("batch") < batch_id).select(unit_col).distinct()
-            rows = batch.join(done, unit_col, "left_anti")
-        rows = rows.select(*cols).persist()
+        done = table.read(spark, ledger)
+        if done is not None:
+            earlier = done.where(F.col("_batch") < batch_id).select(unit_col).distinct()
+            rows = batch.join(earlier, unit_col, "left_anti")
+        rows = rows.select(*cols).withColumn("_batch", F.lit(batch_id)).persist()
         try:
-            rows.write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
-            rows.select(unit_col).distinct().write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
+            table.replace_partitions(spark, rows, target, spec)
+            table.replace_partitions(spark, rows.select(unit_col, "_batch").distinct(), ledger, spec)
         finally:
             rows.unpersist()
 
     return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
+
+
+def read_loaded(spark: SparkSession, target: str) -> DataFrame:
+    """The rows loaded by ``load_new_units`` so far."""
+    df = table.read(spark, target)
+    return df.drop("_batch") if df is not None else None
