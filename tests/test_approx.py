@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from datadirs import data_root
 from wxframe.operators.distribution import approx_distinct
 from wxframe.plans import analyses
 

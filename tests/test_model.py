@@ -8,7 +8,7 @@ import os
 import duckdb
 import numpy as np
 
-from conftest import data_root
+from datadirs import data_root
 from wxframe.plans import analyses
 
 ROWS = """

@@ -8,7 +8,7 @@ import os
 import numpy as np
 import pytest
 
-from conftest import data_root
+from datadirs import data_root
 from wxframe.operators.spatial import colocated_groups, nearest_station
 
 SCHEMA = "station_id string, lat double, lon double"
