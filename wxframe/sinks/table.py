@@ -161,8 +161,11 @@ def _write(
         version = (done[-1] + 1) if done else 0
     names = [n for n, _ in spec]
     folder = f"v={version:012d}-{uuid.uuid4().hex[:8]}"
+    # Cluster rows by partition so each partition gets few files; adaptive
+    # execution splits a partition that is too large over several tasks.
     (
         rows.select(*columns, *[f"_p_{n}" for n in names])
+        .hint("rebalance", *[f"_p_{n}" for n in names])
         .write.mode("errorifexists")
         .partitionBy(*[f"_p_{n}" for n in names])
         .parquet(f"{target}/{folder}")
