@@ -143,3 +143,63 @@ def answer(valid: DataFrame, readings: DataFrame) -> DataFrame:
     keyed = req.select("request_id", F.col("station").alias("id"), F.col("y").alias("year"), "col", "statistic", "grain")
     j = keyed.join(stacked, ["id", "year", "col", "statistic", "grain"], "inner")
     return j.select("request_id", "year", "month", "value")
+
+
+def _valid_measure(m: str) -> F.Column:
+    """A measure's valid value: NULL, NaN and missing markers removed; the
+    precipitation text read as a readable amount."""
+    from wxframe.functions.measures import valid_value
+    from wxframe.functions.precip import prcp_amount
+
+    return prcp_amount("prcp") if m == "prcp" else valid_value(m)
+
+
+def answer_least_squares(valid: DataFrame, readings: DataFrame) -> DataFrame:
+    """Least-squares lines for valid ``least_squares`` requests: the chosen
+    measure regressed on the auxiliary measure per requested year (and month
+    for the month grain), over the station's reports where both values are
+    valid. Returns (request_id, year, month, n_pairs, slope, intercept);
+    slope and intercept are NULL for fewer than two pairs or a constant
+    auxiliary value.
+
+    Only the (measure, auxiliary) pairs some request asks for are computed:
+    that list is bounded by the measure list, so it is read on the driver to
+    build one stacked projection. Each report is expanded once per requested
+    pair, restricted to the requested stations and years, and aggregated with
+    mergeable regression aggregates for both grains in one pass.
+    """
+    req = valid.where((F.col("status") == "ok") & (F.col("statistic") == "least_squares"))
+    req = req.select("request_id", "station", "col", "aux", "grain", F.explode(F.array_distinct(F.col("years"))).alias("y")).where(
+        F.col("y").isNotNull()
+    )
+    pairs = [(r.col, r.aux) for r in req.select("col", "aux").distinct().collect()]
+    schema = "request_id bigint, year int, month int, n_pairs bigint, slope double, intercept double"
+    if not pairs:
+        return readings.sparkSession.createDataFrame([], schema)
+    wanted = broadcast_if_small(req.select(F.col("station").alias("id"), F.col("y").alias("year")).distinct())
+    r = readings.join(wanted, ["id", "year"], "left_semi")
+    stacked = r.select(
+        "id",
+        "year",
+        "month",
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(c).alias("col"), F.lit(a).alias("aux"), _valid_measure(c).alias("yv"), _valid_measure(a).alias("xv"))
+                    for c, a in pairs
+                ]
+            )
+        ),
+    ).where(F.col("yv").isNotNull() & F.col("xv").isNotNull())
+    fits = stacked.groupingSets(
+        [["id", "year", "month", "col", "aux"], ["id", "year", "col", "aux"]], "id", "year", "month", "col", "aux"
+    ).agg(
+        F.grouping_id().alias("_g"),
+        F.count(F.lit(1)).alias("n_pairs"),
+        F.regr_slope("yv", "xv").alias("slope"),
+        F.regr_intercept("yv", "xv").alias("intercept"),
+    )
+    fits = fits.withColumn("grain", F.when(F.col("_g") == 0, "month").otherwise("year"))
+    keyed = req.select("request_id", F.col("station").alias("id"), F.col("y").alias("year"), "col", "aux", "grain")
+    j = keyed.join(fits, ["id", "year", "col", "aux", "grain"], "inner")
+    return j.select("request_id", "year", "month", "n_pairs", "slope", "intercept")

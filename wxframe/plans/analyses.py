@@ -263,3 +263,9 @@ def word_count_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Twenty most frequent words, ties included."""
     return words.top_words(_t(spark, data_dir, "text_lines"), 20)
+
+
+def least_squares_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Least-squares lines answering valid least_squares requests."""
+    valid = requests.validate(_t(spark, data_dir, "requests"), _t(spark, data_dir, "stations"))
+    return requests.answer_least_squares(valid, _t(spark, data_dir, "readings"))
