@@ -62,3 +62,14 @@ def measure_value(schema: StructType, name: str) -> Column:
 
         return plain_number(F.col(name))
     return F.col(name).cast("double")
+
+
+def exact_mean(c: str | Column, scale: int = 4) -> Column:
+    """Mean whose value does not depend on summation order: the values are
+    summed as decimals with ``scale`` places (exact for measures delivered
+    with at most that many decimals and magnitude below 1e14) and divided
+    once. Means that are equal as numbers come out as the same double, so
+    ranks and ties are reproducible across partitionings."""
+    col = _col(c)
+    total = F.sum(col.cast(f"decimal({14 + scale},{scale})"))
+    return (total / F.count(col)).cast("double")

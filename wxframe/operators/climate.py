@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.geo import usable_coordinates
-from wxframe.functions.measures import valid_value
+from wxframe.functions.measures import exact_mean, valid_value
 from wxframe.operators.current import current_reports
 from wxframe.operators.joins import broadcast_if_small
 from wxframe.operators.registry import station_countries
@@ -41,8 +41,10 @@ def yearly_sums(readings: DataFrame, non_null: tuple[str, ...] = ("year",)) -> D
 
 def yearly_means(readings: DataFrame, non_null: tuple[str, ...] = ()) -> DataFrame:
     """(id, year, yearly_mean) over valid temperatures of the current reports,
-    by delivered year (a NULL year is its own group unless excluded)."""
-    return valid_temps(readings, non_null=non_null).groupBy("id", "year").agg(F.avg("t").alias("yearly_mean"))
+    by delivered year (a NULL year is its own group unless excluded). The
+    mean is order-independent (``exact_mean``), so stations ranked on it tie
+    exactly when their means are equal."""
+    return valid_temps(readings, non_null=non_null).groupBy("id", "year").agg(exact_mean("t").alias("yearly_mean"))
 
 
 def monthly_means(readings: DataFrame) -> DataFrame:
