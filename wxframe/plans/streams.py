@@ -5,7 +5,6 @@ functions in ``wxframe.streaming.jobs`` run with a processing-time trigger."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wxframe.session import new_location
 from wxframe.sinks.table import read as read_current
