@@ -3,6 +3,7 @@ batch jobs over the same rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
@@ -117,3 +118,29 @@ def test_word_counts_after_restart(spark, tmp_path):
             (watched / f"h{h}-{f.name}").write_bytes(f.read_bytes())
         _run(jobs.word_counts(jobs.lines_stream(spark, str(watched), max_files_per_trigger=1), target, ckpt))
     _same(read_current(spark, target), words.word_count(lines_src))
+
+
+def test_daily_summary_moves_a_corrected_report_to_its_new_day(spark, tmp_path):
+    # Made-up reports: the correction of the 10:00 report moves it to the next local day.
+    from wxframe.schema import READINGS_SCHEMA
+
+    def row(day, temp, ingested):
+        return ("01234599999", 2020, 1, day, dt.datetime(2020, 1, 1, 10), "SYN", temp, 30.0, 1010.0, 5.0, 3.0,
+                999.9, "0.00", 999.9, "000000", "f", ingested)
+
+    first = [row(1, 40.0, dt.datetime(2020, 1, 1, 12))]
+    second = [row(2, 41.0, dt.datetime(2020, 1, 5, 12))]
+    watched = tmp_path / "in"
+    cur, summ, ckpt = str(tmp_path / "cur"), str(tmp_path / "sum"), str(tmp_path / "c")
+    for i, rows in enumerate([first, second]):
+        spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"f{i}"))
+        _offer_folder(tmp_path / f"f{i}", watched, f"f{i}")
+        _run(jobs.daily_summaries(jobs.report_stream(spark, str(watched)), cur, summ, ckpt))
+    got = [(r.date, r.n_reports, r.temp_mean) for r in read_current(spark, summ).collect()]
+    assert got == [(dt.date(2020, 1, 2), 1, 41.0)]
+
+
+def _offer_folder(src, dest, prefix):
+    dest.mkdir(exist_ok=True)
+    for f in src.glob("*.parquet"):
+        (dest / f"{prefix}-{f.name}").write_bytes(f.read_bytes())
