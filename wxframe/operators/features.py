@@ -33,6 +33,14 @@ def aux_mean(df: DataFrame, measure: str = "temp", aux: str = "dewp", ordered: b
     return period_stat(df, measure, "avg", "year", by=[aux], ordered=ordered)
 
 
+def monthly_aux_mean(df: DataFrame, measure: str = "temp", aux: str = "dewp", ordered: bool = True) -> DataFrame:
+    """Mean of ``measure`` per (year, month, station, exact ``aux`` value): the
+    grouping a monthly regression of the measure on ``aux`` starts from."""
+    if aux in ("year", "month", "id"):
+        raise ValueError(f"auxiliary column {aux!r} is already a grouping key")
+    return period_stat(df, measure, "avg", "month", by=[aux], ordered=ordered)
+
+
 def feature_table(df: DataFrame, measure: str = "temp", aux: str = "dewp", output_col: str = "features") -> DataFrame:
     """``aux_mean`` plus the one-element feature vector of ``aux``."""
     return assemble(aux_mean(df, measure, aux), [aux], output_col)

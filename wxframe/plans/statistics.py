@@ -92,6 +92,11 @@ def station_year_aux_mean(spark: SparkSession, data_dir: str, measure: str = "te
     return feat.aux_mean(_readings(spark, data_dir), measure, aux)
 
 
+def station_month_aux_mean(spark: SparkSession, data_dir: str, measure: str = "temp", aux: str = "dewp") -> DataFrame:
+    """Mean of ``measure`` per station, year, month and exact ``aux`` value, in period order."""
+    return feat.monthly_aux_mean(_readings(spark, data_dir), measure, aux)
+
+
 def feature_vectors(spark: SparkSession, data_dir: str, measure: str = "temp", aux: str = "dewp") -> DataFrame:
     """The feature table with its vector as ``array<double>``."""
     return feat.features_as_array(feat.feature_table(_readings(spark, data_dir), measure, aux))
