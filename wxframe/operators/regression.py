@@ -4,7 +4,7 @@ and one multivariate model trained with Spark ML."""
 from __future__ import annotations
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -58,7 +58,11 @@ def fit_temperature_model(
     unregularised fit in one pass over the data. Returns (term, value) rows:
     the intercept and coefficients, ``n_train``, ``n_test`` and ``test_rmse``.
     """
-    rows = model_rows(readings, features, label)
+    from wxframe.session import checkpoint_root
+
+    checkpoint_root(spark)
+    # The rows feed the fit, the counts and the scoring: materialise them once.
+    rows = model_rows(readings, features, label).checkpoint()
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
     train = assembler.transform(rows.where(F.col("year") <= last_train_year))
     test = assembler.transform(rows.where(F.col("year") >= first_test_year))
@@ -72,12 +76,11 @@ def fit_temperature_model(
         standardization=False,
     )
     model = lr.fit(train)
-    model.write().overwrite().save(model_path)
-    loaded = LinearRegressionModel.load(model_path)
-    coef = [("intercept", float(loaded.intercept))] + [
-        (name, float(v)) for name, v in zip(features, loaded.coefficients.toArray())
+    model.write().save(model_path)
+    coef = [("intercept", float(model.intercept))] + [
+        (name, float(v)) for name, v in zip(features, model.coefficients.toArray())
     ]
-    scored = loaded.transform(test)
+    scored = model.transform(test)
     metrics = scored.agg(
         F.count(F.lit(1)).cast("double").alias("n_test"),
         F.sqrt(F.avg(F.pow(F.col("prediction") - F.col(label), 2))).alias("test_rmse"),

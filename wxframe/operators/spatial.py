@@ -127,6 +127,8 @@ def nearest_station(stations: DataFrame) -> DataFrame:
             break
         resolved = best.where("_ok").select("site")
         pending = pending.join(resolved, "site", "left_anti").checkpoint()
+        if pending.isEmpty():
+            break
     out = shared
     for f in found:
         out = out.unionByName(f)
