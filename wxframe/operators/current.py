@@ -12,13 +12,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.functions.dates import utc_month
+from wxframe.functions.dates import utc_year
 
 KEY = ("id", "observed_at")
 
-# Tables of current reports are partitioned by the UTC month of observation,
-# a function of the key, so a merge touches only the months its reports fall in.
-CURRENT_PARTITIONS = (("month", lambda: utc_month("observed_at")),)
+# Tables of current reports are partitioned by the UTC year of observation, a
+# function of the key: a merge rewrites only the years its reports fall in.
+# Late reports reach back about a year, so a batch touches one or two years;
+# finer partitions would not cut that much but would multiply small files.
+CURRENT_PARTITIONS = (("year", lambda: utc_year("observed_at")),)
 
 
 def current_reports(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:

@@ -218,7 +218,7 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     answers = requests.answer(valid, _t(spark, data_dir, "readings"))
     target = new_location(spark, "request_results")
     spec = (("bucket", lambda: table.hash_bucket(["request_id"], 8)),)
-    return table.merge(spark, answers, target, ["request_id", "year", "month"], spec)
+    return table.merge(spark, answers, target, ["request_id", "year", "month"], spec, unique_updates=True)
 
 
 # Regression.

@@ -45,7 +45,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     reduced to its own latest versions first, so the merge shuffles at most
     one row per key and batch."""
     latest = current_reports(batch).select(*READINGS_COLUMNS)
-    return table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"])
+    return table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], unique_updates=True)
 
 
 def latest_reading_version(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:

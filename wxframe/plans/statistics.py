@@ -142,7 +142,8 @@ def upsert_statistic(spark: SparkSession, obs: DataFrame, measure: str, stat: st
     """Merge one statistic job's rows into the keyed results table (partitioned
     by year): a row whose (measure, statistic, grain, year, month,
     inventoryId) exists replaces it."""
-    return table.merge(spark, _result_rows(obs, measure, stat, grain), target, RESULT_KEYS, RESULT_PARTITIONS)
+    rows = _result_rows(obs, measure, stat, grain)
+    return table.merge(spark, rows, target, RESULT_KEYS, RESULT_PARTITIONS, unique_updates=True)
 
 
 def results_upsert(spark: SparkSession, data_dir: str, measure: str = "temp", runs: int = 2) -> DataFrame:

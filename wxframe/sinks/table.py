@@ -11,8 +11,8 @@ visible through a small commit record:
 The commit record maps each partition of the table to the folder holding its
 current data, plus the table schema. A write only touches the partitions it
 changes; the record carries the other partitions forward by reference, so a
-merge into a table partitioned by month rewrites the months it touches, not
-the table. Readers open the newest commit, so a write that dies half-way is
+merge into a table partitioned by year rewrites the years it touches, not the
+table. Readers open the newest commit, so a write that dies half-way is
 never seen, and a rerun simply writes a new attempt. Nothing is deleted;
 superseded folders can be removed by the operator.
 
@@ -242,6 +242,7 @@ def merge(
     spec: PartitionSpec,
     order_by: Sequence[str] = (),
     version: int | None = None,
+    unique_updates: bool = False,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table and return the new table.
 
@@ -250,7 +251,8 @@ def merge(
     ``order_by`` is empty). Only partitions holding incoming keys are read and
     rewritten. With ``version`` (a stream's batch id) the merge builds on the
     commit before that version and a replay of a committed version changes
-    nothing.
+    nothing. ``unique_updates`` declares that ``updates`` holds each key once,
+    which lets a merge into an empty table skip the per-key reduction.
     """
     done = _already(spark, target, version)
     if done is not None:
@@ -267,7 +269,10 @@ def merge(
             combined = stored.unionByName(incoming)
         else:
             combined = incoming
-        merged = latest_per_key(combined, [*keys, *[f"_p_{n}" for n in names]], [*order_by, "_incoming"])
+        if base is None and unique_updates:
+            merged = incoming
+        else:
+            merged = latest_per_key(combined, [*keys, *[f"_p_{n}" for n in names]], [*order_by, "_incoming"])
         keep = base["partitions"] if base else {}
         return _write(spark, target, merged, columns, spec, version, keep, touched)
     finally:

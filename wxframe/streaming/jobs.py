@@ -112,7 +112,9 @@ def current_state(stream: DataFrame, target: str, checkpoint: str, available_now
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = current_reports(batch).select(*READINGS_COLUMNS)
-        table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id)
+        table.merge(
+            spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
+        )
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
 
@@ -148,7 +150,7 @@ def read_validated(spark: SparkSession, target: str, outcome: str) -> DataFrame:
     return spark.read.parquet(target).where(F.col("outcome") == outcome).drop("outcome")
 
 
-DAY_PARTITIONS = (("month", lambda: F.year("date") * 100 + F.month("date")),)
+DAY_PARTITIONS = (("year", lambda: F.year("date")),)
 
 
 def daily_summaries(stream: DataFrame, current_target: str, summary_target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -171,7 +173,9 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
                 touched = touched.unionByName(replaced)
             touched = touched.where(F.col("date").isNotNull()).distinct().persist()
             latest = current_reports(batch).select(*READINGS_COLUMNS)
-            now = table.merge(spark, latest, current_target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id)
+            now = table.merge(
+                spark, latest, current_target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
+            )
             rows = now.withColumn("_d", day).join(touched.withColumnRenamed("date", "_d"), ["id", "_d"], "left_semi").drop("_d")
             table.replace_keys(spark, summary_target, touched, daily.summarise_days(rows), ["id", "date"], DAY_PARTITIONS, version=batch_id)
             touched.unpersist()
