@@ -115,7 +115,8 @@ def nearest_station(stations: DataFrame) -> DataFrame:
             F.min(F.struct(dist.alias("d"), F.col("cand").alias("cand"))).alias("_b")
         )
         gap_km = F.lit(float("inf")) if last else chord_to_km(_block_gap(c))
-        best = best.withColumn("_ok", F.col("_b.d") < gap_km)
+        # Materialise the level once: it feeds both the answers and the next level.
+        best = best.withColumn("_ok", F.col("_b.d") < gap_km).checkpoint()
         found.append(
             best.where("_ok").select(
                 F.col("site").alias("station_id"),
@@ -125,8 +126,7 @@ def nearest_station(stations: DataFrame) -> DataFrame:
         )
         if last:
             break
-        resolved = best.where("_ok").select("site")
-        pending = pending.join(resolved, "site", "left_anti").checkpoint()
+        pending = pending.join(best.where("_ok").select("site"), "site", "left_anti")
         if pending.isEmpty():
             break
     out = shared
