@@ -206,3 +206,24 @@ def test_run_period_statistic_over_parquet(spark, scratch, obs):
     target = os.path.join(scratch, "stdev")
     run_period_statistic(spark, [src], "temp", "stdev", "month", target)
     assert spark.read.parquet(target).count() == len(MONTHLY)
+
+
+def test_current_state_table_skips_the_dedup(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from rowcompare import diff_rows
+    from wxframe.operators import climate
+    from wxframe.operators.current import is_current
+    from wxframe.plans.loads import latest_reading_version
+
+    current = latest_reading_version(spark, small_dir)
+    assert is_current(current)
+    raw = spark.read.parquet(f"{small_dir}/readings.parquet")
+    assert not is_current(raw)
+    from_table = climate.yearly_means(current)
+    plan = from_table._jdf.queryExecution().executedPlan().toString()
+    assert "partial_max(struct" not in plan
+    want = climate.yearly_means(raw)
+    err = diff_rows(from_table.columns, [tuple(r) for r in from_table.collect()], want.columns, [tuple(r) for r in want.collect()])
+    assert err is None, err
+    assert current.where(F.col("id").isNull()).count() == 0

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.operators import quality, words
-from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
+from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports, mark_current
 from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS
 from wxframe.session import new_location
 from wxframe.sinks import table
@@ -44,7 +44,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     arriving row replacing a stored one on equal ``ingested_at``. The batch is
     reduced to its own latest versions first, so the merge shuffles at most
     one row per key and batch."""
-    latest = current_reports(batch).select(*READINGS_COLUMNS)
+    latest = mark_current(current_reports(batch).select(*READINGS_COLUMNS))
     return table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], unique_updates=True)
 
 

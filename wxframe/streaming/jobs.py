@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wxframe.functions.dates import local_date
 from wxframe.functions.measures import measure_value
 from wxframe.operators import daily, quality, words
-from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
+from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports, mark_current
 from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA
 from wxframe.sinks import table
 
@@ -111,7 +111,7 @@ def current_state(stream: DataFrame, target: str, checkpoint: str, available_now
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = current_reports(batch).select(*READINGS_COLUMNS)
+        latest = mark_current(current_reports(batch).select(*READINGS_COLUMNS))
         table.merge(
             spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
         )
@@ -172,7 +172,7 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
                 replaced = before.join(batch.select(*KEY).distinct(), list(KEY), "left_semi").select("id", day.alias("date"))
                 touched = touched.unionByName(replaced)
             touched = touched.where(F.col("date").isNotNull()).distinct().persist()
-            latest = current_reports(batch).select(*READINGS_COLUMNS)
+            latest = mark_current(current_reports(batch).select(*READINGS_COLUMNS))
             now = table.merge(
                 spark, latest, current_target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
             )
