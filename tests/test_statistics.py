@@ -227,3 +227,16 @@ def test_current_state_table_skips_the_dedup(spark, small_dir):
     err = diff_rows(from_table.columns, [tuple(r) for r in from_table.collect()], want.columns, [tuple(r) for r in want.collect()])
     assert err is None, err
     assert current.where(F.col("id").isNull()).count() == 0
+
+
+def test_current_versions_are_whole_reports_on_ties(spark, odd_dir):
+    from wxframe.operators.current import current_reports
+
+    raw = spark.read.parquet(f"{odd_dir}/readings.parquet")
+    for cols in (["year", "month", "day", "temp", "dewp"], ["year", "temp", "prcp", "report_type"]):
+        cur = current_reports(raw, cols)
+        keys = ["id", "observed_at", "ingested_at", *cols]
+        # Every chosen version must equal one delivered row in all its columns.
+        orphans = cur.select(*keys).exceptAll(raw.select(*keys).distinct())
+        assert orphans.count() == 0, cols
+        assert cur.count() == raw.where("id IS NOT NULL").select("id", "observed_at").distinct().count()
