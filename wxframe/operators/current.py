@@ -11,16 +11,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from wxframe.functions.dates import utc_year
 
 KEY = ("id", "observed_at")
 
-_FIXED_WIDTH = (
-    T.BooleanType, T.ByteType, T.ShortType, T.IntegerType, T.LongType,
-    T.FloatType, T.DoubleType, T.DateType, T.TimestampType, T.TimestampNTZType,
-)
 
 # Tables of current reports are partitioned by the UTC year of observation, a
 # function of the key: a merge rewrites only the years its reports fall in.
@@ -71,16 +66,6 @@ def current_reports(readings: DataFrame, columns: Sequence[str] | None = None) -
     carried = [c for c in columns if c not in KEY and c != "ingested_at"]
     wanted = [c for c in readings.columns if c in KEY or c in columns or c == "ingested_at"]
     base = readings.where(F.col("id").isNotNull())
-    types = {f.name: f.dataType for f in readings.schema.fields}
-    if all(isinstance(types[c], _FIXED_WIDTH) for c in carried):
-        # Fixed-width values: one max_by per column keeps hash aggregation.
-        # All of them see the rows and partial results of a group in the same
-        # order and take a value only on a strictly later arrival, so every
-        # column comes from the same report, also when versions tie.
-        aggs = [F.max("ingested_at").alias("ingested_at")] + [
-            F.max_by(F.col(c), F.col("ingested_at")).alias(c) for c in carried
-        ]
-        return base.groupBy(*KEY).agg(*aggs).select(*wanted)
     latest = F.max(F.struct(F.col("ingested_at"), *[F.col(c) for c in carried])).alias("_v")
     out = base.groupBy(*KEY).agg(latest)
     return out.select(*[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in wanted])

@@ -30,15 +30,20 @@ SUMMARY_COLUMNS = ["year", "month", "day", "temp", "dewp", "wdsp", "prcp"]
 def daily_summary(readings: DataFrame) -> DataFrame:
     """One row per (station, local day) of the current reports: report count,
     valid temperature mean/min/max, valid dew-point mean, maximum valid wind
-    speed and the total of readable precipitation amounts."""
-    return summarise_days(current_reports(readings, SUMMARY_COLUMNS))
+    speed and the total of readable precipitation amounts. The precipitation
+    text is parsed before the version selection, so only fixed-width values
+    travel through it."""
+    parsed = readings.withColumn("prcp_amount", prcp_amount("prcp"))
+    cols = [c for c in SUMMARY_COLUMNS if c != "prcp"] + ["prcp_amount"]
+    return summarise_days(current_reports(parsed, cols))
 
 
 def summarise_days(current: DataFrame) -> DataFrame:
-    """``daily_summary`` of rows that are already current reports."""
+    """``daily_summary`` of rows that are already current reports (with the
+    ``prcp`` text or an already parsed ``prcp_amount``)."""
     cur = dated(current)
     t = valid_value("temp")
-    amount = prcp_amount("prcp")
+    amount = F.col("prcp_amount") if "prcp_amount" in current.columns else prcp_amount("prcp")
     return cur.groupBy("id", "date").agg(
         F.count(F.lit(1)).alias("n_reports"),
         F.avg(t).alias("temp_mean"),
@@ -120,9 +125,12 @@ def weather_event_days(readings: DataFrame) -> DataFrame:
     """Per (station, year): days with any current report, and days with each of
     fog, rain, snow, hail, thunder and tornado flagged. A flag field that is
     not six 0/1 characters is ignored."""
-    cur = dated(current_reports(readings, ["year", "month", "day", "frshtt"]))
     ok = F.col("frshtt").rlike(r"^[01]{6}\z")
-    flags = [F.max(F.when(ok & (F.substring("frshtt", i + 1, 1) == "1"), 1).otherwise(0)).alias(e) for i, e in enumerate(EVENTS)]
+    flagged = readings.withColumns(
+        {f"_{e}": ok & (F.substring("frshtt", i + 1, 1) == "1") for i, e in enumerate(EVENTS)}
+    )
+    cur = dated(current_reports(flagged, ["year", "month", "day", *[f"_{e}" for e in EVENTS]]))
+    flags = [F.max(F.when(F.col(f"_{e}"), 1).otherwise(0)).alias(e) for e in EVENTS]
     per_day = cur.groupBy("id", "year", "date").agg(*flags)
     return per_day.groupBy("id", "year").agg(
         F.count(F.lit(1)).cast("int").alias("n_days"),
@@ -133,10 +141,11 @@ def weather_event_days(readings: DataFrame) -> DataFrame:
 def monthly_precipitation(readings: DataFrame) -> DataFrame:
     """Per (station, year, month) of current reports: report count, readable
     amounts, their total and the number of delivered days with rain."""
-    cur = current_reports(readings, ["year", "month", "day", "prcp"]).where(
+    parsed = readings.withColumn("prcp_amount", prcp_amount("prcp"))
+    cur = current_reports(parsed, ["year", "month", "day", "prcp_amount"]).where(
         F.col("year").isNotNull() & F.col("month").isNotNull()
     )
-    amount = prcp_amount("prcp")
+    amount = F.col("prcp_amount")
     per_day = cur.groupBy("id", "year", "month", "day").agg(
         F.count(F.lit(1)).alias("n"),
         F.count(amount).alias("n_ok"),
