@@ -6,10 +6,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import bpe, chat, html, quality, simhash
+from wxframe.llm import bpe, chat, contamination, html, licenses, pii, quality, repeats, simhash, urls
 from wxframe.sources.tables import read_table
 
 
+# Words in host names that mark a page as unwanted; they label the URLs that the
+# trained filter learns from.
+UNWANTED_HOSTS = ("casino", "bets", "pills", "adult", "spam", "ads")
+URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of documents that an earlier document (or place) holds too."""
+    return repeats.repeated_spans(read_table(spark, data_dir, "documents"))
+
+
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, data_dir, "pages")
@@ -40,6 +51,12 @@ def conversation_digests(conversations: DataFrame) -> DataFrame:
     )
 
 
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence statements in every document."""
+    found = licenses.scan(read_table(spark, data_dir, "documents"))
+    return found.withColumnRenamed("n_places", "n_base")
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule counts and verdict of every document."""
     docs = read_table(spark, data_dir, "documents")
@@ -52,3 +69,21 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     path = tokenizer or bpe.default_tokenizer()
     decoded = bpe.decode(bpe.encode(read_table(spark, data_dir, "documents"), path), path)
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def anonymous_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
+    """All documents with personal data replaced by surrogates."""
+    return pii.anonymise(read_table(spark, data_dir, "documents"), key).select("doc_id", "text", "lang", "source")
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by its URL: by rule, else by the trained filter."""
+    pages = read_table(spark, data_dir, "pages")
+    known = urls.host_of(F.col("url")).rlike(rf"(^|[.-])({'|'.join(UNWANTED_HOSTS)})([.-]|$)")
+    model = urls.train(pages.select("url", known.cast("int").alias("bad")))
+    return urls.judge(pages, spark.createDataFrame(URL_RULES, "host string, path string, verdict string"), model)
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold a benchmark item, and the item."""
+    return contamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
