@@ -9,8 +9,9 @@ so a lost executor never costs more than the stage at hand.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wxframe.llm import bpe, quality, simhash
+from wxframe.llm import bpe, contamination, pii, quality, simhash
 from wxframe.session import new_location
 from wxframe.sources.tables import read_table
 
@@ -26,6 +27,17 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
     return docs.join(groups.where("doc_id <> component").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
+def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop documents that hold a benchmark item."""
+    found = contamination.find_items(docs, read_table(spark, data_dir, "benchmark"))
+    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+
+
+def anonymous(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Replace personal data by surrogates."""
+    return pii.anonymise(docs, "corpus").withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """(doc_id, n_tokens, token_ids) per document."""
     return bpe.encode(docs, bpe.default_tokenizer())
@@ -34,6 +46,8 @@ def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", good_documents),
     ("near-duplicate removal", one_of_each_group),
+    ("benchmark decontamination", without_benchmarks),
+    ("personal data", anonymous),
     ("tokenising", token_ids),
 ]
 
