@@ -28,7 +28,7 @@ REPEAT_WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 THRESHOLD = 0.5
-TRAINING_ROWS = 4000
+TRAINING_ROWS = 2500
 SYMBOLS = "#*$%&|<>"
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
