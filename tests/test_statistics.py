@@ -208,25 +208,35 @@ def test_run_period_statistic_over_parquet(spark, scratch, obs):
     assert spark.read.parquet(target).count() == len(MONTHLY)
 
 
-def test_current_state_table_skips_the_dedup(spark, small_dir):
-    from pyspark.sql import functions as F
-
+def test_current_state_table_needs_no_selection(spark, small_dir):
     from rowcompare import diff_rows
-    from wxframe.operators import climate
-    from wxframe.operators.current import is_current
+    from wxframe.operators.current import current_reports
     from wxframe.plans.loads import latest_reading_version
 
-    current = latest_reading_version(spark, small_dir)
-    assert is_current(current)
     raw = spark.read.parquet(f"{small_dir}/readings.parquet")
-    assert not is_current(raw)
-    from_table = climate.yearly_means(current)
-    plan = from_table._jdf.queryExecution().executedPlan().toString()
-    assert "partial_max(struct" not in plan
-    want = climate.yearly_means(raw)
-    err = diff_rows(from_table.columns, [tuple(r) for r in from_table.collect()], want.columns, [tuple(r) for r in want.collect()])
+    want = current_reports(raw)
+    plan = want._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+    got = current_reports(latest_reading_version(spark, small_dir), already_current=True).select(want.columns)
+    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    err = diff_rows(got.columns, [tuple(r) for r in got.collect()], want.columns, [tuple(r) for r in want.collect()])
     assert err is None, err
-    assert current.where(F.col("id").isNull()).count() == 0
+
+
+def test_callers_own_csv_columns_and_shared_results(spark, scratch):
+    source, target = os.path.join(scratch, "own"), os.path.join(scratch, "results")
+    os.makedirs(source)
+    with open(os.path.join(source, "a.csv"), "w") as f:  # made-up stations
+        f.write("ID,Year,Month,MAX\n007,2001,1,10\n007,2001,2,20\n 8,2001,1,\n")
+    schema = "ID string, Year int, Month int, MAX double"
+    from pyspark.sql.types import StructType
+
+    for grain in ("year", "month"):
+        run_period_statistic(spark, source, "MAX", "avg", grain, target, schema=StructType.fromDDL(schema), results_fmt="json")
+    rows = spark.read.json(target).select("year", "month", "inventoryId", "avg").collect()
+    assert sorted(map(tuple, rows), key=str) == sorted(
+        [(2001, None, "007", 15.0), (2001, None, " 8", None), (2001, 1, "007", 10.0), (2001, 2, "007", 20.0), (2001, 1, " 8", None)], key=str
+    )
 
 
 def test_current_versions_are_whole_reports_on_ties(spark, odd_dir):

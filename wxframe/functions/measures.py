@@ -64,7 +64,7 @@ def measure_value(schema: StructType, name: str) -> Column:
     return F.col(name).cast("double")
 
 
-def exact_mean(c: str | Column, scale: int = 4) -> Column:
+def exact_mean(c: str | Column, scale: int = 12) -> Column:
     """Mean whose value does not depend on summation order: the values are
     summed as decimals with ``scale`` places (exact for measures delivered
     with at most that many decimals and magnitude below 1e14) and divided

@@ -24,48 +24,26 @@ KEY = ("id", "observed_at")
 CURRENT_PARTITIONS = (("year", lambda: utc_year("observed_at")),)
 
 
-# Column metadata that marks a table as holding current reports only (one row
-# per key). Parquet keeps Spark column metadata, so a current-state table
-# written by this library is recognised when it is read back.
-CURRENT_TAG = "wxframe.current_reports"
-
-
-def mark_current(df: DataFrame) -> DataFrame:
-    """Tag ``df`` as current reports. Only tag a table that holds each (id,
-    observed_at) once; rows added to it later must go through a merge, not a
-    plain union, or the tag would claim too much."""
-    return df.withMetadata("observed_at", {CURRENT_TAG: True})
-
-
-def is_current(df: DataFrame) -> bool:
-    """Whether ``df`` carries the current-reports tag."""
-    fields = {f.name: f for f in df.schema.fields}
-    return "observed_at" in fields and bool(fields["observed_at"].metadata.get(CURRENT_TAG))
-
-
-def current_reports(readings: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+def current_reports(readings: DataFrame, columns: Sequence[str] | None = None, already_current: bool = False) -> DataFrame:
     """Latest version per (id, observed_at), carrying ``columns`` (all by default).
 
-    Implemented as ``max(struct(ingested_at, ...))`` per key: a declarative
-    aggregate that Spark pre-combines map-side, shuffling on the fine-grained
-    key so a station with a huge share of the reports is spread over many
-    tasks. Only the requested columns travel through the shuffle. Ties on
-    ``ingested_at`` are broken by the carried values, which keeps the choice
-    deterministic.
+    Rows are shuffled once on their fine-grained key, so a station with a huge
+    share of the reports is spread over many tasks, and reduced there with
+    ``max(struct(ingested_at, ...))``. Nearly every key occurs once, so combining
+    before the shuffle would only sort all rows twice. Only the requested
+    columns travel. Ties on ``ingested_at`` are broken by the carried values,
+    which keeps the choice deterministic.
 
-    A table tagged by ``mark_current`` (such as the current-state table the
-    loads keep) is passed through without the aggregation, so analyses can
-    run over a materialised current-state table instead of the raw feed.
+    ``already_current`` declares that ``readings`` holds each key once (a
+    current-state table that the loads keep) and skips the selection.
     """
     if columns is None:
         columns = [c for c in readings.columns if c not in KEY]
-    if is_current(readings):
-        # Already one row per key (a current-state table): no shuffle needed.
-        keep = [c for c in readings.columns if c in KEY or c in columns or c == "ingested_at"]
-        return readings.where(F.col("id").isNotNull()).select(*keep)
     carried = [c for c in columns if c not in KEY and c != "ingested_at"]
     wanted = [c for c in readings.columns if c in KEY or c in columns or c == "ingested_at"]
-    base = readings.where(F.col("id").isNotNull())
+    base = readings.where(F.col("id").isNotNull()).select(*wanted)
+    if already_current:
+        return base
     latest = F.max(F.struct(F.col("ingested_at"), *[F.col(c) for c in carried])).alias("_v")
-    out = base.groupBy(*KEY).agg(latest)
+    out = base.repartition(*KEY).groupBy(*KEY).agg(latest)
     return out.select(*[F.col(c) if c in KEY else F.col(f"_v.{c}").alias(c) for c in wanted])

@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.functions.geo import chord_to_km, haversine_km, km_to_chord, unit_vector, usable_coordinates
+from wxframe.operators.components import connected_components
 
 # Cube edge lengths, in chord units of the unit sphere, from fine to the
 # global level (about 12 km, 100 km, 800 km, everything).
@@ -135,14 +136,12 @@ def nearest_station(stations: DataFrame) -> DataFrame:
     return out
 
 
-def colocated_groups(spark: SparkSession, stations: DataFrame, radius_km: float = 1.0, max_iterations: int = 100) -> DataFrame:
+def colocated_groups(spark: SparkSession, stations: DataFrame, radius_km: float = 1.0) -> DataFrame:
     """Connected components of usable stations linked when within ``radius_km``
     (chains count). One row per usable station: ``group_id`` = smallest
     station_id of its group, ``group_size`` = stations in the group.
 
-    Components are found by min-label propagation over the link list, one
-    join per round until no label changes; the labels are checkpointed each
-    round so the lineage stays short.
+    The number of rounds grows with the logarithm of the longest chain.
     """
     from wxframe.session import checkpoint_root
 
@@ -162,19 +161,10 @@ def colocated_groups(spark: SparkSession, stations: DataFrame, radius_km: float
     edges = pairs.where((F.col("site") != F.col("other")) & (dist <= F.lit(radius_km))).select(
         F.col("site").alias("src"), F.col("other").alias("dst")
     )
-    edges = edges.checkpoint()
-    labels = sites.select(F.col("site").alias("node"), F.col("site").alias("label")).checkpoint()
-    for _ in range(max_iterations):
-        offers = edges.join(labels, edges.dst == labels.node).select(edges.src.alias("node"), labels.label)
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError("station groups did not converge")
+    groups = connected_components(edges)
+    labels = sites.join(groups, sites.site == groups.node, "left").select("site", F.coalesce("component", "site").alias("label"))
     st = usable.join(sites.select("lat", "lon", "site"), ["lat", "lon"], "inner").join(
-        labels.withColumnRenamed("node", "site"), "site", "inner"
+        labels, "site", "inner"
     )
     sizes = st.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return st.join(sizes, "label", "inner").select("station_id", F.col("label").alias("group_id"), "group_size")

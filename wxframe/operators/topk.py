@@ -1,10 +1,8 @@
 """Top-k with ties: every row whose rank (1 + number of rows with a strictly
 greater value in its partition) is within k.
 
-A rank window over all rows would pull a whole partition (or, without a
-partition key, the whole table) into one task. Instead the ranks are computed
-on the histogram of distinct values, which is small (one row per distinct
-value per partition key), and joined back on the value.
+Spark applies the limit on the rank before the shuffle, so each task passes on
+only its own best rows and a large partition never meets in one task.
 """
 
 from __future__ import annotations
@@ -17,10 +15,6 @@ from pyspark.sql import functions as F
 
 def rank_with_ties(df: DataFrame, value: str, k: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Rows of ``df`` with rank <= ``k`` by descending ``value``, plus ``rank``.
-    NULL values are not ranked."""
-    keys = list(partition_by)
-    hist = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
-    w = Window.partitionBy(*keys).orderBy(F.col(value).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    ranked = hist.withColumn("rank", (F.coalesce(F.sum("_n").over(w), F.lit(0)) + 1).cast("int"))
-    cut = ranked.where(F.col("rank") <= k).drop("_n")
-    return df.join(cut, [*keys, value], "inner")
+    NULL values are not ranked; NULL partition keys form a partition."""
+    best = Window.partitionBy(*partition_by).orderBy(F.col(value).desc())
+    return df.where(F.col(value).isNotNull()).withColumn("rank", F.rank().over(best)).where(F.col("rank") <= k)

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.operators import quality, words
-from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports, mark_current
-from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS
+from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
+from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS, VALIDATED_SCHEMA
 from wxframe.session import new_location
 from wxframe.sinks import table
 from wxframe.sinks.files import write_text_report
@@ -44,7 +44,7 @@ def merge_current(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     arriving row replacing a stored one on equal ``ingested_at``. The batch is
     reduced to its own latest versions first, so the merge shuffles at most
     one row per key and batch."""
-    latest = mark_current(current_reports(batch).select(*READINGS_COLUMNS))
+    latest = current_reports(batch).select(*READINGS_COLUMNS)
     return table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], unique_updates=True)
 
 
@@ -79,9 +79,11 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the delivered reports into clean and quarantine tables and
     return both as one list with ``reject_reason`` (NULL for clean rows)."""
     target = new_location(spark, "readings_validated")
-    clean, rejected = quarantine(_readings(spark, data_dir), read_table(spark, data_dir, "stations"), target)
-    cols = ["id", "observed_at", "report_type", "source_file", "ingested_at", "reject_reason"]
-    return spark.read.parquet(clean).select(*cols).unionByName(spark.read.parquet(rejected).select(*cols))
+    quarantine(_readings(spark, data_dir), read_table(spark, data_dir, "stations"), target)
+    # Read from the root under a declared schema: without rejected (or without
+    # valid) rows one of the two folders doesn't exist.
+    validated = spark.read.schema(VALIDATED_SCHEMA).parquet(target)
+    return validated.select("id", "observed_at", "report_type", "source_file", "ingested_at", "reject_reason")
 
 
 # Partitioned load.

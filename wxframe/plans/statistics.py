@@ -7,6 +7,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wxframe.operators import features as feat
 from wxframe.operators import stats
@@ -14,7 +15,7 @@ from wxframe.operators.registry import station_details
 from wxframe.session import new_location
 from wxframe.sinks import table
 from wxframe.sinks.files import append_table
-from wxframe.sources.files import read_observations
+from wxframe.sources.files import read_csv, read_observations
 from wxframe.sources.tables import read_table
 
 RESULT_KEYS = ("measure", "statistic", "grain", "year", "month", "inventoryId")
@@ -24,8 +25,14 @@ def _readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "readings")
 
 
-def load_observations(spark: SparkSession, paths: str | Sequence[str], fmt: str = "parquet") -> DataFrame:
-    """All listed observation files as one table; a missing path fails."""
+def load_observations(spark: SparkSession, paths: str | Sequence[str], fmt: str = "parquet", schema: StructType | None = None) -> DataFrame:
+    """All listed observation files as one table; a missing path fails.
+    ``schema`` declares the columns of headered CSV files other than station
+    reports; it must name the station ``id``, ``year`` and, for monthly
+    statistics, ``month``, in any case."""
+    if schema is not None:
+        own = read_csv(spark, paths, schema)
+        return own.toDF(*[c.lower() if c.lower() in ("id", "year", "month") else c for c in own.columns])
     if fmt == "parquet":
         if isinstance(paths, str):
             paths = [paths]
@@ -43,14 +50,19 @@ def run_period_statistic(
     grain: str,
     results_target: str,
     fmt: str = "parquet",
+    schema: StructType | None = None,
+    results_fmt: str = "parquet",
+    **results_options: str,
 ) -> DataFrame:
     """Compute ``stat`` of ``measure`` per station and ``grain`` over the listed
     observation files and append the rows, in period order, to the results
-    table at ``results_target``. Returns the rows as computed. Unknown
+    table at ``results_target``, written by Spark's ``results_fmt`` writer with
+    ``results_options``; several jobs may add to one table. ``schema`` declares
+    CSV files with columns of their own. Returns the rows as computed. Unknown
     measures, statistics or grains and unreadable input raise."""
-    obs = load_observations(spark, paths, fmt)
+    obs = load_observations(spark, paths, fmt, schema)
     result = stats.period_stat(obs, measure, stat, grain)
-    append_table(result, results_target)
+    append_table(result, results_target, results_fmt, **results_options)
     return result
 
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxframe.session import new_location
 from wxframe.sinks.table import read as read_current
-from wxframe.sources.tables import read_table
+from wxframe.sources.tables import read_table, stream_source
 from wxframe.streaming import jobs
 
 
 def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.report_stream(spark, data_dir, "readings.parquet")
+    return jobs.report_stream(spark, stream_source(spark, data_dir, "readings"))
 
 
 def _run(query) -> None:
@@ -46,7 +46,7 @@ def streaming_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts maintained from the stream of note lines."""
     target, ckpt = new_location(spark, "word_counts"), new_location(spark, "word_counts_ckpt")
-    stream = jobs.lines_stream(spark, data_dir, "text_lines.parquet")
+    stream = jobs.lines_stream(spark, stream_source(spark, data_dir, "text_lines"))
     _run(jobs.word_counts(stream, target, ckpt))
     return read_current(spark, target)
 

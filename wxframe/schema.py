@@ -29,6 +29,11 @@ READINGS_SCHEMA = T.StructType(
         T.StructField("ingested_at", T.TimestampType()),
     ]
 )
+# Validated reports: the reason of a rejection, and the table they went to.
+VALIDATED_SCHEMA = T.StructType(
+    [*READINGS_SCHEMA.fields, T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())]
+)
+
 READINGS_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 
 MONTH_COLUMNS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]

@@ -177,7 +177,8 @@ def _write(
             partitions[key] = f"{folder}/{key}"
     schema = rows.select(*columns).schema
     record = {"version": version, "schema": schema.json(), "partitions": partitions, "partition_columns": names}
-    _write_commit(spark, target, version, record)
+    if not _write_commit(spark, target, version, record):
+        raise RuntimeError(f"{target}: another writer committed version {version} first; nothing was changed, run the write again")
     return read(spark, target)
 
 

@@ -20,8 +20,8 @@ from pyspark.sql.streaming import StreamingQuery
 from wxframe.functions.dates import local_date
 from wxframe.functions.measures import measure_value
 from wxframe.operators import daily, quality, words
-from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports, mark_current
-from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA
+from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
+from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA, VALIDATED_SCHEMA
 from wxframe.sinks import table
 
 TEXT_LINES_SCHEMA = T.StructType(
@@ -106,12 +106,12 @@ def distinct_rows(stream: DataFrame, target: str, checkpoint: str, available_now
 
 def current_state(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch into the current-state table keyed by (id,
-    observed_at) and partitioned by UTC month of observation; a row replaces
+    observed_at) and partitioned by UTC year of observation; a row replaces
     the stored one when its ``ingested_at`` is greater or equal."""
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = mark_current(current_reports(batch).select(*READINGS_COLUMNS))
+        latest = current_reports(batch).select(*READINGS_COLUMNS)
         table.merge(
             spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
         )
@@ -147,7 +147,7 @@ def validated(stream: DataFrame, stations: DataFrame, target: str, checkpoint: s
 
 def read_validated(spark: SparkSession, target: str, outcome: str) -> DataFrame:
     """The ``clean`` or ``quarantine`` output of ``validated`` (committed files only)."""
-    return spark.read.parquet(target).where(F.col("outcome") == outcome).drop("outcome")
+    return spark.read.schema(VALIDATED_SCHEMA).parquet(target).where(F.col("outcome") == outcome).drop("outcome")
 
 
 DAY_PARTITIONS = (("year", lambda: F.year("date")),)
@@ -172,7 +172,7 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
                 replaced = before.join(batch.select(*KEY).distinct(), list(KEY), "left_semi").select("id", day.alias("date"))
                 touched = touched.unionByName(replaced)
             touched = touched.where(F.col("date").isNotNull()).distinct().persist()
-            latest = mark_current(current_reports(batch).select(*READINGS_COLUMNS))
+            latest = current_reports(batch).select(*READINGS_COLUMNS)
             now = table.merge(
                 spark, latest, current_target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
             )
@@ -196,32 +196,43 @@ def load_new_units(
     """Load delivered files into ``target`` incrementally, each delivery unit
     (a ``source_file`` value) exactly once.
 
-    The file stream remembers which files it has read in its checkpoint. Each
-    batch also drops rows of units that an earlier batch already loaded (a
-    unit delivered again under a new path), then commits its rows as
-    partition ``batch_id`` of the committed table ``target`` and its units as
-    the same partition of the ``ledger``. A replayed batch replaces its own
-    partitions, so it lands once; a unit's rows arrive in one batch and are
-    committed together.
+    The file stream remembers which files it has read in its checkpoint. A
+    unit may be spread over several files and batches; it may also be delivered
+    again under a new path. The two are told apart by content: the ledger keeps
+    row count and digest of every (unit, file) loaded, and a file that repeats
+    one of them for the same unit is left out, any other is loaded.
+
+    A batch commits its rows as partition ``batch_id`` of the committed table
+    ``target``, then its ledger entries as the same partition of ``ledger``. A
+    replayed batch replaces its own partitions, so a stop between the two
+    commits neither loses nor repeats rows.
     """
     spark = stream.sparkSession
     cols = stream.columns
     spec = (("batch", "_batch"),)
+    content = [F.count(F.lit(1)).alias("_rows"), F.sum(F.xxhash64(*cols).cast("decimal(20,0)")).alias("_digest")]
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        rows = batch
-        done = table.read(spark, ledger)
-        if done is not None:
-            earlier = done.where(F.col("_batch") < batch_id).select(unit_col).distinct()
-            rows = batch.join(earlier, unit_col, "left_anti")
-        rows = rows.select(*cols).withColumn("_batch", F.lit(batch_id)).persist()
+        batch = batch.persist()
         try:
-            table.replace_partitions(spark, rows, target, spec)
-            table.replace_partitions(spark, rows.select(unit_col, "_batch").distinct(), ledger, spec)
+            files = batch.groupBy(unit_col, "_file").agg(*content)
+            new = files.groupBy(unit_col, "_rows", "_digest").agg(F.min("_file").alias("_file"))
+            done = table.read(spark, ledger)
+            if done is not None:
+                earlier = done.where(F.col("_batch") < batch_id).select(unit_col, "_rows", "_digest").distinct()
+                same = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in (unit_col, "_rows", "_digest")]
+                new = new.alias("n").join(earlier.alias("e"), same, "left_anti")
+            new = new.withColumn("_batch", F.lit(batch_id)).persist()
+            chosen = new.select(F.col(unit_col).alias("_unit"), F.col("_file").alias("_path"))
+            rows = batch.join(chosen, F.col(unit_col).eqNullSafe(F.col("_unit")) & (F.col("_file") == F.col("_path")), "left_semi")
+            table.replace_partitions(spark, rows.select(*cols).withColumn("_batch", F.lit(batch_id)), target, spec)
+            table.replace_partitions(spark, new, ledger, spec)
+            new.unpersist()
         finally:
-            rows.unpersist()
+            batch.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(load), checkpoint, available_now)
+    named = stream.withColumn("_file", F.input_file_name())
+    return _start(named.writeStream.foreachBatch(load), checkpoint, available_now)
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
