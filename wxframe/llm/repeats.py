@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.llm.arrow import as_texts, slices
+from wxframe.session import checkpoint_root
 
 MIN_WORDS = 20
 _UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|$)", re.M)
@@ -65,9 +66,12 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     texts count as empty, rows with a NULL id are left out, an empty table gives an
     empty result, other columns are ignored.
     """
+    checkpoint_root(docs.sparkSession)
     found = _all_units(docs, id_col, text_col)
     first = found.groupBy("d1", "d2").agg(F.min(F.struct("id", "start")).alias("first"), F.max(F.struct("id", "start")).alias("last"))
-    repeated = first.where("first <> last").select("d1", "d2", "first")
+    # Written first, so that the join below starts from plain shuffles and Spark
+    # can split the partition of a unit that a large share of documents holds.
+    repeated = first.where("first <> last").select("d1", "d2", "first").checkpoint()
     later = found.join(repeated, ["d1", "d2"]).where("struct(id, start) > first").select("id", "unit", "start", "end", "words", F.col("first.id").alias("first_id"))
     # A document's repeated units are at most its own sentences.
     later = later.dropDuplicates(["id", "unit"])
