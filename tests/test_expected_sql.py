@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import shutil
+
 import duckdb
 import pytest
 
@@ -12,15 +14,17 @@ TABLES = ["readings", "stations", "station_inventory", "countries", "text_lines"
 MODULES = [statistics, analyses, loads, streams]
 
 # Jobs over the current reports pick any one row when distinct versions of a
-# key share the latest arrival time; the odd tables have such ties, so these
-# jobs are compared on the tie-free tables only.
-TIE_SENSITIVE = {
+# key share the latest arrival time; they are compared on odd tables without
+# the keys that have such versions.
+CURRENT_REPORTS = {
     "approx_temp_percentiles",
+    "complete_monthly_series",
     "country_yearly_mean",
     "daily_station_summary",
     "degree_days_monthly",
     "exact_monthly_median",
     "frost_days",
+    "global_temperature_index",
     "grid_cell_yearly_mean",
     "hottest_day_per_station_year",
     "latest_reading_version",
@@ -33,10 +37,28 @@ TIE_SENSITIVE = {
     "station_warming_trend",
     "streaming_current_reports",
     "streaming_daily_summary",
+    "suspect_temperatures",
     "top_hottest_stations",
     "weather_event_days",
     "year_over_year_change",
+    "yearly_mean_revisions",
 }
+UNTIED = """
+COPY (
+  SELECT * FROM readings ANTI JOIN (
+    SELECT id, observed_at FROM (SELECT DISTINCT * FROM readings)
+    GROUP BY id, observed_at, ingested_at HAVING count(*) > 1) USING (id, observed_at)
+) TO '{folder}/readings.parquet' (FORMAT parquet)
+"""
+
+
+@pytest.fixture(scope="module")
+def untied_dir(odd_dir, tmp_path_factory) -> str:
+    folder = tmp_path_factory.mktemp("untied")
+    for t in TABLES[1:]:
+        shutil.copy(f"{odd_dir}/{t}.parquet", folder)
+    _duck(odd_dir).execute(UNTIED.format(folder=folder))
+    return str(folder)
 
 
 def _job(name):
@@ -68,6 +90,11 @@ def test_small_tables(spark, small_dir, name):
     _check(spark, small_dir, name)
 
 
-@pytest.mark.parametrize("name", [n for n in expected_sql_names() if n not in TIE_SENSITIVE])
+@pytest.mark.parametrize("name", [n for n in expected_sql_names() if n not in CURRENT_REPORTS])
 def test_odd_tables(spark, odd_dir, name):
     _check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", sorted(CURRENT_REPORTS & set(expected_sql_names())))
+def test_odd_tables_without_ties(spark, untied_dir, name):
+    _check(spark, untied_dir, name)

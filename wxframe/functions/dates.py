@@ -14,7 +14,8 @@ def utc_date(ts: str | Column) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col) / F.lit(_MICROS_PER_DAY)).cast("int"))
 
 
-def _first_of_month(year: Column, month: Column) -> Column:
+def month_start(year: Column, month: Column) -> Column:
+    """First day of a month, NULL where year or month is out of range."""
     ok = year.between(1, 9999) & month.between(1, 12)
     return F.when(ok, F.make_date(year, month, F.lit(1)))
 
@@ -22,7 +23,7 @@ def _first_of_month(year: Column, month: Column) -> Column:
 def days_in_month(year: str | Column, month: str | Column) -> Column:
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
-    return F.dayofmonth(F.last_day(_first_of_month(y, m)))
+    return F.dayofmonth(F.last_day(month_start(y, m)))
 
 
 def local_date(year: str | Column = "year", month: str | Column = "month", day: str | Column = "day") -> Column:
@@ -34,7 +35,7 @@ def local_date(year: str | Column = "year", month: str | Column = "month", day:
     y = F.col(year) if isinstance(year, str) else year
     m = F.col(month) if isinstance(month, str) else month
     d = F.col(day) if isinstance(day, str) else day
-    first = _first_of_month(y, m)
+    first = month_start(y, m)
     ok = d.between(1, F.dayofmonth(F.last_day(first)))
     return F.when(ok, F.date_add(first, d - 1))
 

@@ -60,3 +60,22 @@ def registry_issues(stations: DataFrame, countries: DataFrame) -> DataFrame:
     s = stations.join(broadcast_if_small(known), "country", "left")
     flags = F.array(*[F.when(F.coalesce(cond(), F.lit(False)), F.lit(name)) for name, cond in _ISSUES])
     return s.select("station_id", F.explode(F.array_compact(flags)).alias("issue"))
+
+
+CODE_LENGTH = 11
+
+
+def repaired_codes(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """``readings`` with the registered ``station_id`` of each report and how it
+    was found (``outcome``): ``as_is``, ``repaired`` (outer spaces removed, lost
+    leading zeros put back) or ``unmatched`` with a NULL ``station_id``."""
+    codes = broadcast_if_small(stations.select("station_id").distinct())
+    bare = F.nullif(F.trim("id"), F.lit(""))
+    repaired = F.when(F.length(bare) < CODE_LENGTH, F.lpad(bare, CODE_LENGTH, "0")).otherwise(bare)
+    found = (
+        readings.withColumn("_repaired", repaired)
+        .join(codes.withColumnRenamed("station_id", "_exact"), F.col("id") == F.col("_exact"), "left")
+        .join(codes.withColumnRenamed("station_id", "_close"), F.col("_exact").isNull() & (F.col("_repaired") == F.col("_close")), "left")
+    )
+    outcome = F.when(F.col("_exact").isNotNull(), "as_is").when(F.col("_close").isNotNull(), "repaired").otherwise("unmatched")
+    return found.withColumns({"station_id": F.coalesce("_exact", "_close"), "outcome": outcome}).drop("_repaired", "_exact", "_close")

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxframe.operators import climate, daily, distribution, gaps, inventory, quality, regression, registry, requests, spatial, words
+from wxframe.operators import climate, daily, distribution, gaps, inventory, quality, regression, registry, requests, series, spatial, words
 from wxframe.session import new_location
 from wxframe.sinks import table
 from wxframe.sources.tables import read_table
@@ -105,9 +105,42 @@ def monthly_precipitation_total(spark: SparkSession, data_dir: str) -> DataFrame
     return daily.monthly_precipitation(_t(spark, data_dir, "readings"))
 
 
+# Monthly series.
+
+
+def complete_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gap-free monthly temperatures per station, missing months filled with the normal."""
+    return series.complete_series(_t(spark, data_dir, "readings"))
+
+
+def spliced_site_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly temperature series per site of relocated or renamed stations."""
+    return series.site_series(_t(spark, data_dir, "readings"), _t(spark, data_dir, "stations"))
+
+
+def global_temperature_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Worldwide temperature anomaly per year, weighted by area."""
+    return series.global_index(_t(spark, data_dir, "readings"), _t(spark, data_dir, "stations"))
+
+
+def yearly_mean_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly means as first published against those known now."""
+    return series.yearly_mean_revisions(_t(spark, data_dir, "readings"))
+
+
 # Distributions and approximate counts.
 
 
+def station_reporting_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median and 95th percentile of the arrival lag per station and month."""
+    return distribution.reporting_latency(_t(spark, data_dir, "readings"))
+
+
+def suspect_temperatures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Temperature reports far from what the station measures in that calendar month."""
+    return distribution.suspect_temperatures(_t(spark, data_dir, "readings"))
+
+
 def approx_temp_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 10th, 50th and 90th temperature percentiles per station and year."""
     return distribution.temp_percentiles(_t(spark, data_dir, "readings"))

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from wxframe.operators import quality, words
 from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
-from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS, VALIDATED_SCHEMA
+from wxframe.operators.registry import repaired_codes
+from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS, REPAIRED_SCHEMA, VALIDATED_SCHEMA
 from wxframe.session import new_location
 from wxframe.sinks import table
 from wxframe.sinks.files import write_text_report
@@ -86,6 +87,28 @@ def reading_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return validated.select("id", "observed_at", "report_type", "source_file", "ingested_at", "reject_reason")
 
 
+# Repaired station codes.
+
+
+def load_repaired(readings: DataFrame, stations: DataFrame, target: str) -> tuple[str, str]:
+    """Add reports to the observation table ``<target>/matched=true`` under their
+    registered ``station_id`` (the delivered ``id`` and all measures stay) and
+    those that match no station to ``<target>/matched=false``, in one pass.
+    Returns the two table locations."""
+    found = repaired_codes(readings, stations)
+    found.withColumn("matched", F.col("station_id").isNotNull()).write.mode("append").partitionBy("matched").parquet(target)
+    return f"{target}/matched=true", f"{target}/matched=false"
+
+
+def repaired_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the delivered reports under repaired station codes and return both
+    tables as one list with the outcome of every report."""
+    target = new_location(spark, "readings_repaired")
+    load_repaired(_readings(spark, data_dir), read_table(spark, data_dir, "stations"), target)
+    loaded = spark.read.schema(REPAIRED_SCHEMA).parquet(target)
+    return loaded.select("id", "station_id", "outcome", "observed_at", "report_type", "source_file", "ingested_at")
+
+
 # Partitioned load.
 
 

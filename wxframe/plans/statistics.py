@@ -15,7 +15,7 @@ from wxframe.operators.registry import station_details
 from wxframe.session import new_location
 from wxframe.sinks import table
 from wxframe.sinks.files import append_table
-from wxframe.sources.files import read_csv, read_observations
+from wxframe.sources.files import read_columns, read_csv, read_observations
 from wxframe.sources.tables import read_table
 
 RESULT_KEYS = ("measure", "statistic", "grain", "year", "month", "inventoryId")
@@ -66,6 +66,45 @@ def run_period_statistic(
     return result
 
 
+def file_statistics(
+    spark: SparkSession,
+    paths: str | Sequence[str],
+    measure: str,
+    averages_target: str,
+    deviations_target: str,
+    grains: Sequence[str] = ("year", "month"),
+    results_fmt: str = "parquet",
+    **results_options: str,
+) -> DataFrame:
+    """The mean and deviation jobs over any headered CSV files with the columns
+    id, year, (for monthly statistics) month and ``measure``.
+
+    Yearly rows (month NULL) and monthly rows are appended to one table per
+    statistic at the two targets, in the format the caller chooses. Returns both
+    tables as (statistic, year, month, inventoryId, value).
+    """
+    keys = ["id", "year", *(["month"] if "month" in grains else [])]
+    text = read_columns(spark, paths, [*keys, measure])
+    number = lambda c, kind: F.col(f"`{c}`").try_cast(kind).alias(c)
+    obs = text.select("id", *[number(k, "int") for k in keys[1:]], number(measure, "double"))
+    tables = []
+    for stat, target in (("avg", averages_target), ("stdev", deviations_target)):
+        for grain in grains:
+            append_table(_result_rows(obs, measure, stat, grain).select("year", "month", "inventoryId", "value"), target, results_fmt, **results_options)
+        written = spark.read.format(results_fmt).options(**results_options).schema("year int, month int, inventoryId string, value double").load(target)
+        tables.append(written.select(F.lit(stat).alias("statistic"), "year", "month", "inventoryId", "value"))
+    return tables[0].unionByName(tables[1])
+
+
+def predicted_averages(spark: SparkSession, data_dir: str, measure: str = "temp", aux: str = "dewp", target: str | None = None) -> DataFrame:
+    """Predict each station's means of ``measure`` per ``aux`` value from earlier
+    years, append them to the table at ``target`` (a new one by default) and
+    return that table."""
+    target = target or new_location(spark, "predicted_averages")
+    append_table(feat.predicted_means(_readings(spark, data_dir), measure, aux), target)
+    return spark.read.parquet(target)
+
+
 def _stat_job(spark: SparkSession, data_dir: str, measure: str, stat: str, grain: str) -> DataFrame:
     target = new_location(spark, "averages" if stat == "avg" else "stdev")
     run_period_statistic(spark, f"{data_dir}/readings.parquet", measure, stat, grain, target)

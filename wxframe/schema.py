@@ -33,6 +33,8 @@ READINGS_SCHEMA = T.StructType(
 VALIDATED_SCHEMA = T.StructType(
     [*READINGS_SCHEMA.fields, T.StructField("reject_reason", T.StringType()), T.StructField("outcome", T.StringType())]
 )
+# Reports loaded under repaired station codes.
+REPAIRED_SCHEMA = T.StructType([*READINGS_SCHEMA.fields, T.StructField("station_id", T.StringType()), T.StructField("outcome", T.StringType())])
 
 READINGS_COLUMNS = [f.name for f in READINGS_SCHEMA.fields]
 

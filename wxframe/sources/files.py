@@ -45,6 +45,22 @@ def read_csv(
     return spark.read.options(**opts).schema(schema).csv(_paths(paths))
 
 
+def read_columns(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The named text columns of any headered CSV files, found by header in any
+    case. Every listed path may have a header of its own; the files below one
+    path must share theirs. A missing column raises."""
+    found = None
+    for path in _paths(paths):
+        part = spark.read.options(header="true", sep=",", enforceSchema="false").csv(path)
+        names = {c.lower(): c for c in part.columns}
+        missing = [c for c in columns if c not in part.columns and c.lower() not in names]
+        if missing:
+            raise ValueError(f"{path}: no column {', '.join(missing)}; available: {part.columns}")
+        part = part.select(*[part[f"`{c if c in part.columns else names[c.lower()]}`"].alias(c) for c in columns])
+        found = part if found is None else found.unionByName(part)
+    return found
+
+
 def read_observations(spark: SparkSession, paths: str | Sequence[str], fmt: str = "csv") -> DataFrame:
     """Observation files as one typed table (station code and text fields as
     strings, dates as ints, measures as doubles, timestamps)."""
