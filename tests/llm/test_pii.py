@@ -48,8 +48,10 @@ def test_distinct_values_stay_distinct(spark):
     rng = random.Random(2)
     values = {f"{a}.{b}.0.{c}" for a in range(1, 9) for b in range(9) for c in range(9)} | {f"Mr. {''.join(rng.choices('AB'))}{''.join(rng.choices('ab', k=8))}" for _ in range(300)}
     values |= {f"{c}@{d}.bc" for c in "abcdefghijklmnopqrst" for d in "xyz"}  # few such addresses exist: first draws collide
-    docs = spark.createDataFrame(list(enumerate(sorted(values))), "doc_id long, text string")
+    docs = spark.createDataFrame([(*r, 1, "x") for r in enumerate(sorted(values))], "doc_id long, text string, _id int, `_a.b` string")
     assert pii.redrawn(docs, "key").count() > 0
-    got = [r.text for r in pii.anonymise(docs, "key").collect()]
+    out = pii.anonymise(docs, "key")
+    assert out.columns == docs.columns
+    got = [r.text for r in out.collect()]
     assert len(set(got)) == len(values) and not set(got) & values
     assert pii.anonymise(docs.limit(0), "key").collect() == []

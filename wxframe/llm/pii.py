@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.llm.columns import with_value
+from wxframe.llm.columns import free_name, with_value
 from wxframe.session import checkpoint_root
 
 MAX_BROADCAST_ROWS = 100_000
@@ -148,17 +148,17 @@ def anonymise(docs: DataFrame, key: str, id_col: str = "doc_id", text_col: str =
     checkpoint_root(docs.sparkSession)
     moved = redrawn(docs, key, text_col)
     text, rows = F.col(text_col), moved.count()
-    attempts = F.create_map().cast("map<string,int>")
+    attempts, redraws = F.create_map().cast("map<string,int>"), free_name(docs)
     if rows:
-        mine = docs.select(F.col(id_col).alias("_id"), F.explode(entities(text)).alias("value")).distinct()
+        mine = docs.select(F.col(id_col).alias(f"{redraws}_id"), F.explode(entities(text)).alias("value")).distinct()
         mine = mine.join(F.broadcast(moved) if rows <= MAX_BROADCAST_ROWS else moved, "value")
-        maps = mine.groupBy("_id").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias("_attempts"))
-        docs = docs.join(maps, docs[id_col].eqNullSafe(maps["_id"]), "left").drop("_id")
-        attempts = F.coalesce("_attempts", attempts)
+        maps = mine.groupBy(f"{redraws}_id").agg(F.map_from_entries(F.collect_list(F.struct("value", "attempt"))).alias(redraws))
+        docs = docs.join(maps, F.col(id_col).eqNullSafe(F.col(f"{redraws}_id")), "left")
+        attempts = F.coalesce(redraws, attempts)
 
     def rewritten(parts: Column) -> Column:
         draw = lambda v: surrogate(v, key, F.coalesce(F.try_element_at(parts["attempts"], v), F.lit(0)))
         return F.array_join(F.zip_with(parts["between"], parts["found"], lambda b, v: F.concat(b, F.when(v.isNull(), "").otherwise(draw(v)))), "")
 
     parts = F.struct(F.split(text, PATTERN, -1).alias("between"), F.regexp_extract_all(text, F.lit(PATTERN), F.lit(0)).alias("found"), attempts.alias("attempts"))
-    return docs.withColumn(text_col, F.when(text.rlike(_HINT), with_value(parts, rewritten)).otherwise(text)).drop("_attempts")
+    return docs.withColumn(text_col, F.when(text.rlike(_HINT), with_value(parts, rewritten)).otherwise(text)).drop(redraws, f"{redraws}_id")

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.llm.arrow import as_texts, slices
+from wxframe.llm.columns import free_name
 from wxframe.session import checkpoint_root
 
 MIN_WORDS = 20
@@ -84,9 +85,10 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
 def without_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with the text of ``spans`` taken out."""
-    cuts = spans.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("_cuts"))
-    text = F.col(text_col)
-    begins = F.concat(F.array(F.lit(0)), F.col("_cuts.end"))
-    ends = F.concat(F.col("_cuts.start"), F.array(F.length(text)))
+    name = free_name(docs)
+    cuts = spans.groupBy(id_col).agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias(name))
+    text, found = F.col(text_col), F.col(name)
+    begins = F.concat(F.array(F.lit(0)), found["end"])
+    ends = F.concat(found["start"], F.array(F.length(text)))
     kept = F.array_join(F.zip_with(begins, ends, lambda a, b: F.substring(text, a + 1, b - a)), "")
-    return docs.join(cuts, id_col, "left").withColumn(text_col, F.when(F.col("_cuts").isNull(), text).otherwise(kept)).select(docs.columns)
+    return docs.join(cuts, id_col, "left").withColumn(text_col, F.when(found.isNull(), text).otherwise(kept)).select(docs.columns)
