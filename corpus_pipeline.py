@@ -4,6 +4,11 @@ Every stage takes (spark, docs, data_dir) and returns the documents it keeps,
 with their columns; the last one returns their token ids. ``run`` writes each
 stage's result below ``spark.checkpoint.dir`` and reads it back for the next,
 so a lost executor never costs more than the stage at hand.
+
+Documents without text fall to the quality rules. Repeated rows of one doc_id are
+one document and stay as they are, rows with a NULL doc_id are never taken for
+copies or benchmark text, empty tables give an empty result, and further columns
+pass through unchanged up to the last stage.
 """
 
 from __future__ import annotations
