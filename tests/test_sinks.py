@@ -98,3 +98,51 @@ def test_empty_replace_gives_empty_table_with_schema(spark, scratch):
     target = os.path.join(scratch, "empty")
     got = table.replace(spark, spark.createDataFrame([], "k string, n int"), target)
     assert got.count() == 0 and got.columns == ["k", "n"]
+
+
+def test_merge_adds_layers_then_rewrites(spark, scratch):
+    target = os.path.join(scratch, "layers")
+
+    def merge(rows, **options):
+        return _rows(table.merge(spark, spark.createDataFrame(rows, SCHEMA), target, ["k"], BY_M, ["t"], unique_updates=True, layers=3, **options))
+
+    merge([("a", 1, 1.0, 10), ("b", 1, 2.0, 10), (None, 1, 0.0, 10), ("z", 2, 0.0, 1)])
+    # Newer, older and tied rows of stored keys; a tie goes to the row that arrives.
+    got = merge([("a", 1, 3.0, 11), ("b", 1, 4.0, 9), (None, 1, 5.0, 10)])
+    assert got == [("a", 1, 3.0, 11), ("b", 1, 2.0, 10), ("z", 2, 0.0, 1), (None, 1, 5.0, 10)]
+    own = table.latest_commit(spark, target)["partitions"]["_p_m=1"][1]
+    assert spark.read.parquet(os.path.join(target, own)).count() == 3
+    merge([("c", 1, 6.0, 1)])
+    assert len(table.latest_commit(spark, target)["partitions"]["_p_m=1"]) == 3
+    want = [("a", 1, 3.0, 11), ("b", 1, 2.0, 10), ("c", 1, 7.0, 1), ("z", 2, 0.0, 1), (None, 1, 5.0, 10)]
+    assert merge([("c", 1, 7.0, 1)]) == want
+    assert [len(v) for v in table.latest_commit(spark, target)["partitions"].values()] == [1, 1]
+    assert merge([("b", 1, 8.0, 9)]) == want
+    merge([("c", 1, 9.0, 9)], version=2)  # committed before: nothing changes
+    assert _rows(table.read(spark, target)) == want
+
+
+def test_partitions_can_be_read_alone(spark, scratch):
+    target = os.path.join(scratch, "months")
+    rows = spark.createDataFrame([(2000, 1, 1.0), (2000, None, 2.0), (2001, 1, 3.0)], "year int, month int, v double")
+    spec = (("year", "year"), ("month", "month"))
+    table.replace_partitions(spark, rows, target, spec)
+    one = table.read(spark, target, year=2000, month=1)
+    assert _rows(one) == [(2000, 1, 1.0)]
+    assert len(one.inputFiles()) == 1
+    assert _rows(table.read(spark, target, month=None)) == [(2000, None, 2.0)]
+    assert table.read(spark, target, year=1999).count() == 0
+    assert _rows(table.read_around(spark, target, rows.where("year = 2001"), spec)) == [(2001, 1, 3.0)]
+
+
+def test_statistic_job_rewrites_its_own_rows_only(spark, small_dir, scratch):
+    from wxframe.plans.statistics import upsert_statistic
+
+    target = os.path.join(scratch, "results")
+    obs = spark.read.parquet(os.path.join(small_dir, "readings.parquet"))
+    upsert_statistic(spark, obs, "temp", "avg", "year", target)
+    first = table.latest_commit(spark, target)["partitions"]
+    n = upsert_statistic(spark, obs, "temp", "stdev", "year", target).count()
+    assert upsert_statistic(spark, obs, "temp", "stdev", "year", target).count() == n
+    after = table.latest_commit(spark, target)["partitions"]
+    assert len(after) == 2 and first.items() <= after.items()

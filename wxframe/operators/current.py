@@ -18,9 +18,8 @@ KEY = ("id", "observed_at")
 
 
 # Tables of current reports are partitioned by the UTC year of observation, a
-# function of the key: a merge rewrites only the years its reports fall in.
-# Late reports reach back about a year, so a batch touches one or two years;
-# finer partitions would not cut that much but would multiply small files.
+# function of the key. Late reports reach back about a year, so a batch touches
+# one or two years; finer partitions would multiply small files.
 CURRENT_PARTITIONS = (("year", lambda: utc_year("observed_at")),)
 
 

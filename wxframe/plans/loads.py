@@ -46,7 +46,9 @@ def merge_current(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     reduced to its own latest versions first, so the merge shuffles at most
     one row per key and batch."""
     latest = current_reports(batch).select(*READINGS_COLUMNS)
-    return table.merge(spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], unique_updates=True)
+    return table.merge(
+        spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], unique_updates=True, layers=table.LAYERS
+    )
 
 
 def latest_reading_version(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -118,7 +120,8 @@ MONTH_PARTITIONS = (("year", "year"), ("month", "month"))
 def load_partitioned(spark: SparkSession, readings: DataFrame, target: str) -> DataFrame:
     """Load reports into the table ``target`` partitioned into folders by
     delivered year and month (NULL in its own folder), replacing only the
-    (year, month) partitions present in ``readings``. Returns the table."""
+    (year, month) partitions present in ``readings``. Returns the table;
+    ``table.read(spark, target, year=2020, month=1)`` opens one month only."""
     return table.replace_partitions(spark, readings.select(*READINGS_COLUMNS), target, MONTH_PARTITIONS)
 
 

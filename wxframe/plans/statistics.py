@@ -186,12 +186,13 @@ def _result_rows(obs: DataFrame, measure: str, stat: str, grain: str) -> DataFra
     )
 
 
-RESULT_PARTITIONS = (("year", "year"),)
+# One partition per statistic job: a job's rerun rewrites its own rows only.
+RESULT_PARTITIONS = (("job", lambda: F.crc32(F.concat_ws("/", "measure", "statistic", "grain"))),)
 
 
 def upsert_statistic(spark: SparkSession, obs: DataFrame, measure: str, stat: str, grain: str, target: str) -> DataFrame:
     """Merge one statistic job's rows into the keyed results table (partitioned
-    by year): a row whose (measure, statistic, grain, year, month,
+    by job): a row whose (measure, statistic, grain, year, month,
     inventoryId) exists replaces it."""
     rows = _result_rows(obs, measure, stat, grain)
     return table.merge(spark, rows, target, RESULT_KEYS, RESULT_PARTITIONS, unique_updates=True)

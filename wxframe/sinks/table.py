@@ -8,13 +8,16 @@ visible through a small commit record:
     <target>/v=<version>-<attempt>/_p_<col>=<value>/.../part-*.parquet
     <target>/_commits/<version>.json
 
-The commit record maps each partition of the table to the folder holding its
+The commit record maps each partition of the table to the folders holding its
 current data, plus the table schema. A write only touches the partitions it
-changes; the record carries the other partitions forward by reference, so a
-merge into a table partitioned by year rewrites the years it touches, not the
-table. Readers open the newest commit, so a write that dies half-way is
-never seen, and a rerun simply writes a new attempt. Nothing is deleted;
-superseded folders can be removed by the operator.
+changes; the record carries the other partitions forward by reference. Readers
+open the newest commit, so a write that dies half-way is never seen, and a
+rerun simply writes a new attempt. Nothing is deleted; superseded folders can be
+removed by the operator.
+
+A keyed merge may add its rows as a further layer of their partitions instead of
+rewriting these, so its cost follows the batch. Readers then take the newest row
+per key, and a partition is rewritten as one layer once it has too many.
 
 Partition values are integers (NULL allowed) computed from each row, and for
 keyed writes they must be a function of the key, so every version of a key
@@ -31,7 +34,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Layers a partition of a growing keyed table may have before it is rewritten.
+LAYERS = 16
+
 _COMMITS = "_commits"
+_LAYER = "_layer"
 _NULL = "__HIVE_DEFAULT_PARTITION__"
 
 # (name, value) pairs; a value is a column name, a Column, or a function
@@ -107,17 +114,35 @@ def latest_commit(spark: SparkSession, target: str, before: int | None = None) -
 def _read_record(spark: SparkSession, target: str, record: dict, keys: Sequence[str] | None = None) -> DataFrame:
     schema = T.StructType.fromJson(json.loads(record["schema"]))
     parts = record["partitions"]
-    folders = [f"{target}/{parts[k]}" for k in (parts if keys is None else keys) if k in parts]
-    if not folders:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*folders)
+    found = [[f"{target}/{folder}" for folder in parts[k]] for k in (parts if keys is None else keys) if k in parts]
+    single = [folders[0] for folders in found if len(folders) == 1]
+    layered = [folder for folders in found if len(folders) > 1 for folder in folders]
+    out = spark.read.schema(schema).parquet(*single) if single else spark.createDataFrame([], schema)
+    if not layered:
+        return out
+    rows = spark.read.schema(T.StructType([*schema.fields, T.StructField(_LAYER, T.LongType())])).parquet(*layered)
+    key, order_by = record["newest"]["keys"], record["newest"]["order_by"]
+    newest = latest_per_key(rows.repartition(*key), key, [*order_by, _LAYER]).select(*schema.names)
+    return out.unionByName(newest) if single else newest
+
+
+def read(spark: SparkSession, target: str, before: int | None = None, **values: int | None) -> DataFrame | None:
+    """The table as of its newest commit (older than ``before`` when given),
+    or None when nothing was committed. With ``values`` of partition columns
+    (``year=2020, month=1``) only the folders of these partitions are opened."""
+    record = latest_commit(spark, target, before)
+    if record is None:
+        return None
+    wanted = {_partition_key([v], [n]) for n, v in values.items()}
+    return _read_record(spark, target, record, [k for k in record["partitions"] if wanted <= set(k.split("/"))])
 
 
-def read(spark: SparkSession, target: str, before: int | None = None) -> DataFrame | None:
-    """The table as of its newest commit (older than ``before`` when given),
-    or None when nothing was committed."""
+def read_around(spark: SparkSession, target: str, rows: DataFrame, spec: PartitionSpec, before: int | None = None) -> DataFrame | None:
+    """Like ``read``, but only the partitions that ``rows`` fall in."""
     record = latest_commit(spark, target, before)
-    return None if record is None else _read_record(spark, target, record)
+    if record is None:
+        return None
+    return _read_record(spark, target, record, _touched(_with_partitions(rows, spec), [n for n, _ in spec]))
 
 
 def _partition_key(values: Sequence[int | None], names: Sequence[str]) -> str:
@@ -143,6 +168,11 @@ def _with_partitions(df: DataFrame, spec: PartitionSpec) -> DataFrame:
     return df.withColumns({f"_p_{n}": _value(e).cast("long") for n, e in spec})
 
 
+def _next_version(spark: SparkSession, target: str) -> int:
+    done = _versions(spark, target)
+    return done[-1] + 1 if done else 0
+
+
 def _write(
     spark: SparkSession,
     target: str,
@@ -150,33 +180,39 @@ def _write(
     columns: Sequence[str],
     spec: PartitionSpec,
     version: int | None,
-    keep: dict[str, str],
-    replaced: Sequence[str],
+    base: dict | None,
+    emptied: Sequence[str] = (),
+    newest: dict | None = None,
 ) -> DataFrame:
     """Write ``rows`` (carrying ``_p_*`` columns) as a new attempt of
-    ``version``, then commit: partitions in ``replaced`` get the newly written
-    folders (or disappear when empty), ``keep`` is carried forward."""
+    ``version``, then commit. Partitions of ``base`` that ``rows`` don't touch are
+    carried forward, except those ``emptied``; the others are replaced or, where
+    ``newest`` says how to pick a key's row, get the new rows as a layer."""
     if version is None:
-        done = _versions(spark, target)
-        version = (done[-1] + 1) if done else 0
+        version = _next_version(spark, target)
     names = [n for n, _ in spec]
     folder = f"v={version:012d}-{uuid.uuid4().hex[:8]}"
+    extra = [_LAYER] if newest else []
     # Cluster rows by partition so each partition gets few files; adaptive
     # execution splits a partition that is too large over several tasks.
     (
-        rows.select(*columns, *[f"_p_{n}" for n in names])
+        rows.select(*columns, *extra, *[f"_p_{n}" for n in names])
         .hint("rebalance", *[f"_p_{n}" for n in names])
         .write.mode("errorifexists")
         .partitionBy(*[f"_p_{n}" for n in names])
         .parquet(f"{target}/{folder}")
     )
-    written = set(_touched_folders(spark, f"{target}/{folder}", len(names)))
-    partitions = {k: v for k, v in keep.items() if k not in replaced}
-    for key in replaced:
-        if key in written:
-            partitions[key] = f"{folder}/{key}"
-    schema = rows.select(*columns).schema
-    record = {"version": version, "schema": schema.json(), "partitions": partitions, "partition_columns": names}
+    stored = base["partitions"] if base else {}
+    partitions = {k: v for k, v in stored.items() if k not in emptied}
+    for key in _touched_folders(spark, f"{target}/{folder}", len(names)):
+        partitions[key] = [*(stored.get(key, []) if newest else []), f"{folder}/{key}"]
+    record = {
+        "version": version,
+        "schema": rows.select(*columns).schema.json(),
+        "partitions": partitions,
+        "partition_columns": names,
+        "newest": newest or (base or {}).get("newest"),
+    }
     if not _write_commit(spark, target, version, record):
         raise RuntimeError(f"{target}: another writer committed version {version} first; nothing was changed, run the write again")
     return read(spark, target)
@@ -206,24 +242,12 @@ def _already(spark: SparkSession, target: str, version: int | None) -> DataFrame
 
 def replace(spark: SparkSession, df: DataFrame, target: str, spec: PartitionSpec = (("all", lambda: F.lit(0)),)) -> DataFrame:
     """Replace the whole content of the table by ``df``; reruns leave one copy."""
-    rows = _with_partitions(df, spec).persist()
-    try:
-        names = [n for n, _ in spec]
-        return _write(spark, target, rows, df.columns, spec, None, {}, _touched(rows, names))
-    finally:
-        rows.unpersist()
+    return _write(spark, target, _with_partitions(df, spec), df.columns, spec, None, None)
 
 
 def replace_partitions(spark: SparkSession, df: DataFrame, target: str, spec: PartitionSpec) -> DataFrame:
     """Replace exactly the partitions present in ``df``; others stay as they are."""
-    base = latest_commit(spark, target)
-    rows = _with_partitions(df, spec).persist()
-    try:
-        names = [n for n, _ in spec]
-        keep = base["partitions"] if base else {}
-        return _write(spark, target, rows, df.columns, spec, None, keep, _touched(rows, names))
-    finally:
-        rows.unpersist()
+    return _write(spark, target, _with_partitions(df, spec), df.columns, spec, None, latest_commit(spark, target))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
@@ -244,6 +268,7 @@ def merge(
     order_by: Sequence[str] = (),
     version: int | None = None,
     unique_updates: bool = False,
+    layers: int = 1,
 ) -> DataFrame:
     """Merge ``updates`` into the keyed table and return the new table.
 
@@ -252,8 +277,12 @@ def merge(
     ``order_by`` is empty). Only partitions holding incoming keys are read and
     rewritten. With ``version`` (a stream's batch id) the merge builds on the
     commit before that version and a replay of a committed version changes
-    nothing. ``unique_updates`` declares that ``updates`` holds each key once,
-    which lets a merge into an empty table skip the per-key reduction.
+    nothing.
+
+    ``unique_updates`` declares that ``updates`` holds each key once. Its rows are
+    then written as they are, next to what their partitions hold, as long as none
+    of these has ``layers`` layers already; only then are they rewritten. All merges
+    into one table must name the same ``keys`` and ``order_by``.
     """
     done = _already(spark, target, version)
     if done is not None:
@@ -261,21 +290,21 @@ def merge(
     base = latest_commit(spark, target, before=version)
     names = [n for n, _ in spec]
     columns = updates.columns
-    incoming = _with_partitions(updates, spec).withColumn("_incoming", F.lit(1)).persist()
+    incoming = _with_partitions(updates, spec).persist()
     try:
         touched = _touched(incoming, names)
+        stored = base["partitions"] if base else {}
+        if unique_updates and all(len(stored.get(k, [])) < layers for k in touched):
+            if version is None:
+                version = _next_version(spark, target)
+            newest = {"keys": list(keys), "order_by": list(order_by)}
+            return _write(spark, target, incoming.withColumn(_LAYER, F.lit(version).cast("long")), columns, spec, version, base, newest=newest)
+        combined = incoming.withColumn("_incoming", F.lit(1))
         if base is not None:
-            stored = _read_record(spark, target, base, touched).select(*columns)
-            stored = _with_partitions(stored, spec).withColumn("_incoming", F.lit(0))
-            combined = stored.unionByName(incoming)
-        else:
-            combined = incoming
-        if base is None and unique_updates:
-            merged = incoming
-        else:
-            merged = latest_per_key(combined, [*keys, *[f"_p_{n}" for n in names]], [*order_by, "_incoming"])
-        keep = base["partitions"] if base else {}
-        return _write(spark, target, merged, columns, spec, version, keep, touched)
+            earlier = _with_partitions(_read_record(spark, target, base, touched).select(*columns), spec)
+            combined = earlier.withColumn("_incoming", F.lit(0)).unionByName(combined)
+        merged = latest_per_key(combined, [*keys, *[f"_p_{n}" for n in names]], [*order_by, "_incoming"])
+        return _write(spark, target, merged, columns, spec, version, base)
     finally:
         incoming.unpersist()
 
@@ -307,8 +336,7 @@ def replace_keys(
             combined = kept.unionByName(new_rows)
         else:
             combined = new_rows
-        keep = base["partitions"] if base else {}
-        return _write(spark, target, combined, rows.columns, spec, version, keep, touched)
+        return _write(spark, target, combined, rows.columns, spec, version, base, emptied=touched)
     finally:
         wanted.unpersist()
 

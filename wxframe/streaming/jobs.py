@@ -79,7 +79,8 @@ def yearly_means(stream: DataFrame, target: str, checkpoint: str, measure: str =
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(spark, batch, target, ["year", "inventoryId"], (("year", "year"),), version=batch_id)
+        spec = (("year", "year"),)
+        table.merge(spark, batch, target, ["year", "inventoryId"], spec, version=batch_id, unique_updates=True, layers=table.LAYERS)
 
     return _start(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
@@ -107,13 +108,22 @@ def distinct_rows(stream: DataFrame, target: str, checkpoint: str, available_now
 def current_state(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch into the current-state table keyed by (id,
     observed_at) and partitioned by UTC year of observation; a row replaces
-    the stored one when its ``ingested_at`` is greater or equal."""
+    the stored one when its ``ingested_at`` is greater or equal. A batch writes
+    its own rows only, until a year has ``table.LAYERS`` layers."""
     spark = stream.sparkSession
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         latest = current_reports(batch).select(*READINGS_COLUMNS)
         table.merge(
-            spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
+            spark,
+            latest,
+            target,
+            list(KEY),
+            CURRENT_PARTITIONS,
+            ["ingested_at"],
+            version=batch_id,
+            unique_updates=True,
+            layers=table.LAYERS,
         )
 
     return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
@@ -127,7 +137,7 @@ def word_counts(stream: DataFrame, target: str, checkpoint: str, buckets: int =
     spec = (("bucket", lambda: table.hash_bucket(["word"], buckets)),)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(spark, batch, target, ["word"], spec, version=batch_id)
+        table.merge(spark, batch, target, ["word"], spec, version=batch_id, unique_updates=True, layers=table.LAYERS)
 
     return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
 
@@ -157,7 +167,8 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
     """Maintain the per-station daily summary while reports, late rows and
     corrections arrive. Each batch is merged into a current-state table; the
     days it touches (the new rows' days and the days of the versions they
-    replace) are recomputed from that table and replaced in the summary.
+    replace) are recomputed from that table and replaced in the summary. Only the
+    years that the batch's keys and days fall in are read.
     Both tables commit version ``batch_id`` built on the commit before it, so
     a replayed batch recomputes the same result."""
     spark = stream.sparkSession
@@ -166,7 +177,7 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
     def update(batch: DataFrame, batch_id: int) -> None:
         batch = batch.where(F.col("id").isNotNull()).persist()
         try:
-            before = table.read(spark, current_target, before=batch_id)
+            before = table.read_around(spark, current_target, batch, CURRENT_PARTITIONS, before=batch_id)
             touched = batch.select("id", day.alias("date"))
             if before is not None:
                 replaced = before.join(batch.select(*KEY).distinct(), list(KEY), "left_semi").select("id", day.alias("date"))
@@ -176,7 +187,9 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
             now = table.merge(
                 spark, latest, current_target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
             )
-            rows = now.withColumn("_d", day).join(touched.withColumnRenamed("date", "_d"), ["id", "_d"], "left_semi").drop("_d")
+            # A few years, which the scan compares with its files' value ranges.
+            years = [r[0] for r in touched.select(F.year("date")).distinct().collect()]
+            rows = now.where(F.col("year").isin(years)).withColumn("_d", day).join(touched.withColumnRenamed("date", "_d"), ["id", "_d"], "left_semi").drop("_d")
             table.replace_keys(spark, summary_target, touched, daily.summarise_days(rows), ["id", "date"], DAY_PARTITIONS, version=batch_id)
             touched.unpersist()
         finally:
