@@ -11,7 +11,7 @@ from wxframe.llm import pii
 ENTITIES = [
     "jo.reed+x@mail.example.com", "UND.34@MAIL7.EXAMPLE.COM", "10.0.201.7", "233.254.104.120", "+1 (136) 555-7479", "+49 30 1234 5678",
     "9807915762804490", "1234-5678-9012-3456", "078-05-1120", "04dbebab91ab85687d33eeaaf9ac699e1188f962", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B",
-    "Mr. Ian Reed", "Mr. Reed", "Frau Meier", "Г-жа Анна Петрова", "DE89 3704 0044 0532 0130 00",
+    "Mr. Ian Reed", "Mr. Reed", "Frau Meier", "Г-жа Анна Петрова", "DE89 3704 0044 0532 0130 00", "(212) 555-0147", "646-555-0199",
 ]
 
 

@@ -26,7 +26,8 @@ MAX_BROADCAST_ROWS = 100_000
 _EMAIL = r"(?<![\w.+-])[\w.+-]{1,64}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 _ADDRESS = r"(?<![\d.])(?:\d{1,3}\.){3}\d{1,3}(?![\d.]*\d)"
 _SECRET = r"(?<![A-Za-z0-9])(?:(?:sk|pk|ghp|gho|AKIA|xox[bp])[-_]?[A-Za-z0-9]{16,}|[0-9a-f]{32,}|[0-9A-F]{32,})(?![A-Za-z0-9])"
-_PHONE = r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
+# International, or local as (212) 555-0147 and 212-555-0147.
+_PHONE = r"(?<![\w+])(?:\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4})(?!\d)"
 _NUMBER = r"(?<!\w)(?:\d{3}-\d{2}-\d{4}|\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}|[A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){3,7})(?!\w)"
 _MALE = "Mr|Sir|Herr|Monsieur|Señor|Г-н"
 _FEMALE = "Mrs|Ms|Miss|Frau|Madame|Señora|Г-жа"
