@@ -38,3 +38,18 @@ def test_planted_items(spark):
     assert got == sorted(want | {(160, 50)}) and len(want) == 13
     assert contamination.find_items(docs.limit(0), bench).collect() == []
     assert contamination.find_items(docs, bench.limit(0)).collect() == []
+
+
+APPLES = "{0} has {2} apples. {0} buys {3} more apples. {1} takes {4} apples. How many apples does {0} have left?"
+
+
+def found(spark, docs: list[str], items: list[str]) -> list[tuple]:
+    rows = contamination.find_items(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string"), spark.createDataFrame(list(enumerate(items)), "item_id long, text string"))
+    return sorted((r.doc_id, r.item_id) for r in rows.collect())
+
+
+def test_names_anywhere_and_in_any_case(spark):
+    other = "Some text before it. " + APPLES.format("Sam", "Lily", 4, 6, 1) + " And after."
+    mixed = "Sam has 4 apples. Lily buys 6 more apples. Omar takes 1 apples. How many apples does Nina have left?"
+    docs = [other, other.lower(), other.upper(), mixed, "Paris is the capital of France.", "What is the capital of the whole region?"]
+    assert found(spark, docs, [APPLES.format("Tom", "Anna", 3, 5, 2), "What is the capital of France?"]) == [(0, 0), (1, 0), (2, 0)]

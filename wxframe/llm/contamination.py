@@ -1,9 +1,10 @@
 """Benchmark questions inside documents, re-parameterised ones included.
 
-Texts are reduced to templates: numbers, quantities with a unit, and names
-become typed placeholders. Windows of five template words are hashed and joined
-with the benchmark's; a document holds an item where at least ``share`` of the
-item's windows stand close together. Last, the slots are compared: each value
+Texts are reduced to templates: numbers and quantities with a unit become typed
+placeholders, and the names of an item may be any word in a document, as case
+doesn't count. Windows of five template words are hashed and joined with the
+benchmark's; a document holds an item where at least ``share`` of the item's
+windows stand close together. Last, the slots are compared: each value
 of the item must correspond to one value in the document (the same one in a
 verbatim copy), which separates a re-parameterised question from text that
 only has the same pattern.
@@ -20,6 +21,8 @@ from wxframe.llm.columns import with_value
 from wxframe.session import checkpoint_root
 
 WINDOW = 5
+FULL = (1 << WINDOW) - 1
+MIN_FIXED = 3
 SHARE = 0.8
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -27,33 +30,77 @@ UNITS = "km|cm|mm|kg|mg|g|m|l|ml|km/h|mph|miles?|feet|ft|inch(?:es)?|lbs?|pounds
 _NUMBER = r"(?<![\p{L}\p{N}⟨])[0-9]+(?:[.,:/][0-9]+)*"
 _WITH_UNIT = rf"{_NUMBER}(?: ?[%€$]| ?(?i:{UNITS})(?![\p{{L}}\p{{N}}]))"
 _PLAIN = rf"{_NUMBER}(?![\p{{L}}\p{{N}}])"
-# A capitalised word that doesn't begin a sentence.
-_NAME = r"(?<=[\p{L}\p{N}%€$⟩,;] )\p{Lu}[\p{Ll}\p{M}]+(?![\p{L}\p{N}])"
+# A capitalised word. In an item it is a name unless it is one of COMMON or also
+# written in lower case there.
+_CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}[\p{Ll}\p{M}]+(?![\p{L}\p{N}])"
+_LOWER_CASE = r"(?<![\p{L}\p{N}])\p{Ll}[\p{L}\p{M}]*"
+COMMON = (
+    "a about after all also an and any are as at be because before both but by calculate can choose compute consider could describe determine did do does during each "
+    "either every explain find first for from give given had has have he her here his how if in is it its let many more most my name no not now of on one or our "
+    "over prove select she should show since so solve some suppose than that the their then there these they this those to two under until was we were what when where "
+    "which while who whom whose why will with would write you your "
+    "das dem den der die ein eine er es ist sie und wann warum was welche welcher welches wenn wer wie wieviel wo "
+    "combien comment elle est et il la le les où pourquoi quand que quel quelle qui si un une "
+    "cuál cuándo cuánto cuántos cómo dónde el ella los las por qué quién y"
+).split()
 
 
 def template_words(text: Column) -> Column:
-    """Words in lower case, with ⟨q⟩, ⟨n⟩ and ⟨p⟩ for quantities, numbers and names."""
-    for pattern, slot in ((_WITH_UNIT, "⟨q⟩"), (_PLAIN, "⟨n⟩"), (_NAME, "⟨p⟩")):
+    """Words in lower case, with ⟨q⟩ and ⟨n⟩ for quantities and numbers."""
+    for pattern, slot in ((_WITH_UNIT, "⟨q⟩"), (_PLAIN, "⟨n⟩")):
         text = F.regexp_replace(text, pattern, slot)
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\p{M}⟨⟩]+"), "")
 
 
-def _windows(text: Column) -> Column:
-    """Hashes of all windows of template words, in order."""
+def _names(text: Column) -> Column:
+    """Lower-cased names of an item."""
+    found = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    names = F.transform(found(_CAPITALISED), lambda w: F.lower(w))
+    return F.array_except(names, F.concat(found(_LOWER_CASE), F.array(*map(F.lit, COMMON))))
 
-    def hashes(words: Column) -> Column:
-        starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
-        return F.transform(starts, lambda i: F.xxhash64(*[words[i + k] for k in range(WINDOW)]))
 
-    return with_value(template_words(text), hashes)
+def _hash(mask: int, hashes: Column, at: Column) -> Column:
+    """Hash of the words ``at + k`` for each bit k of ``mask``."""
+    return F.xxhash64(F.lit(mask), *[F.get(hashes, at + k) for k in range(WINDOW) if mask >> k & 1])
 
 
-def _slots(text: Column) -> Column:
-    """Position of each slot -> its value; NULL if the text has such marks of its own."""
-    places = with_value(template_words(text), lambda words: F.filter(F.transform(words, lambda w, i: F.when(w.startswith("⟨"), i)), lambda i: i.isNotNull()))
-    values = F.regexp_extract_all(text, F.lit(f"{_WITH_UNIT}|{_PLAIN}|{_NAME}"), F.lit(0))
+def _windows(items: DataFrame) -> DataFrame:
+    """``items`` (words, names) with ``w``: at, lead, mask and hash of their windows.
+
+    Names are left out of the hash: ``mask`` has a bit per word that counts,
+    from the first such word on, ``lead`` words into the window. Windows with
+    fewer than MIN_FIXED such words say too little; an item that would lose
+    half of its windows that way keeps its names as plain words.
+    """
+    words, names = F.col("words"), F.col("names")
+    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
+    bits = lambda i: sum((F.when(F.array_contains(names, words[i + k]), 0).otherwise(1 << k) for k in range(WINDOW)), F.lit(0))
+    masks = F.filter(F.transform(starts, lambda i: F.struct(i.alias("at"), bits(i).alias("bits"))), lambda m: F.bit_count(m["bits"]) >= MIN_FIXED)
+    items = items.withColumn("masks", masks).withColumn("named", F.size("masks") * 2 > F.size(starts))
+    items = items.withColumn("masks", F.when(F.col("named"), F.col("masks")).otherwise(F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(FULL).alias("bits")))))
+    items = items.withColumn("names", F.when(F.col("named"), names).otherwise(F.array().cast("array<string>")))
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+
+    def window(m: Column) -> Column:
+        lead = sum((F.when(m["bits"] % (2 << k) == 0, 1).otherwise(0) for k in range(WINDOW - 1)), F.lit(0))
+        mask = F.floor(m["bits"] / F.pow(F.lit(2), lead)).cast("int")
+        value = F.coalesce(*[F.when(mask == k, _hash(k, F.col("hashes"), m["at"] + lead)) for k in range(1, FULL + 1, 2)])
+        return F.struct(m["at"].alias("at"), lead.alias("lead"), mask.alias("mask"), value.alias("window"))
+
+    return items.withColumn("hashes", hashes).withColumn("w", F.transform("masks", window)).drop("hashes", "masks", "named")
+
+
+def _numbers(text: Column, words: Column) -> Column:
+    """Position of each number or quantity -> its value; NULL if the text has such marks of its own."""
+    places = F.filter(F.transform(words, lambda w, i: F.when(w.startswith("⟨"), i)), lambda i: i.isNotNull())
+    values = F.regexp_extract_all(text, F.lit(f"{_WITH_UNIT}|{_PLAIN}"), F.lit(0))
     both = F.struct(places.alias("places"), values.alias("values"))
-    return with_value(both, lambda b: F.when(F.size(b["places"]) == F.size(b["values"]), F.map_from_arrays(b["places"], b["values"])))
+    return with_value(both, lambda b: F.when(F.size(b["places"]) == F.size(b["values"]), F.map_from_arrays(b["places"], F.transform(b["values"], lambda v: F.lower(v)))))
+
+
+def _values(df: DataFrame) -> DataFrame:
+    """``df`` (text, ...) with its template ``words`` and the values of its ``numbers``."""
+    return df.withColumn("words", template_words(F.col("text"))).withColumn("numbers", _numbers(F.col("text"), F.col("words")))
 
 
 def _small(df: DataFrame, rows: int) -> DataFrame:
@@ -61,6 +108,24 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
+def _consistent(pairs: Column, anchor: Column, share: float) -> Column:
+    """Whether each value of ``item_slots`` has one value in the document, for
+    ``share`` of the value pairs. A slot is read by the window over it whose
+    shift is nearest to ``anchor``; a name can't become a number or a COMMON word."""
+
+    def value(slot: Column) -> Column:
+        over = F.filter(pairs, lambda p: slot["at"].between(p["at"], p["at"] + WINDOW - 1))
+        near = F.array_min(F.transform(over, lambda p: F.struct(F.abs(p["pos"] - p["at"] - anchor), (p["pos"] - p["at"]).alias("shift"))))
+        at = slot["at"] + near["shift"]
+        number, word = F.try_element_at("numbers", at), F.get("words", at)
+        fits = ~slot["name"] | (word == slot["value"]) | (number.isNull() & ~word.isin(COMMON))
+        return F.struct(slot["value"].alias("item"), F.coalesce(number, word).alias("doc"), fits.alias("fits"))
+
+    found = F.array_distinct(F.filter(F.transform("item_slots", value), lambda v: v["doc"].isNotNull()))
+    fitting = lambda v: F.size(F.array_distinct(F.transform(F.filter(v, lambda x: x["fits"]), lambda x: x["item"])))
+    return with_value(found, lambda v: fitting(v) >= F.lit(share) * F.size(v))
+
+
 def find_items(
     docs: DataFrame, items: DataFrame, share: float = SHARE, id_col: str = "doc_id", text_col: str = "text", item_id_col: str = "item_id", item_text_col: str = "text"
 ) -> DataFrame:
@@ -74,17 +139,23 @@ def find_items(
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     wanted = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null").dropDuplicates(["item"])
-    wanted = wanted.select("item", _windows(F.col("text")).alias("w"), _slots(F.col("text")).alias("item_slots"))
-    wanted = wanted.where("size(w) > 0").withColumn("n_windows", F.size("w")).checkpoint()
-    index = wanted.select("item", "n_windows", F.posexplode("w").alias("at", "window"))
+    wanted = _windows(_values(wanted).withColumn("names", F.coalesce(_names(F.col("text")), F.array().cast("array<string>"))))
+    slot = lambda w, i: F.struct(i.alias("at"), F.coalesce(F.try_element_at("numbers", i), w).alias("value"), F.array_contains("names", w).alias("name"))
+    slots = F.filter(F.transform("words", slot), lambda s: s["name"] | F.col("numbers")[s["at"]].isNotNull())
+    wanted = wanted.where("size(w) > 0").select("item", "w", F.size("w").alias("n_windows"), F.size("words").alias("n_words"), slots.alias("item_slots")).checkpoint()
+    index = wanted.select("item", "n_windows", "n_words", F.inline("w"))
     size = wanted.agg(F.sum("n_windows")).first()[0] or 0
+    masks = sorted(r.mask for r in index.select("mask").distinct().collect()) or [FULL]
 
-    read = source.select("id", F.posexplode(_windows(F.col("text"))).alias("pos", "window"))
-    hits = read.join(_small(index, size), "window")
+    # One hash per word first: the windows are then put together from numbers.
+    hashed = source.select("id", F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    read = hashed.select("id", "hashes", F.posexplode("hashes").alias("start", "first"))
+    read = read.select("id", "start", F.explode(F.array(*[_hash(m, F.col("hashes"), F.col("start")) for m in masks])).alias("window"))
+    hits = read.join(_small(index, size), "window").withColumn("pos", F.col("start") - F.col("lead"))
     # Two rows of overlapping stretches, twice an item long: each occurrence
     # lies whole in one of them, even with some words added or left out.
-    shift = F.col("pos") - F.col("at")
-    stretch = F.explode(F.array(F.floor(shift / (2 * F.col("n_windows"))) * 2, F.floor((shift + F.col("n_windows")) / (2 * F.col("n_windows"))) * 2 + 1))
+    shift, n = F.col("pos") - F.col("at"), F.col("n_words")
+    stretch = F.explode(F.array(F.floor(shift / (2 * n)) * 2, F.floor((shift + n) / (2 * n)) * 2 + 1))
     found = (
         hits.withColumn("stretch", stretch)
         .groupBy("id", "item", "n_windows", "stretch")
@@ -99,17 +170,7 @@ def find_items(
     # Slot values are read again, from the documents found with slotted items only.
     with_slots = found.join(_small(wanted.where("size(item_slots) > 0").select("item", "item_slots"), size), "item")
     ids = with_slots.select("id").distinct()
-    texts = source.join(_small(ids, found.count()), "id", "left_semi")
-    slots = texts.select("id", _slots(F.col("text")).alias("slots"))
-    same = F.transform(
-        F.flatten(F.transform("pairs", lambda p: F.transform(F.sequence(F.lit(0), F.lit(WINDOW - 1)), lambda k: F.struct((p["at"] + k).alias("at"), (p["pos"] + k).alias("pos"))))),
-        lambda p: F.struct(F.lower(F.try_element_at("item_slots", p["at"])).alias("item"), F.lower(F.try_element_at("slots", p["pos"])).alias("doc")),
-    )
-    pairs = F.array_distinct(F.filter(same, lambda v: v["item"].isNotNull()))
-    odd = (
-        with_slots.join(slots.where("slots is not null"), "id")
-        .select("id", "item", F.size(pairs).alias("pairs"), F.size(F.array_distinct(F.transform(pairs, lambda v: v["item"]))).alias("values"))
-        .where(F.col("values") < F.lit(share) * F.col("pairs"))
-    )
+    texts = _values(source.join(_small(ids, found.count()), "id", "left_semi")).where("numbers is not null").select("id", "words", "numbers")
+    odd = with_slots.join(texts, "id").where(~_consistent(F.col("pairs"), F.lit(0), share))
     kept = found.join(odd.select("id", "item").distinct(), ["id", "item"], "left_anti")
     return kept.select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "n_windows", "n_matched")
