@@ -53,3 +53,11 @@ def test_names_anywhere_and_in_any_case(spark):
     mixed = "Sam has 4 apples. Lily buys 6 more apples. Omar takes 1 apples. How many apples does Nina have left?"
     docs = [other, other.lower(), other.upper(), mixed, "Paris is the capital of France.", "What is the capital of the whole region?"]
     assert found(spark, docs, [APPLES.format("Tom", "Anna", 3, 5, 2), "What is the capital of France?"]) == [(0, 0), (1, 0), (2, 0)]
+
+
+def test_versions_side_by_side(spark):
+    one, two = APPLES.format("Sam", "Lily", 4, 6, 1), APPLES.format("Omar", "Nina", 7, 9, 8)
+    mixed = "Sam has 4 apples. Lily buys 6 more apples. Omar takes 1 apples. How many apples does Nina have left?"
+    gap = " ".join(f"word{chr(97 + i % 26)}" for i in range(60))
+    docs = [" ".join(["so"] * k + [one, two]) for k in range(0, 40, 3)] + [f"{one} {gap} {mixed}", f"{mixed} {gap} {mixed}"]
+    assert found(spark, docs, [APPLES.format("Tom", "Anna", 3, 5, 2)]) == [(i, 0) for i in range(len(docs) - 1)]

@@ -4,7 +4,7 @@ Texts are reduced to templates: numbers and quantities with a unit become typed
 placeholders, and the names of an item may be any word in a document, as case
 doesn't count. Windows of five template words are hashed and joined with the
 benchmark's; a document holds an item where at least ``share`` of the item's
-windows stand close together. Last, the slots are compared: each value
+windows stand close together. Last, the slots of each occurrence are compared: each value
 of the item must correspond to one value in the document (the same one in a
 verbatim copy), which separates a re-parameterised question from text that
 only has the same pattern.
@@ -65,21 +65,22 @@ def _hash(mask: int, hashes: Column, at: Column) -> Column:
 
 
 def _windows(items: DataFrame) -> DataFrame:
-    """``items`` (words, names) with ``w``: at, lead, mask and hash of their windows.
+    """``items`` (words, names, hashes) with ``w``: at, lead, mask and hash of their windows.
 
     Names are left out of the hash: ``mask`` has a bit per word that counts,
     from the first such word on, ``lead`` words into the window. Windows with
     fewer than MIN_FIXED such words say too little; an item that would lose
     half of its windows that way keeps its names as plain words.
     """
-    words, names = F.col("words"), F.col("names")
+    # Written first, as the lambdas would compute the words again for every window.
+    items, words, names = items.checkpoint(), F.col("words"), F.col("names")
     starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
     bits = lambda i: sum((F.when(F.array_contains(names, words[i + k]), 0).otherwise(1 << k) for k in range(WINDOW)), F.lit(0))
     masks = F.filter(F.transform(starts, lambda i: F.struct(i.alias("at"), bits(i).alias("bits"))), lambda m: F.bit_count(m["bits"]) >= MIN_FIXED)
     items = items.withColumn("masks", masks).withColumn("named", F.size("masks") * 2 > F.size(starts))
     items = items.withColumn("masks", F.when(F.col("named"), F.col("masks")).otherwise(F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(FULL).alias("bits")))))
     items = items.withColumn("names", F.when(F.col("named"), names).otherwise(F.array().cast("array<string>")))
-    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    items = items.checkpoint()
 
     def window(m: Column) -> Column:
         lead = sum((F.when(m["bits"] % (2 << k) == 0, 1).otherwise(0) for k in range(WINDOW - 1)), F.lit(0))
@@ -87,7 +88,7 @@ def _windows(items: DataFrame) -> DataFrame:
         value = F.coalesce(*[F.when(mask == k, _hash(k, F.col("hashes"), m["at"] + lead)) for k in range(1, FULL + 1, 2)])
         return F.struct(m["at"].alias("at"), lead.alias("lead"), mask.alias("mask"), value.alias("window"))
 
-    return items.withColumn("hashes", hashes).withColumn("w", F.transform("masks", window)).drop("hashes", "masks", "named")
+    return items.withColumn("w", F.transform("masks", window)).drop("hashes", "masks", "named")
 
 
 def _numbers(text: Column, words: Column) -> Column:
@@ -108,6 +109,14 @@ def _small(df: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(df) if rows <= MAX_BROADCAST_ROWS else df
 
 
+def _anchors(share: float) -> Column:
+    """Shifts at which an occurrence may lie: those of at least as many ``pairs``
+    as the largest piece has when every window that may be missing parts two pieces."""
+    shifts = F.transform("pairs", lambda p: p["pos"] - p["at"])
+    least = share * F.col("n_windows") / ((1 - share) * F.col("n_windows") + 1)
+    return with_value(shifts, lambda all_: F.filter(F.array_distinct(all_), lambda a: F.size(F.filter(all_, lambda b: a == b)) >= least))
+
+
 def _consistent(pairs: Column, anchor: Column, share: float) -> Column:
     """Whether each value of ``item_slots`` has one value in the document, for
     ``share`` of the value pairs. A slot is read by the window over it whose
@@ -139,7 +148,8 @@ def find_items(
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     wanted = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null").dropDuplicates(["item"])
-    wanted = _windows(_values(wanted).withColumn("names", F.coalesce(_names(F.col("text")), F.array().cast("array<string>"))))
+    wanted = _values(wanted).withColumn("names", F.coalesce(_names(F.col("text")), F.array().cast("array<string>")))
+    wanted = _windows(wanted.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))))
     slot = lambda w, i: F.struct(i.alias("at"), F.coalesce(F.try_element_at("numbers", i), w).alias("value"), F.array_contains("names", w).alias("name"))
     slots = F.filter(F.transform("words", slot), lambda s: s["name"] | F.col("numbers")[s["at"]].isNotNull())
     wanted = wanted.where("size(w) > 0").select("item", "w", F.size("w").alias("n_windows"), F.size("words").alias("n_words"), slots.alias("item_slots")).checkpoint()
@@ -162,15 +172,13 @@ def find_items(
         .agg(F.collect_set(F.struct("at", "pos")).alias("pairs"))
         .withColumn("n_matched", F.size(F.array_distinct("pairs.at")))
         .where(F.col("n_matched") >= F.lit(share) * F.col("n_windows"))
-        .groupBy("id", "item", "n_windows")
-        .agg(F.max(F.struct("n_matched", "stretch", "pairs")).alias("best"))
-        .select("id", "item", "n_windows", "best.n_matched", "best.pairs")
         .checkpoint()
     )
     # Slot values are read again, from the documents found with slotted items only.
     with_slots = found.join(_small(wanted.where("size(item_slots) > 0").select("item", "item_slots"), size), "item")
     ids = with_slots.select("id").distinct()
     texts = _values(source.join(_small(ids, found.count()), "id", "left_semi")).where("numbers is not null").select("id", "words", "numbers")
-    odd = with_slots.join(texts, "id").where(~_consistent(F.col("pairs"), F.lit(0), share))
-    kept = found.join(odd.select("id", "item").distinct(), ["id", "item"], "left_anti")
+    odd = with_slots.join(texts, "id").where(~F.exists(_anchors(share), lambda a: _consistent(F.col("pairs"), a, share)))
+    kept = found.join(odd.select("id", "item", "stretch").distinct(), ["id", "item", "stretch"], "left_anti")
+    kept = kept.groupBy("id", "item", "n_windows").agg(F.max("n_matched").alias("n_matched"))
     return kept.select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "n_windows", "n_matched")
