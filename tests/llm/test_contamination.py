@@ -61,3 +61,9 @@ def test_versions_side_by_side(spark):
     gap = " ".join(f"word{chr(97 + i % 26)}" for i in range(60))
     docs = [" ".join(["so"] * k + [one, two]) for k in range(0, 40, 3)] + [f"{one} {gap} {mixed}", f"{mixed} {gap} {mixed}"]
     assert found(spark, docs, [APPLES.format("Tom", "Anna", 3, 5, 2)]) == [(i, 0) for i in range(len(docs) - 1)]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    items = ["Who wrote Hamlet?", "What is 3 + 4?", "小明有3个苹果,又买了5个苹果。他现在有几个苹果?", "水的化学式", "?"]
+    docs = ["Quiz: who wrote hamlet? Nobody knows.", "Who wrote Faust?", "So what is 3 + 4?", "So what is 3 + 5?", "问题:小明有4个苹果,又买了6个苹果。他现在有几个苹果?请回答", "请写出水的化学式。", "今天天气很好,我们去公园。"]
+    assert found(spark, docs, items) == [(0, 0), (2, 1), (4, 2), (5, 3)]

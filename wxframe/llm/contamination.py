@@ -30,6 +30,8 @@ UNITS = "km|cm|mm|kg|mg|g|m|l|ml|km/h|mph|miles?|feet|ft|inch(?:es)?|lbs?|pounds
 _NUMBER = r"(?<![\p{L}\p{N}⟨])[0-9]+(?:[.,:/][0-9]+)*"
 _WITH_UNIT = rf"{_NUMBER}(?: ?[%€$]| ?(?i:{UNITS})(?![\p{{L}}\p{{N}}]))"
 _PLAIN = rf"{_NUMBER}(?![\p{{L}}\p{{N}}])"
+# A letter, with its marks, of a script that doesn't put spaces between words.
+_UNSPACED = r"[\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*"
 # A capitalised word. In an item it is a name unless it is one of COMMON or also
 # written in lower case there.
 _CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}[\p{Ll}\p{M}]+(?![\p{L}\p{N}])"
@@ -45,6 +47,11 @@ COMMON = (
 ).split()
 
 
+def _spaced(text: Column) -> Column:
+    """``text`` with each character of a script without spaces as a word."""
+    return F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text)
+
+
 def template_words(text: Column) -> Column:
     """Words in lower case, with ⟨q⟩ and ⟨n⟩ for quantities and numbers."""
     for pattern, slot in ((_WITH_UNIT, "⟨q⟩"), (_PLAIN, "⟨n⟩")):
@@ -70,15 +77,17 @@ def _windows(items: DataFrame) -> DataFrame:
     Names are left out of the hash: ``mask`` has a bit per word that counts,
     from the first such word on, ``lead`` words into the window. Windows with
     fewer than MIN_FIXED such words say too little; an item that would lose
-    half of its windows that way keeps its names as plain words.
+    half of its windows that way keeps its names as plain words. An item shorter
+    than a window is one window of its own length.
     """
     # Written first, as the lambdas would compute the words again for every window.
     items, words, names = items.checkpoint(), F.col("words"), F.col("names")
-    starts = F.when(F.size(words) >= WINDOW, F.sequence(F.lit(0), F.size(words) - WINDOW)).otherwise(F.array().cast("array<int>"))
-    bits = lambda i: sum((F.when(F.array_contains(names, words[i + k]), 0).otherwise(1 << k) for k in range(WINDOW)), F.lit(0))
+    starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+    whole = F.element_at(F.array(*[F.lit((1 << k) - 1) for k in range(1, WINDOW + 1)]), F.greatest(F.least(F.size(words), F.lit(WINDOW)), F.lit(1)))
+    bits = lambda i: sum((F.when(F.array_contains(names, F.get(words, i + k)), 0).otherwise(1 << k) for k in range(WINDOW)), F.lit(0))
     masks = F.filter(F.transform(starts, lambda i: F.struct(i.alias("at"), bits(i).alias("bits"))), lambda m: F.bit_count(m["bits"]) >= MIN_FIXED)
-    items = items.withColumn("masks", masks).withColumn("named", F.size("masks") * 2 > F.size(starts))
-    items = items.withColumn("masks", F.when(F.col("named"), F.col("masks")).otherwise(F.transform(starts, lambda i: F.struct(i.alias("at"), F.lit(FULL).alias("bits")))))
+    items = items.withColumn("masks", masks).withColumn("named", (F.size(words) >= WINDOW) & (F.size("masks") * 2 > F.size(starts)))
+    items = items.withColumn("masks", F.when(F.col("named"), F.col("masks")).otherwise(F.transform(starts, lambda i: F.struct(i.alias("at"), whole.alias("bits")))))
     items = items.withColumn("names", F.when(F.col("named"), names).otherwise(F.array().cast("array<string>")))
     items = items.checkpoint()
 
@@ -120,14 +129,16 @@ def _anchors(share: float) -> Column:
 def _consistent(pairs: Column, anchor: Column, share: float) -> Column:
     """Whether each value of ``item_slots`` has one value in the document, for
     ``share`` of the value pairs. A slot is read by the window over it whose
-    shift is nearest to ``anchor``; a name can't become a number or a COMMON word."""
+    shift is nearest to ``anchor``; a name can't become a number or a COMMON word,
+    and no value of an item shorter than a window may change."""
 
     def value(slot: Column) -> Column:
         over = F.filter(pairs, lambda p: slot["at"].between(p["at"], p["at"] + WINDOW - 1))
         near = F.array_min(F.transform(over, lambda p: F.struct(F.abs(p["pos"] - p["at"] - anchor), (p["pos"] - p["at"]).alias("shift"))))
         at = slot["at"] + near["shift"]
         number, word = F.try_element_at("numbers", at), F.get("words", at)
-        fits = ~slot["name"] | (word == slot["value"]) | (number.isNull() & ~word.isin(COMMON))
+        same = F.coalesce(number, word) == slot["value"]
+        fits = same | (~slot["exact"] & (~slot["name"] | (number.isNull() & ~word.isin(COMMON))))
         return F.struct(slot["value"].alias("item"), F.coalesce(number, word).alias("doc"), fits.alias("fits"))
 
     found = F.array_distinct(F.filter(F.transform("item_slots", value), lambda v: v["doc"].isNotNull()))
@@ -140,17 +151,17 @@ def find_items(
 ) -> DataFrame:
     """(id, item_id, n_windows, n_matched) per document and item it holds.
 
-    Items of fewer than five words have no window and are never found. Rows
-    with a NULL id are left out, NULL texts count as empty, of repeated rows one
+    Items of fewer than five words are found where all their words stand in a
+    row, with the same numbers. Items without words are never found, rows with a NULL id are left out, NULL texts count as empty, of repeated rows one
     result is given, an empty table gives an empty result, other columns are
     ignored.
     """
     checkpoint_root(docs.sparkSession)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
-    wanted = items.select(F.col(item_id_col).alias("item"), F.col(item_text_col).alias("text")).where("item is not null").dropDuplicates(["item"])
+    source = docs.select(F.col(id_col).alias("id"), _spaced(F.col(text_col)).alias("text")).where("id is not null")
+    wanted = items.select(F.col(item_id_col).alias("item"), _spaced(F.col(item_text_col)).alias("text")).where("item is not null").dropDuplicates(["item"])
     wanted = _values(wanted).withColumn("names", F.coalesce(_names(F.col("text")), F.array().cast("array<string>")))
     wanted = _windows(wanted.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))))
-    slot = lambda w, i: F.struct(i.alias("at"), F.coalesce(F.try_element_at("numbers", i), w).alias("value"), F.array_contains("names", w).alias("name"))
+    slot = lambda w, i: F.struct(i.alias("at"), F.coalesce(F.try_element_at("numbers", i), w).alias("value"), F.array_contains("names", w).alias("name"), (F.size("words") < WINDOW).alias("exact"))
     slots = F.filter(F.transform("words", slot), lambda s: s["name"] | F.col("numbers")[s["at"]].isNotNull())
     wanted = wanted.where("size(w) > 0").select("item", "w", F.size("w").alias("n_windows"), F.size("words").alias("n_words"), slots.alias("item_slots")).checkpoint()
     index = wanted.select("item", "n_windows", "n_words", F.inline("w"))
