@@ -45,3 +45,10 @@ def test_held_out_accuracy(spark):
     verdicts = {r.page_id: r.verdict == "block" for r in urls.judge(pages, spark.createDataFrame([], "host string, path string, verdict string"), model).collect()}
     assert sum(verdicts[i] == bool(b) for i, (_, b) in enumerate(data[500:])) > 290
     assert urls.train(labelled.where("bad = 1")) is None
+
+
+def test_suffix_shares_count_all_labelled_urls(spark):
+    data = [(f"http://www.h{i % 50}.com/{i}", int(i % 50 < 10)) for i in range(1000)]
+    model = urls.train(spark.createDataFrame(data, "url string, bad int"), rows=60)
+    got = {r.suffix: round(r.suffix_bad_share, 6) for r in model.suffixes.collect()}
+    assert got == {f"h{k}.com": round((20 * (k < 10) + 2) / 30, 6) for k in range(50)}

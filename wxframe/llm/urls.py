@@ -14,6 +14,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wxframe.session import checkpoint_root
+
 TRAINING_URLS = 20_000
 THRESHOLD = 0.5
 FEATURES = ["n_chars", "host_chars", "depth", "subdomains", "digit_share", "entropy", "parameters", "hyphens", "suffix_bad_share"]
@@ -73,15 +75,17 @@ class Model:
 
 def train(labelled: DataFrame, rows: int = TRAINING_URLS) -> Model | None:
     """Fit on up to ``rows`` distinct labelled URLs (url, bad 0 or 1), picked by
-    a hash; None when one of the labels is missing."""
-    chosen = labelled.where("url is not null and bad in (0, 1)").groupBy("url").agg(F.max("bad").cast("double").alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("url"), "url").limit(rows)
-    sample = _features(_parts(chosen)).persist()
-    n, bad = sample.agg(F.count("*"), F.sum("label")).first()
+    a hash; the suffix shares count all of them. None when one of the labels is
+    missing."""
+    checkpoint_root(labelled.sparkSession)
+    known = labelled.where("url is not null and bad in (0, 1)").groupBy("url").agg(F.max("bad").cast("double").alias("label"))
+    counts = known.groupBy(_suffix(host_of(F.col("url"))).alias("suffix")).agg(F.count("*").alias("n"), F.sum("label").alias("bad")).checkpoint()
+    n, bad = counts.agg(F.sum("n"), F.sum("bad")).first()
     if not n or not 0 < bad < n:
         return None
     # Smoothed by ten average URLs, so a rare suffix says little.
-    suffixes = sample.groupBy("suffix").agg(((F.sum("label") + 10 * bad / n) / (F.count("*") + 10)).alias("suffix_bad_share"))
+    suffixes = counts.select("suffix", ((F.col("bad") + 10 * bad / n) / (F.col("n") + 10)).alias("suffix_bad_share"))
+    sample = _features(_parts(known.orderBy(F.xxhash64("url"), "url").limit(rows)))
     rows = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(sample.join(suffixes, "suffix"))
     trees = GBTClassifier(maxIter=8, maxDepth=3, seed=7).fit(rows.select("features", "label").coalesce(2))
     return Model(trees, suffixes, bad / n)
