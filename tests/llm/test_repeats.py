@@ -46,3 +46,9 @@ def test_spans(spark):
             assert cleaned[doc] == text[doc][:a] + text[doc][b:]
     assert cleaned[1] == text[1] and cleaned[100] is None
     assert repeats.repeated_spans(docs.limit(0)).collect() == []
+
+
+def test_short_copies_of_whole_documents(spark):
+    rows = [(1, "One line. Another line."), (2, "one line. ANOTHER line!"), (3, "One line. Something else."), (4, "Own words.")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert [tuple(r) for r in repeats.repeated_spans(docs).collect()] == [(2, 0, 23, 4, 1)]

@@ -5,7 +5,8 @@ normalised (case, punctuation and white space don't count), their digests are
 grouped over the whole corpus, and the earliest occurrence of each (smallest
 id, then position) stays. Neighbouring repeated units form one span, and spans
 of at least ``min_words`` words are reported with their offsets in the original
-text, so short lines that many clean documents share stay where they are.
+text, so short lines that many clean documents share stay where they are. A span
+that is its whole document is a copy and reported whatever its length.
 """
 
 from __future__ import annotations
@@ -48,14 +49,14 @@ def _all_units(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             number = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             yield pa.RecordBatch.from_arrays(
                 [part.column("id").take(pa.array(np.repeat(np.arange(len(each)), sizes)))]
-                + [pa.array(c, pa.int32()) for c in (number, start, end, words)]
+                + [pa.array(c, pa.int32()) for c in (number, np.repeat(sizes, sizes), start, end, words)]
                 + [pa.array(halves[:, k]) for k in (0, 1)],
-                names=["id", "unit", "start", "end", "words", "d1", "d2"],
+                names=["id", "unit", "n_units", "start", "end", "words", "d1", "d2"],
             )
 
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).where("id is not null")
     kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, unit int, start int, end int, words int, d1 long, d2 long")
+    return source.mapInArrow(run, f"id {kind}, unit int, n_units int, start int, end int, words int, d1 long, d2 long")
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
@@ -73,14 +74,14 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     # Written first, so that the join below starts from plain shuffles and Spark
     # can split the partition of a unit that a large share of documents holds.
     repeated = first.where("first <> last").select("d1", "d2", "first").checkpoint()
-    later = found.join(repeated, ["d1", "d2"]).where("struct(id, start) > first").select("id", "unit", "start", "end", "words", F.col("first.id").alias("first_id"))
+    later = found.join(repeated, ["d1", "d2"]).where("struct(id, start) > first").select("id", "unit", "n_units", "start", "end", "words", F.col("first.id").alias("first_id"))
     # A document's repeated units are at most its own sentences.
     later = later.dropDuplicates(["id", "unit"])
     run = F.col("unit") - F.row_number().over(Window.partitionBy("id").orderBy("unit"))
     spans = later.withColumn("run", run).groupBy("id", "run").agg(
-        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first_id").alias("first_id")
+        F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("n_words"), F.min("first_id").alias("first_id"), (F.count("*") == F.max("n_units")).alias("whole")
     )
-    return spans.where(F.col("n_words") >= min_words).select(F.col("id").alias(id_col), "start", "end", "n_words", "first_id")
+    return spans.where((F.col("n_words") >= min_words) | F.col("whole")).select(F.col("id").alias(id_col), "start", "end", "n_words", "first_id")
 
 
 def without_spans(docs: DataFrame, spans: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
