@@ -31,7 +31,9 @@ _NUMBER = r"(?<![\p{L}\p{N}⟨])[0-9]+(?:[.,:/][0-9]+)*"
 _WITH_UNIT = rf"{_NUMBER}(?: ?[%€$]| ?(?i:{UNITS})(?![\p{{L}}\p{{N}}]))"
 _PLAIN = rf"{_NUMBER}(?![\p{{L}}\p{{N}}])"
 # A letter, with its marks, of a script that doesn't put spaces between words.
-_UNSPACED = r"[\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]]\p{M}*"
+# Ranges, as looking up the script of every character takes long.
+_ASIAN = r"\x{0E00}-\x{0EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}\x{31F0}-\x{31FF}\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}"
+_UNSPACED = rf"[{_ASIAN}&&\p{{L}}]\p{{M}}*"
 # A capitalised word. In an item it is a name unless it is one of COMMON or also
 # written in lower case there.
 _CAPITALISED = r"(?<![\p{L}\p{N}])\p{Lu}[\p{Ll}\p{M}]+(?![\p{L}\p{N}])"
@@ -49,7 +51,7 @@ COMMON = (
 
 def _spaced(text: Column) -> Column:
     """``text`` with each character of a script without spaces as a word."""
-    return F.when(text.rlike(_UNSPACED), F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text)
+    return F.when(text.rlike(r"[\x{0E00}-\x{17FF}\x{3005}-\x{3FFFF}]"), F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text)
 
 
 def template_words(text: Column) -> Column:
@@ -188,7 +190,9 @@ def find_items(
     # Slot values are read again, from the documents found with slotted items only.
     with_slots = found.join(_small(wanted.where("size(item_slots) > 0").select("item", "item_slots"), size), "item")
     ids = with_slots.select("id").distinct()
-    texts = _values(source.join(_small(ids, found.count()), "id", "left_semi")).where("numbers is not null").select("id", "words", "numbers")
+    # Written first, or Spark would look for values in all documents before the join.
+    held = source.join(_small(ids, found.count()), "id", "left_semi").checkpoint()
+    texts = _values(held).where("numbers is not null").select("id", "words", "numbers")
     odd = with_slots.join(texts, "id").where(~F.exists(_anchors(share), lambda a: _consistent(F.col("pairs"), a, share)))
     kept = found.join(odd.select("id", "item", "stretch").distinct(), ["id", "item", "stretch"], "left_anti")
     kept = kept.groupBy("id", "item", "n_windows").agg(F.max("n_matched").alias("n_matched"))
