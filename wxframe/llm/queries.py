@@ -3,16 +3,19 @@ labels) in ``data_dir``, one function per operator."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import bpe, chat, contamination, html, licenses, pii, quality, repeats, simhash, urls
+from wxframe.llm import bpe, chat, codebooks, contamination, html, licenses, pii, quality, repeats, simhash, urls
 from wxframe.sources.tables import read_table
 
 
 # Words in host names that mark a page as unwanted; they label the URLs that the
 # trained filter learns from.
 UNWANTED_HOSTS = ("casino", "bets", "pills", "adult", "spam", "ads")
+MAX_BROADCAST_LABELS = 100_000
 URL_RULES = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
 
 
@@ -87,3 +90,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, and the item."""
     return contamination.find_items(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Code and error of every embedding, the error summed per label, and a
+    digest of the codebooks."""
+    coded, books = codebooks.compress(read_table(spark, data_dir, "embeddings"))
+    coded = coded.checkpoint()
+    per_label = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    few = per_label.count() <= MAX_BROADCAST_LABELS
+    digest = hashlib.sha256(",".join(map(str, books.reshape(-1).tolist())).encode()).hexdigest()
+    return coded.join(F.broadcast(per_label) if few else per_label, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
+    )
