@@ -8,7 +8,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.llm import bpe, chat, codebooks, contamination, html, licenses, pii, quality, repeats, simhash, urls
+from wxframe.llm import bpe, chat, codebooks, contamination, html, language, licenses, pii, quality, repeats, simhash, urls
 from wxframe.sources.tables import read_table
 
 
@@ -103,3 +103,12 @@ def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
     return coded.join(F.broadcast(per_label) if few else per_label, F.col("label").eqNullSafe(F.col("of"))).select(
         "vec_id", "code", "error", "label_error", F.lit(digest).alias("codebooks_sha256")
     )
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them; the rest
+    is marked as held out."""
+    docs = read_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = language.identify(docs, language.train(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
