@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.dates import utc_date
+from wxframe.session import group_unions_afresh
 
 _SECONDS_PER_DAY = 86_400.0
 
@@ -72,6 +73,7 @@ def reporting_gaps(readings: DataFrame, min_days: float = 30.0) -> DataFrame:
 def longest_gap(readings: DataFrame) -> DataFrame:
     """The longest silence per station with at least two distinct report times;
     ties go to the earliest start. Also the station's number of distinct times."""
+    group_unions_afresh(readings.sparkSession)
     times = _times(readings)
     days = _day_summaries(times)
     gaps = _between_days(days).unionByName(_within_days(times))

@@ -26,14 +26,26 @@ def _configured_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def group_unions_afresh(spark: SparkSession) -> None:
+    """Make Spark shuffle a union before it groups or joins it.
+
+    Spark 4.1 takes a union of tables that are partitioned alike for partitioned
+    itself. When adaptive execution merges the partitions of each table in its
+    own way, equal keys then stay apart, and groups and joins lose rows.
+    """
+    spark.conf.set("spark.sql.unionOutputPartitioning", "false")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared checkpoint folder and make ``Dataset.checkpoint`` use it.
+    Jobs that write intermediate tables start here, so unions are made safe too.
 
     Reads ``spark.checkpoint.dir``. When it is unset and the master is local,
     a fresh temporary folder is taken (tests, single machine). On a cluster
     without the setting this raises, because a machine-local folder is not
     visible to the executors.
     """
+    group_unions_afresh(spark)
     sc = spark.sparkContext
     root = _configured_dir(spark)
     if root is None:
