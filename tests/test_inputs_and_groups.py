@@ -11,7 +11,6 @@ from wxframe.operators.components import connected_components
 from wxframe.operators.topk import rank_with_ties
 from wxframe.plans import loads, statistics, streams
 from wxframe.schema import READINGS_COLUMNS
-from wxframe.sinks import table
 from wxframe.streaming import jobs
 
 
@@ -72,12 +71,16 @@ def test_unit_spread_over_batches_arrives_whole(spark, small_dir, tmp_path):
     _same(jobs.read_loaded(spark, paths[0]).select(READINGS_COLUMNS), rows.select(READINGS_COLUMNS))
 
 
-def test_taken_version_is_an_error(spark, tmp_path, monkeypatch):
-    df, target = spark.createDataFrame([(1, 2)], "k int, v int"), str(tmp_path / "t")
-    table.merge(spark, df, target, ["k"], (("k", "k"),))
-    monkeypatch.setattr(table, "_versions", lambda *a: [])  # another writer commits after this one looked
-    with pytest.raises(RuntimeError, match="another writer"):
-        table.merge(spark, df, target, ["k"], (("k", "k"),))
+def test_equal_parts_of_a_unit_load_and_repeated_deliveries_dont(spark, small_dir, tmp_path):
+    rows = spark.read.parquet(f"{small_dir}/readings.parquet").limit(3).withColumn("source_file", F.lit("one")).checkpoint()
+    landing, paths = str(tmp_path / "in"), [str(tmp_path / n) for n in ("t", "l", "c")]
+    for _ in range(2):  # two equal part files, then both again
+        for _ in range(2):
+            rows.coalesce(1).write.mode("append").parquet(landing)
+        query = jobs.load_new_units(jobs.report_stream(spark, landing), *paths)
+        query.awaitTermination()
+        assert query.exception() is None
+    _same(jobs.read_loaded(spark, paths[0]).select(READINGS_COLUMNS), rows.union(rows).select(READINGS_COLUMNS))
 
 
 def test_rank_keeps_null_partitions_and_ties(spark):

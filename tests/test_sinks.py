@@ -1,148 +1,81 @@
-"""Result-table writers: committed keyed merges, partition replace, replace."""
+"""Result tables: keyed batches, replaced partitions, replaced content."""
 
 from __future__ import annotations
 
 import os
 
-from wxframe.sinks import table
+from wxframe.plans import loads
+from wxframe.sinks.files import replace_partitions, replace_table
+from wxframe.sinks.keyed import add_batch, read_batches, read_newest
 
 SCHEMA = "k string, m int, v double, t long"
-BY_M = (("m", "m"),)
 
 
 def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, x) for x in r))
 
 
-def test_merge_replaces_by_key_and_is_idempotent(spark, scratch):
+def test_newest_row_per_key(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    first = spark.createDataFrame([("a", 1, 1.0, 10), ("b", None, 2.0, 10)], SCHEMA)
-    table.merge(spark, first, target, ["k", "m"], BY_M)
-    upd = spark.createDataFrame([("a", 1, 5.0, 11), ("b", None, 6.0, 11), ("c", 3, 7.0, 11)], SCHEMA)
-    once = _rows(table.merge(spark, upd, target, ["k", "m"], BY_M))
-    twice = _rows(table.merge(spark, upd, target, ["k", "m"], BY_M))
-    assert once == twice == [("a", 1, 5.0, 11), ("b", None, 6.0, 11), ("c", 3, 7.0, 11)]
+    add = lambda rows, batch=None: add_batch(spark.createDataFrame(rows, SCHEMA), target, batch)
+    add([("a", 1, 1.0, 10), ("b", None, 2.0, 10)])
+    for _ in range(2):  # a rerun changes nothing
+        add([("a", 1, 5.0, 11), ("b", None, 6.0, 11), ("c", 3, 7.0, 11)])
+        assert _rows(read_newest(spark, target, ["k", "m"])) == [("a", 1, 5.0, 11), ("b", None, 6.0, 11), ("c", 3, 7.0, 11)]
 
 
-def test_merge_keeps_newer_stored_rows(spark, scratch):
+def test_order_columns_beat_the_batch(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 20)], SCHEMA), target, ["k"], BY_M, ["t"])
-    got = table.merge(spark, spark.createDataFrame([("a", 1, 9.0, 10)], SCHEMA), target, ["k"], BY_M, ["t"])
-    assert _rows(got) == [("a", 1, 1.0, 20)]
-    got = table.merge(spark, spark.createDataFrame([("a", 1, 9.0, 20)], SCHEMA), target, ["k"], BY_M, ["t"])
-    assert _rows(got) == [("a", 1, 9.0, 20)]
+    add = lambda rows, batch: add_batch(spark.createDataFrame(rows, SCHEMA), target, batch)
+    newest = lambda: _rows(read_newest(spark, target, ["k"], ["t"]))
+    add([("a", 1, 1.0, 20), (None, 1, 0.0, 1)], 0)
+    add([("a", 1, 9.0, 10)], 1)
+    assert newest() == [("a", 1, 1.0, 20), (None, 1, 0.0, 1)]
+    add([("a", 1, 8.0, 20)], 2)  # a tie goes to the row that came last
+    assert newest() == [("a", 1, 8.0, 20), (None, 1, 0.0, 1)]
 
 
-def test_merge_rewrites_only_touched_partitions(spark, scratch):
+def test_replayed_batch_replaces_itself(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1), ("b", 2, 2.0, 1)], SCHEMA), target, ["k", "m"], BY_M)
-    before = table.latest_commit(spark, target)["partitions"]
-    table.merge(spark, spark.createDataFrame([("c", 2, 3.0, 1)], SCHEMA), target, ["k", "m"], BY_M)
-    after = table.latest_commit(spark, target)["partitions"]
-    assert after["_p_m=1"] == before["_p_m=1"]
-    assert after["_p_m=2"] != before["_p_m=2"]
-    assert _rows(table.read(spark, target)) == [("a", 1, 1.0, 1), ("b", 2, 2.0, 1), ("c", 2, 3.0, 1)]
+    for batch, value in ((0, 1.0), (1, 2.0), (1, 3.0)):
+        add_batch(spark.createDataFrame([("a", 1, value, batch)], SCHEMA), target, batch)
+    assert _rows(read_batches(spark, target)) == [("a", 1, 1.0, 0, 0), ("a", 1, 3.0, 1, 1)]
+    assert _rows(read_batches(spark, target, 0)) == [("a", 1, 1.0, 0, 0)]
 
 
-def test_uncommitted_attempt_is_invisible(spark, scratch):
+def test_empty_batches_keep_the_columns(spark, scratch):
     target = os.path.join(scratch, "keyed")
-    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1)], SCHEMA), target, ["k"], BY_M)
-    # A write that died before its commit record: files without a commit.
-    spark.createDataFrame([("zz", 1, 0.0, 0)], SCHEMA).write.parquet(os.path.join(target, "v=000000000001-deadbeef", "_p_m=1"))
-    assert _rows(table.read(spark, target)) == [("a", 1, 1.0, 1)]
-    got = table.merge(spark, spark.createDataFrame([("b", 1, 2.0, 1)], SCHEMA), target, ["k"], BY_M)
-    assert _rows(got) == [("a", 1, 1.0, 1), ("b", 1, 2.0, 1)]
-
-
-def test_batch_versions_replay_from_the_same_base(spark, scratch):
-    target = os.path.join(scratch, "keyed")
-    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1)], SCHEMA), target, ["k"], BY_M, version=0)
-    batch = spark.createDataFrame([("a", 1, 2.0, 2), ("b", 1, 3.0, 2)], SCHEMA)
-    table.merge(spark, batch, target, ["k"], BY_M, version=1)
-    replay = _rows(table.merge(spark, batch, target, ["k"], BY_M, version=1))
-    assert replay == [("a", 1, 2.0, 2), ("b", 1, 3.0, 2)]
-    assert _rows(table.read(spark, target, before=1)) == [("a", 1, 1.0, 1)]
-    assert table.commits(spark, target) == [0, 1]
-
-
-def test_replace_keys_can_remove_keys(spark, scratch):
-    target = os.path.join(scratch, "keyed")
-    table.merge(spark, spark.createDataFrame([("a", 1, 1.0, 1), ("b", 1, 2.0, 1), ("c", 2, 3.0, 1)], SCHEMA), target, ["k"], BY_M)
-    keys = spark.createDataFrame([("a", 1), ("b", 1)], "k string, m int")
-    got = table.replace_keys(spark, target, keys, spark.createDataFrame([("b", 1, 5.0, 2)], SCHEMA), ["k", "m"], BY_M)
-    assert _rows(got) == [("b", 1, 5.0, 2), ("c", 2, 3.0, 1)]
+    add_batch(spark.createDataFrame([], SCHEMA), target, 0)
+    got = read_newest(spark, target, ["k"])
+    assert got.columns == ["k", "m", "v", "t"] and got.collect() == []
 
 
 def test_partition_replace_touches_only_present_partitions(spark, scratch):
     target = os.path.join(scratch, "parts")
-    schema = "year int, month int, v double"
-    spec = (("year", "year"), ("month", "month"))
-    table.replace_partitions(spark, spark.createDataFrame([(2000, 1, 1.0), (2000, 2, 2.0), (2001, None, 3.0)], schema), target, spec)
-    table.replace_partitions(spark, spark.createDataFrame([(2000, 2, 9.0)], schema), target, spec)
-    assert _rows(table.read(spark, target)) == [(2000, 1, 1.0), (2000, 2, 9.0), (2001, None, 3.0)]
-    again = table.replace_partitions(spark, spark.createDataFrame([(2000, 2, 9.0)], schema), target, spec)
-    assert again.count() == 3
-    assert "_p_year=2001/_p_month=__HIVE_DEFAULT_PARTITION__" in table.latest_commit(spark, target)["partitions"]
+    load = lambda rows: replace_partitions(spark.createDataFrame(rows, "year int, month int, v double"), target, "year", "month")
+    load([(2000, 1, 1.0), (2000, 2, 2.0), (2001, None, 3.0)])
+    for _ in range(2):
+        got = load([(2000, 2, 9.0)])
+        assert _rows(got) == [(2000, 1, 1.0), (2000, 2, 9.0), (2001, None, 3.0)]
+    assert len(got.where("year = 2000 and month = 1").inputFiles()) >= 1
+    assert os.path.isdir(os.path.join(target, "year=2001", "month=__HIVE_DEFAULT_PARTITION__"))
 
 
-def test_replace_leaves_one_copy_and_keeps_old_files(spark, scratch):
+def test_replace_leaves_one_copy_and_other_files(spark, scratch):
     target = os.path.join(scratch, "inv")
-    df = spark.createDataFrame([("a", 1)], "k string, n int")
-    table.replace(spark, spark.createDataFrame([("z", 0), ("y", 0)], "k string, n int"), target)
-    table.replace(spark, df, target)
-    assert _rows(table.replace(spark, df, target)) == [("a", 1)]
-    assert len([d for d in os.listdir(target) if d.startswith("v=")]) == 3
-
-
-def test_empty_replace_gives_empty_table_with_schema(spark, scratch):
-    target = os.path.join(scratch, "empty")
-    got = table.replace(spark, spark.createDataFrame([], "k string, n int"), target)
-    assert got.count() == 0 and got.columns == ["k", "n"]
-
-
-def test_merge_adds_layers_then_rewrites(spark, scratch):
-    target = os.path.join(scratch, "layers")
-
-    def merge(rows, **options):
-        return _rows(table.merge(spark, spark.createDataFrame(rows, SCHEMA), target, ["k"], BY_M, ["t"], unique_updates=True, layers=3, **options))
-
-    merge([("a", 1, 1.0, 10), ("b", 1, 2.0, 10), (None, 1, 0.0, 10), ("z", 2, 0.0, 1)])
-    # Newer, older and tied rows of stored keys; a tie goes to the row that arrives.
-    got = merge([("a", 1, 3.0, 11), ("b", 1, 4.0, 9), (None, 1, 5.0, 10)])
-    assert got == [("a", 1, 3.0, 11), ("b", 1, 2.0, 10), ("z", 2, 0.0, 1), (None, 1, 5.0, 10)]
-    own = table.latest_commit(spark, target)["partitions"]["_p_m=1"][1]
-    assert spark.read.parquet(os.path.join(target, own)).count() == 3
-    merge([("c", 1, 6.0, 1)])
-    assert len(table.latest_commit(spark, target)["partitions"]["_p_m=1"]) == 3
-    want = [("a", 1, 3.0, 11), ("b", 1, 2.0, 10), ("c", 1, 7.0, 1), ("z", 2, 0.0, 1), (None, 1, 5.0, 10)]
-    assert merge([("c", 1, 7.0, 1)]) == want
-    assert [len(v) for v in table.latest_commit(spark, target)["partitions"].values()] == [1, 1]
-    assert merge([("b", 1, 8.0, 9)]) == want
-    merge([("c", 1, 9.0, 9)], version=2)  # committed before: nothing changes
-    assert _rows(table.read(spark, target)) == want
-
-
-def test_partitions_can_be_read_alone(spark, scratch):
-    target = os.path.join(scratch, "months")
-    rows = spark.createDataFrame([(2000, 1, 1.0), (2000, None, 2.0), (2001, 1, 3.0)], "year int, month int, v double")
-    spec = (("year", "year"), ("month", "month"))
-    table.replace_partitions(spark, rows, target, spec)
-    one = table.read(spark, target, year=2000, month=1)
-    assert _rows(one) == [(2000, 1, 1.0)]
-    assert len(one.inputFiles()) == 1
-    assert _rows(table.read(spark, target, month=None)) == [(2000, None, 2.0)]
-    assert table.read(spark, target, year=1999).count() == 0
-    assert _rows(table.read_around(spark, target, rows.where("year = 2001"), spec)) == [(2001, 1, 3.0)]
-
-
-def test_statistic_job_rewrites_its_own_rows_only(spark, small_dir, scratch):
-    from wxframe.plans.statistics import upsert_statistic
-
-    target = os.path.join(scratch, "results")
-    obs = spark.read.parquet(os.path.join(small_dir, "readings.parquet"))
-    upsert_statistic(spark, obs, "temp", "avg", "year", target)
-    first = table.latest_commit(spark, target)["partitions"]
-    n = upsert_statistic(spark, obs, "temp", "stdev", "year", target).count()
-    assert upsert_statistic(spark, obs, "temp", "stdev", "year", target).count() == n
-    after = table.latest_commit(spark, target)["partitions"]
-    assert len(after) == 2 and first.items() <= after.items()
+    spark.createDataFrame([("x",)], "other string").write.parquet(f"{target}/notes")
+    replace_table(spark.createDataFrame([("z", 0), ("y", 0)], "k string, n int"), target)
+    for _ in range(2):
+        assert _rows(replace_table(spark.createDataFrame([("a", 1)], "k string, n int"), target)) == [("a", 1)]
+    assert spark.read.parquet(f"{target}/notes").count() == 1
+    assert replace_table(spark.createDataFrame([], "k string, n int"), target).columns == ["k", "n"]
+
+
+def test_inventory_file_loaded_twice_leaves_one_copy(spark, small_dir, scratch):
+    inventory = spark.read.parquet(os.path.join(small_dir, "station_inventory.parquet"))
+    csv, target = os.path.join(scratch, "csv"), os.path.join(scratch, "inventory")
+    inventory.coalesce(1).write.option("header", "true").csv(csv)
+    replace_table(inventory.limit(5), target)
+    loads.load_inventory(spark, csv, target)
+    got = loads.load_inventory(spark, csv, target)
+    assert got.columns == inventory.columns and _rows(got) == _rows(inventory)

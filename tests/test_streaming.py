@@ -14,7 +14,6 @@ from rowcompare import diff_rows
 from wxframe.operators import daily, quality, stats, words
 from wxframe.operators.current import current_reports
 from wxframe.schema import READINGS_COLUMNS
-from wxframe.sinks.table import read as read_current
 from wxframe.streaming import jobs
 
 N_FILES = 4
@@ -67,7 +66,7 @@ def _twice(spark, landing, tmp_path, start):
 def test_yearly_means_after_restart(spark, landing, tmp_path):
     target, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     src = _twice(spark, landing, tmp_path, lambda s: jobs.yearly_means(s, target, ckpt))
-    _same(read_current(spark, target), stats.period_stat(src, "temp", "avg", "year", ordered=False))
+    _same(jobs.read_yearly_means(spark, target), stats.period_stat(src, "temp", "avg", "year", ordered=False))
 
 
 def test_dedup_after_restart(spark, landing, tmp_path):
@@ -79,7 +78,7 @@ def test_dedup_after_restart(spark, landing, tmp_path):
 def test_current_state_after_restart(spark, landing, tmp_path):
     target, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     src = _twice(spark, landing, tmp_path, lambda s: jobs.current_state(s, target, ckpt))
-    got = read_current(spark, target)
+    got = jobs.read_current(spark, target)
     want = current_reports(src).select(*READINGS_COLUMNS)
     # Distinct versions tied on the latest arrival may differ; keys and
     # arrival times may not.
@@ -100,7 +99,7 @@ def test_quarantine_after_restart(spark, landing, tmp_path):
 def test_daily_summary_after_restart(spark, landing, tmp_path):
     cur, summ, ckpt = str(tmp_path / "cur"), str(tmp_path / "sum"), str(tmp_path / "c")
     src = _twice(spark, landing, tmp_path, lambda s: jobs.daily_summaries(s, cur, summ, ckpt))
-    got = read_current(spark, summ)
+    got = jobs.read_daily_summaries(spark, summ)
     want = daily.daily_summary(src)
     _same(got.select("id", "date", "n_reports"), want.select("id", "date", "n_reports"))
 
@@ -117,7 +116,7 @@ def test_word_counts_after_restart(spark, tmp_path):
         for f in staged.glob("*.parquet"):
             (watched / f"h{h}-{f.name}").write_bytes(f.read_bytes())
         _run(jobs.word_counts(jobs.lines_stream(spark, str(watched), max_files_per_trigger=1), target, ckpt))
-    _same(read_current(spark, target), words.word_count(lines_src))
+    _same(jobs.read_word_counts(spark, target), words.word_count(lines_src))
 
 
 def test_daily_summary_moves_a_corrected_report_to_its_new_day(spark, tmp_path):
@@ -136,7 +135,7 @@ def test_daily_summary_moves_a_corrected_report_to_its_new_day(spark, tmp_path):
         spark.createDataFrame(rows, READINGS_SCHEMA).coalesce(1).write.parquet(str(tmp_path / f"f{i}"))
         _offer_folder(tmp_path / f"f{i}", watched, f"f{i}")
         _run(jobs.daily_summaries(jobs.report_stream(spark, str(watched)), cur, summ, ckpt))
-    got = [(r.date, r.n_reports, r.temp_mean) for r in read_current(spark, summ).collect()]
+    got = [(r.date, r.n_reports, r.temp_mean) for r in jobs.read_daily_summaries(spark, summ).collect()]
     assert got == [(dt.date(2020, 1, 2), 1, 41.0)]
 
 

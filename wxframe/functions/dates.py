@@ -44,8 +44,3 @@ def utc_month(ts: str | Column) -> Column:
     """yyyymm of a timestamp's UTC date as an integer (202401 for January 2024)."""
     d = utc_date(ts)
     return F.year(d) * 100 + F.month(d)
-
-
-def utc_year(ts: str | Column) -> Column:
-    """Year of a timestamp's UTC date, whatever the session time zone."""
-    return F.year(utc_date(ts))

@@ -12,17 +12,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wxframe.functions.dates import utc_year
-
 KEY = ("id", "observed_at")
 
 
-# Tables of current reports are partitioned by the UTC year of observation, a
-# function of the key. Late reports reach back about a year, so a batch touches
-# one or two years; finer partitions would multiply small files.
-CURRENT_PARTITIONS = (("year", lambda: utc_year("observed_at")),)
-
-
 def current_reports(readings: DataFrame, columns: Sequence[str] | None = None, already_current: bool = False) -> DataFrame:
     """Latest version per (id, observed_at), carrying ``columns`` (all by default).
 

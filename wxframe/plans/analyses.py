@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxframe.operators import climate, daily, distribution, gaps, inventory, quality, regression, registry, requests, series, spatial, words
 from wxframe.session import new_location
-from wxframe.sinks import table
+from wxframe.sinks.keyed import add_batch, read_newest
 from wxframe.sources.tables import read_table
 
 
@@ -250,8 +250,8 @@ def serve_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     valid = requests.validate(_t(spark, data_dir, "requests"), _t(spark, data_dir, "stations"))
     answers = requests.answer(valid, _t(spark, data_dir, "readings"))
     target = new_location(spark, "request_results")
-    spec = (("bucket", lambda: table.hash_bucket(["request_id"], 8)),)
-    return table.merge(spark, answers, target, ["request_id", "year", "month"], spec, unique_updates=True)
+    add_batch(answers, target)
+    return read_newest(spark, target, ["request_id", "year", "month"])
 
 
 # Regression.

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wxframe.operators import quality, words
-from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
+from wxframe.operators.current import KEY, current_reports
 from wxframe.operators.registry import repaired_codes
 from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS, REPAIRED_SCHEMA, VALIDATED_SCHEMA
 from wxframe.session import new_location
-from wxframe.sinks import table
-from wxframe.sinks.files import write_text_report
+from wxframe.sinks.files import replace_partitions, replace_table, write_text_report
+from wxframe.sinks.keyed import add_batch, read_newest
 from wxframe.sources.files import read_csv, read_lines
 from wxframe.sources.tables import read_table
 
@@ -43,12 +43,10 @@ def merge_current(spark: SparkSession, batch: DataFrame, target: str) -> DataFra
     """Merge a batch of reports into the current-state table keyed by (id,
     observed_at): per key the row with the greatest ``ingested_at`` wins, an
     arriving row replacing a stored one on equal ``ingested_at``. The batch is
-    reduced to its own latest versions first, so the merge shuffles at most
-    one row per key and batch."""
-    latest = current_reports(batch).select(*READINGS_COLUMNS)
-    return table.merge(
-        spark, latest, target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], unique_updates=True, layers=table.LAYERS
-    )
+    reduced to its own latest versions first, so at most one row per key and
+    batch is stored."""
+    add_batch(current_reports(batch).select(*READINGS_COLUMNS), target)
+    return read_newest(spark, target, KEY, ["ingested_at"])
 
 
 def latest_reading_version(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -114,15 +112,11 @@ def repaired_feed_load(spark: SparkSession, data_dir: str) -> DataFrame:
 # Partitioned load.
 
 
-MONTH_PARTITIONS = (("year", "year"), ("month", "month"))
-
-
 def load_partitioned(spark: SparkSession, readings: DataFrame, target: str) -> DataFrame:
     """Load reports into the table ``target`` partitioned into folders by
     delivered year and month (NULL in its own folder), replacing only the
-    (year, month) partitions present in ``readings``. Returns the table;
-    ``table.read(spark, target, year=2020, month=1)`` opens one month only."""
-    return table.replace_partitions(spark, readings.select(*READINGS_COLUMNS), target, MONTH_PARTITIONS)
+    (year, month) partitions present in ``readings``. Returns the table."""
+    return replace_partitions(readings.select(*READINGS_COLUMNS), target, "year", "month")
 
 
 def readings_partitioned_load(spark: SparkSession, data_dir: str, runs: int = 1) -> DataFrame:
@@ -142,7 +136,7 @@ def load_inventory(spark: SparkSession, csv_paths: str | Sequence[str], target:
     """Read the headered inventory file under its declared types (station
     halves as text, so leading zeros stay) and replace the inventory table's
     content with it. Returns the table as read back."""
-    return table.replace(spark, read_csv(spark, csv_paths, INVENTORY_SCHEMA), target)
+    return replace_table(read_csv(spark, csv_paths, INVENTORY_SCHEMA), target)
 
 
 # Word count of the station notes.

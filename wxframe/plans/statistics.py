@@ -3,6 +3,7 @@ tables, the feature table, and summaries for publishing."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,11 +14,13 @@ from wxframe.operators import features as feat
 from wxframe.operators import stats
 from wxframe.operators.registry import station_details
 from wxframe.session import new_location
-from wxframe.sinks import table
-from wxframe.sinks.files import append_table
+from wxframe.sinks.files import append_table, replace_partitions
+from wxframe.sinks.keyed import add_batch, read_newest
 from wxframe.sources.files import read_columns, read_csv, read_observations
 from wxframe.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
 RESULT_KEYS = ("measure", "statistic", "grain", "year", "month", "inventoryId")
 
 
@@ -66,6 +69,13 @@ def run_period_statistic(
     return result
 
 
+def _own_columns(spark: SparkSession, paths: str | Sequence[str], periods: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Station id, periods and measures of any headered CSV files; unreadable numbers are NULL."""
+    text = read_columns(spark, paths, ["id", *periods, *measures])
+    number = lambda c, kind: F.col(f"`{c}`").try_cast(kind).alias(c)
+    return text.select("id", *[number(c, "int") for c in periods], *[number(c, "double") for c in measures])
+
+
 def file_statistics(
     spark: SparkSession,
     paths: str | Sequence[str],
@@ -83,10 +93,7 @@ def file_statistics(
     statistic at the two targets, in the format the caller chooses. Returns both
     tables as (statistic, year, month, inventoryId, value).
     """
-    keys = ["id", "year", *(["month"] if "month" in grains else [])]
-    text = read_columns(spark, paths, [*keys, measure])
-    number = lambda c, kind: F.col(f"`{c}`").try_cast(kind).alias(c)
-    obs = text.select("id", *[number(k, "int") for k in keys[1:]], number(measure, "double"))
+    obs = _own_columns(spark, paths, ["year", *(["month"] if "month" in grains else [])], [measure])
     tables = []
     for stat, target in (("avg", averages_target), ("stdev", deviations_target)):
         for grain in grains:
@@ -154,14 +161,27 @@ def feature_vectors(spark: SparkSession, data_dir: str, measure: str = "temp", a
 
 
 def feature_table_row_count(
-    spark: SparkSession, data_dir: str, measure: str = "temp", aux: str = "dewp", paths: Sequence[str] | None = None
+    spark: SparkSession, data_dir: str, measure: str = "temp", aux: str = "dewp", paths: Sequence[str] | None = None, fmt: str = "parquet"
 ) -> DataFrame:
     """Row count of the feature table built from the listed observation files
-    (by default the readings table). Nothing is stored."""
-    obs = load_observations(spark, list(paths) if paths else [f"{data_dir}/readings.parquet"])
+    (by default the readings table). With ``fmt="csv"`` these are any headered files
+    with the columns id, year, ``measure`` and ``aux``. Nothing is stored."""
+    if paths and fmt == "csv":
+        obs = _own_columns(spark, paths, ["year"], [measure, aux])
+    else:
+        obs = load_observations(spark, list(paths) if paths else [f"{data_dir}/readings.parquet"], fmt)
     return feat.row_count(feat.feature_table(obs, measure, aux))
 
 
+def file_feature_table(spark: SparkSession, paths: str | Sequence[str], measure: str, aux: str) -> DataFrame:
+    """The feature table of any headered CSV files with the columns id, year,
+    ``measure`` and ``aux``, its vector as an array. The row count is logged,
+    nothing is stored."""
+    table = feat.feature_table(_own_columns(spark, paths, ["year"], [measure, aux]), measure, aux)
+    logger.info("feature table of %s on %s: %d rows", measure, aux, feat.row_count(table).first().n_rows)
+    return feat.features_as_array(table)
+
+
 def period_results_append(spark: SparkSession, data_dir: str, measure: str = "temp") -> DataFrame:
     """Append the yearly and then the monthly means to one results table and
     read the mixed-grain table back under one schema (``mergeSchema``)."""
@@ -186,16 +206,11 @@ def _result_rows(obs: DataFrame, measure: str, stat: str, grain: str) -> DataFra
     )
 
 
-# One partition per statistic job: a job's rerun rewrites its own rows only.
-RESULT_PARTITIONS = (("job", lambda: F.crc32(F.concat_ws("/", "measure", "statistic", "grain"))),)
-
-
 def upsert_statistic(spark: SparkSession, obs: DataFrame, measure: str, stat: str, grain: str, target: str) -> DataFrame:
-    """Merge one statistic job's rows into the keyed results table (partitioned
-    by job): a row whose (measure, statistic, grain, year, month,
-    inventoryId) exists replaces it."""
-    rows = _result_rows(obs, measure, stat, grain)
-    return table.merge(spark, rows, target, RESULT_KEYS, RESULT_PARTITIONS, unique_updates=True)
+    """Merge one statistic job's rows into the keyed results table: a row
+    replaces the one with its measure, statistic, grain, year, month and station."""
+    add_batch(_result_rows(obs, measure, stat, grain), target)
+    return read_newest(spark, target, RESULT_KEYS)
 
 
 def results_upsert(spark: SparkSession, data_dir: str, measure: str = "temp", runs: int = 2) -> DataFrame:
@@ -245,7 +260,7 @@ def station_yearly_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "temp_max",
     )
     target = new_location(spark, "station_yearly_report")
-    return table.replace_partitions(spark, report, target, (("year", "year"),))
+    return replace_partitions(report, target, "year")
 
 
 def key_projection(spark: SparkSession, data_dir: str) -> DataFrame:

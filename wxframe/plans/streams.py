@@ -7,7 +7,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wxframe.session import new_location
-from wxframe.sinks.table import read as read_current
 from wxframe.sources.tables import read_table, stream_source
 from wxframe.streaming import jobs
 
@@ -26,7 +25,7 @@ def streaming_yearly_means(spark: SparkSession, data_dir: str, measure: str = "t
     """Yearly mean per station maintained from the report stream."""
     target, ckpt = new_location(spark, "yearly_means"), new_location(spark, "yearly_means_ckpt")
     _run(jobs.yearly_means(_readings_stream(spark, data_dir), target, ckpt, measure))
-    return read_current(spark, target)
+    return jobs.read_yearly_means(spark, target)
 
 
 def streaming_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +39,7 @@ def streaming_current_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current-state table maintained from the report stream."""
     target, ckpt = new_location(spark, "current_reports"), new_location(spark, "current_reports_ckpt")
     _run(jobs.current_state(_readings_stream(spark, data_dir), target, ckpt))
-    return read_current(spark, target)
+    return jobs.read_current(spark, target)
 
 
 def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +47,7 @@ def streaming_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     target, ckpt = new_location(spark, "word_counts"), new_location(spark, "word_counts_ckpt")
     stream = jobs.lines_stream(spark, stream_source(spark, data_dir, "text_lines"))
     _run(jobs.word_counts(stream, target, ckpt))
-    return read_current(spark, target)
+    return jobs.read_word_counts(spark, target)
 
 
 def streaming_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,4 +65,4 @@ def streaming_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     current, summary = new_location(spark, "current_daily"), new_location(spark, "daily_summary")
     ckpt = new_location(spark, "daily_summary_ckpt")
     _run(jobs.daily_summaries(_readings_stream(spark, data_dir), current, summary, ckpt))
-    return read_current(spark, summary)
+    return jobs.read_daily_summaries(spark, summary)

@@ -1,7 +1,7 @@
-"""Writers: append-only result tables, text reports and committed tables
-(replace, partition replace, keyed merge) that never delete earlier data."""
+"""Writers: append-only result tables, replaced tables and partitions, tables
+keyed by row, and text reports."""
 
-from wxframe.sinks.files import append_table, write_text_report
-from wxframe.sinks.table import merge, read, replace, replace_keys, replace_partitions
+from wxframe.sinks.files import append_table, replace_partitions, replace_table, write_text_report
+from wxframe.sinks.keyed import add_batch, read_newest
 
-__all__ = ["append_table", "write_text_report", "merge", "read", "replace", "replace_keys", "replace_partitions"]
+__all__ = ["append_table", "replace_partitions", "replace_table", "write_text_report", "add_batch", "read_newest"]

@@ -1,8 +1,15 @@
-"""Append-only result tables and text reports in any format Spark writes."""
+"""Result tables and text reports, written by Spark's own writers.
+
+Appending works on any target. Replacing deletes what it replaces, so it only
+ever touches folders that these functions name themselves: ``content`` of a
+replaced table, and the partition folders of a partitioned one.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+CONTENT = "content"
 
 
 def append_table(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
@@ -10,6 +17,29 @@ def append_table(df: DataFrame, target: str, fmt: str = "parquet", **options: st
     df.write.format(fmt).options(**options).mode("append").save(target)
 
 
+def replace_table(df: DataFrame, target: str) -> DataFrame:
+    """Make ``df`` the whole content of the table at ``target`` and return the
+    table as read back; reruns leave one copy."""
+    df.write.mode("overwrite").parquet(f"{target}/{CONTENT}")
+    return df.sparkSession.read.parquet(f"{target}/{CONTENT}")
+
+
+def replace_partitions(df: DataFrame, target: str, *by: str) -> DataFrame:
+    """Replace exactly the partitions of ``target`` (folders by the values of
+    ``by``) that occur in ``df`` and return the table as read back. A filter on
+    these columns opens the matching folders only."""
+    # Rows of one partition come together, so it gets few files; adaptive
+    # execution splits those that are too large over several tasks.
+    rows = df.hint("rebalance", *by)
+    rows.write.option("partitionOverwriteMode", "dynamic").mode("overwrite").partitionBy(*by).parquet(target)
+    return read_partitions(df.sparkSession, target, df)
+
+
+def read_partitions(spark: SparkSession, target: str, like: DataFrame) -> DataFrame:
+    """The partitioned table at ``target`` with the columns and types of ``like``."""
+    return spark.read.schema(like.schema).parquet(target).select(*like.columns)
+
+
 def write_text_report(lines: DataFrame, target: str) -> None:
     """Write a one-column string DataFrame as text files under a new folder
     ``target``, one line per row, each ended by ``\\n``. An existing folder is

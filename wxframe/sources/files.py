@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -48,14 +49,21 @@ def read_csv(
 def read_columns(spark: SparkSession, paths: str | Sequence[str], columns: Sequence[str]) -> DataFrame:
     """The named text columns of any headered CSV files, found by header in any
     case. Every listed path may have a header of its own; the files below one
-    path must share theirs. A missing column raises."""
+    path must share theirs. Paths with the same header are read by one scan. A
+    missing column or path raises."""
+    read = lambda some: spark.read.options(header="true", sep=",", enforceSchema="false").csv(some)
+    by_header: dict[tuple[str, ...], list[str]] = {}
+    listed = _paths(paths)
+    with ThreadPoolExecutor(16) as pool:  # each only reads a first line
+        for path, header in zip(listed, pool.map(lambda p: tuple(read(p).columns), listed), strict=True):
+            by_header.setdefault(header, []).append(path)
     found = None
-    for path in _paths(paths):
-        part = spark.read.options(header="true", sep=",", enforceSchema="false").csv(path)
-        names = {c.lower(): c for c in part.columns}
-        missing = [c for c in columns if c not in part.columns and c.lower() not in names]
+    for header, some in by_header.items():
+        part = read(some)
+        names = {c.lower(): c for c in header}
+        missing = [c for c in columns if c not in header and c.lower() not in names]
         if missing:
-            raise ValueError(f"{path}: no column {', '.join(missing)}; available: {part.columns}")
+            raise ValueError(f"{some[0]}: no column {', '.join(missing)}; available: {', '.join(header)}")
         part = part.select(*[part[f"`{c if c in part.columns else names[c.lower()]}`"].alias(c) for c in columns])
         found = part if found is None else found.unionByName(part)
     return found

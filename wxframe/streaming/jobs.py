@@ -1,18 +1,17 @@
 """Structured Streaming versions of the incremental jobs.
 
 Every job reads its input as a file stream, keeps its progress (and, where
-needed, its aggregation state) in a checkpoint folder, and writes through
-either the exactly-once file sink or a ``foreachBatch`` function that commits
-version ``batch_id`` of a committed table (``wxframe.sinks.table``), so a
-stopped job restarts from its checkpoint without losing or repeating rows
-and a replayed batch changes nothing. Late rows are never dropped: none of these
-jobs sets a watermark, because each of them keeps revising its results
-however late a row arrives.
+needed, its state) in a checkpoint folder, and writes either through the
+exactly-once file sink or as batch ``batch_id`` of a keyed table
+(``wxframe.sinks.keyed``). A stopped job restarts from its checkpoint without
+losing or repeating rows, and a replayed batch replaces its own folder. Late rows
+are never dropped: these jobs keep revising their results however late a row
+arrives.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -20,9 +19,9 @@ from pyspark.sql.streaming import StreamingQuery
 from wxframe.functions.dates import local_date
 from wxframe.functions.measures import measure_value
 from wxframe.operators import daily, quality, words
-from wxframe.operators.current import CURRENT_PARTITIONS, KEY, current_reports
+from wxframe.operators.current import KEY, current_reports
 from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA, VALIDATED_SCHEMA
-from wxframe.sinks import table
+from wxframe.sinks.keyed import BATCH, add_batch, latest_per_key, read_batches, read_newest
 
 TEXT_LINES_SCHEMA = T.StructType(
     [
@@ -71,18 +70,17 @@ def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
 
 def yearly_means(stream: DataFrame, target: str, checkpoint: str, measure: str = "temp", available_now: bool = True) -> StreamingQuery:
     """Running yearly mean of ``measure`` per (year, station) kept in the keyed
-    table ``target`` (partitioned by year). The sums and counts live in the
-    stream's state store; each batch merges the groups it changed."""
-    spark = stream.sparkSession
+    table ``target`` (``read_yearly_means``). The sums and counts live in the
+    stream's state store; each batch adds the groups it changed."""
     agg = stream.groupBy(F.col("year"), F.col("id").alias("inventoryId")).agg(
         F.avg(measure_value(stream.schema, measure)).alias("avg")
     )
+    add = lambda batch, batch_id: add_batch(batch, target, batch_id)
+    return _start(agg.writeStream.outputMode("update").foreachBatch(add), checkpoint, available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spec = (("year", "year"),)
-        table.merge(spark, batch, target, ["year", "inventoryId"], spec, version=batch_id, unique_updates=True, layers=table.LAYERS)
 
-    return _start(agg.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+def read_yearly_means(spark: SparkSession, target: str) -> DataFrame:
+    return read_newest(spark, target, ["year", "inventoryId"])
 
 
 def _fingerprint(cols: list[str]):
@@ -107,39 +105,26 @@ def distinct_rows(stream: DataFrame, target: str, checkpoint: str, available_now
 
 def current_state(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Merge each batch into the current-state table keyed by (id,
-    observed_at) and partitioned by UTC year of observation; a row replaces
-    the stored one when its ``ingested_at`` is greater or equal. A batch writes
-    its own rows only, until a year has ``table.LAYERS`` layers."""
-    spark = stream.sparkSession
+    observed_at), see ``read_current``; a row replaces the stored one when its
+    ``ingested_at`` is greater or equal."""
+    add = lambda batch, batch_id: add_batch(current_reports(batch).select(*READINGS_COLUMNS), target, batch_id)
+    return _start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        latest = current_reports(batch).select(*READINGS_COLUMNS)
-        table.merge(
-            spark,
-            latest,
-            target,
-            list(KEY),
-            CURRENT_PARTITIONS,
-            ["ingested_at"],
-            version=batch_id,
-            unique_updates=True,
-            layers=table.LAYERS,
-        )
-
-    return _start(stream.writeStream.foreachBatch(merge), checkpoint, available_now)
-
-
-def word_counts(stream: DataFrame, target: str, checkpoint: str, buckets: int = 16, available_now: bool = True) -> StreamingQuery:
-    """Running word counts of arriving lines, merged into the keyed table
-    ``target`` (one row per word, hash-bucketed by word)."""
-    spark = stream.sparkSession
+
+def read_current(spark: SparkSession, target: str) -> DataFrame:
+    return read_newest(spark, target, KEY, ["ingested_at"])
+
+
+def word_counts(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Running word counts of arriving lines in the keyed table ``target``
+    (``read_word_counts``), one row per word."""
     counts = words.tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
-    spec = (("bucket", lambda: table.hash_bucket(["word"], buckets)),)
+    add = lambda batch, batch_id: add_batch(batch, target, batch_id)
+    return _start(counts.writeStream.outputMode("update").foreachBatch(add), checkpoint, available_now)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        table.merge(spark, batch, target, ["word"], spec, version=batch_id, unique_updates=True, layers=table.LAYERS)
 
-    return _start(counts.writeStream.outputMode("update").foreachBatch(merge), checkpoint, available_now)
+def read_word_counts(spark: SparkSession, target: str) -> DataFrame:
+    return read_newest(spark, target, ["word"])
 
 
 def validated(stream: DataFrame, stations: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -160,44 +145,40 @@ def read_validated(spark: SparkSession, target: str, outcome: str) -> DataFrame:
     return spark.read.schema(VALIDATED_SCHEMA).parquet(target).where(F.col("outcome") == outcome).drop("outcome")
 
 
-DAY_PARTITIONS = (("year", lambda: F.year("date")),)
-
-
 def daily_summaries(stream: DataFrame, current_target: str, summary_target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the per-station daily summary while reports, late rows and
-    corrections arrive. Each batch is merged into a current-state table; the
-    days it touches (the new rows' days and the days of the versions they
-    replace) are recomputed from that table and replaced in the summary. Only the
-    years that the batch's keys and days fall in are read.
-    Both tables commit version ``batch_id`` built on the commit before it, so
-    a replayed batch recomputes the same result."""
+    """Maintain the per-station daily summary (``read_daily_summaries``) while
+    reports, late rows and corrections arrive.
+
+    Each batch is added to a current-state table. The days it touches, those of the
+    new rows and of the versions they replace, are summarised anew from all
+    reports that ever had a version on them. A day left without reports gets a row
+    without a count."""
     spark = stream.sparkSession
     day = local_date("year", "month", "day")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.where(F.col("id").isNotNull()).persist()
-        try:
-            before = table.read_around(spark, current_target, batch, CURRENT_PARTITIONS, before=batch_id)
-            touched = batch.select("id", day.alias("date"))
-            if before is not None:
-                replaced = before.join(batch.select(*KEY).distinct(), list(KEY), "left_semi").select("id", day.alias("date"))
-                touched = touched.unionByName(replaced)
-            touched = touched.where(F.col("date").isNotNull()).distinct().persist()
-            latest = current_reports(batch).select(*READINGS_COLUMNS)
-            now = table.merge(
-                spark, latest, current_target, list(KEY), CURRENT_PARTITIONS, ["ingested_at"], version=batch_id, unique_updates=True
-            )
-            # A few years, which the scan compares with its files' value ranges.
-            years = [r[0] for r in touched.select(F.year("date")).distinct().collect()]
-            rows = now.where(F.col("year").isin(years)).withColumn("_d", day).join(touched.withColumnRenamed("date", "_d"), ["id", "_d"], "left_semi").drop("_d")
-            table.replace_keys(spark, summary_target, touched, daily.summarise_days(rows), ["id", "date"], DAY_PARTITIONS, version=batch_id)
-            touched.unpersist()
-        finally:
-            batch.unpersist()
+        latest = current_reports(batch).select(*READINGS_COLUMNS).persist()
+        add_batch(latest, current_target, batch_id)
+        stored = read_batches(spark, current_target, batch_id).withColumn("date", day)
+        # Narrows the scan to the files and row groups of these times.
+        first, last = latest.agg(F.min("observed_at"), F.max("observed_at")).first()
+        near = stored.where(F.col("observed_at").between(first, last))
+        touched = near.join(latest.select(*KEY), list(KEY), "left_semi").select("id", "date").where("date is not null").distinct().persist()
+        first, last = touched.agg(F.min("date"), F.max("date")).first()
+        keys = stored.where(F.col("date").between(first, last)).join(touched, ["id", "date"], "left_semi").select(*KEY).distinct()
+        now = latest_per_key(stored.join(keys, list(KEY), "left_semi"), KEY, ["ingested_at", BATCH]).drop(BATCH)
+        days = daily.summarise_days(now.join(touched, ["id", "date"], "left_semi").drop("date"))
+        add_batch(touched.join(days, ["id", "date"], "left"), summary_target, batch_id)
+        touched.unpersist()
+        latest.unpersist()
 
     return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
+def read_daily_summaries(spark: SparkSession, target: str) -> DataFrame:
+    return read_newest(spark, target, ["id", "date"]).where("n_reports is not null")
+
+
 def load_new_units(
     stream: DataFrame,
     target: str,
@@ -211,38 +192,34 @@ def load_new_units(
 
     The file stream remembers which files it has read in its checkpoint. A
     unit may be spread over several files and batches; it may also be delivered
-    again under a new path. The two are told apart by content: the ledger keeps
-    row count and digest of every (unit, file) loaded, and a file that repeats
-    one of them for the same unit is left out, any other is loaded.
-
-    A batch commits its rows as partition ``batch_id`` of the committed table
-    ``target``, then its ledger entries as the same partition of ``ledger``. A
-    replayed batch replaces its own partitions, so a stop between the two
-    commits neither loses nor repeats rows.
+    again under new paths. The two are told apart by content: the ledger keeps row
+    count and digest of every (unit, file) loaded. Equal files of one unit are
+    all loaded when they come in one batch; later ones count as delivered again,
+    up to the number loaded before.
+
+    A batch writes its rows to a folder of its own, then its ledger entries. A
+    replayed batch replaces both, so a stop between the two neither loses nor
+    repeats rows.
     """
     spark = stream.sparkSession
     cols = stream.columns
-    spec = (("batch", "_batch"),)
-    content = [F.count(F.lit(1)).alias("_rows"), F.sum(F.xxhash64(*cols).cast("decimal(20,0)")).alias("_digest")]
+    content = [F.count(F.lit(1)).alias("rows"), F.sum(F.xxhash64(*cols).cast("decimal(20,0)")).alias("digest")]
+    same = Window.partitionBy("unit", "rows", "digest").orderBy("file")
 
     def load(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        try:
-            files = batch.groupBy(unit_col, "_file").agg(*content)
-            new = files.groupBy(unit_col, "_rows", "_digest").agg(F.min("_file").alias("_file"))
-            done = table.read(spark, ledger)
-            if done is not None:
-                earlier = done.where(F.col("_batch") < batch_id).select(unit_col, "_rows", "_digest").distinct()
-                same = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in (unit_col, "_rows", "_digest")]
-                new = new.alias("n").join(earlier.alias("e"), same, "left_anti")
-            new = new.withColumn("_batch", F.lit(batch_id)).persist()
-            chosen = new.select(F.col(unit_col).alias("_unit"), F.col("_file").alias("_path"))
-            rows = batch.join(chosen, F.col(unit_col).eqNullSafe(F.col("_unit")) & (F.col("_file") == F.col("_path")), "left_semi")
-            table.replace_partitions(spark, rows.select(*cols).withColumn("_batch", F.lit(batch_id)), target, spec)
-            table.replace_partitions(spark, new, ledger, spec)
-            new.unpersist()
-        finally:
-            batch.unpersist()
+        files = batch.groupBy(F.col(unit_col).alias("unit"), F.col("_file").alias("file")).agg(*content)
+        files = files.withColumn("copy", F.row_number().over(same))
+        if batch_id:
+            earlier = read_batches(spark, ledger, batch_id - 1).groupBy("unit", "rows", "digest").agg(F.max("copy").alias("loaded"))
+            matches = [F.col(f"n.{c}").eqNullSafe(F.col(f"e.{c}")) for c in ("unit", "rows", "digest")]
+            files = files.alias("n").join(earlier.alias("e"), matches, "left").where("loaded is null or copy > loaded").select("n.*")
+        new = files.persist()
+        rows = batch.join(new, F.col(unit_col).eqNullSafe(F.col("unit")) & (F.col("_file") == F.col("file")), "left_semi")
+        add_batch(rows.select(*cols), target, batch_id)
+        add_batch(new, ledger, batch_id)
+        new.unpersist()
+        batch.unpersist()
 
     named = stream.withColumn("_file", F.input_file_name())
     return _start(named.writeStream.foreachBatch(load), checkpoint, available_now)
@@ -250,5 +227,4 @@ def load_new_units(
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
     """The rows loaded by ``load_new_units`` so far."""
-    df = table.read(spark, target)
-    return df.drop("_batch") if df is not None else None
+    return read_batches(spark, target).drop(BATCH)
