@@ -11,7 +11,7 @@ from wxframe.llm import pii
 ENTITIES = [
     "jo.reed+x@mail.example.com", "UND.34@MAIL7.EXAMPLE.COM", "10.0.201.7", "233.254.104.120", "+1 (136) 555-7479", "+49 30 1234 5678",
     "9807915762804490", "1234-5678-9012-3456", "078-05-1120", "04dbebab91ab85687d33eeaaf9ac699e1188f962", "9233A8ECF7C5B09FE5949719B6B82BC439E9329B",
-    "Mr. Ian Reed", "Mr. Reed", "Frau Meier", "Г-жа Анна Петрова", "DE89 3704 0044 0532 0130 00", "(212) 555-0147", "646-555-0199",
+    "Mr. Ian Reed", "Mr. Reed", "Frau Meier", "Г-жа Анна Петрова", "DE89 3704 0044 0532 0130 00", "2001:db8:0:1::8a2e:7334", "fe80:0:0:0:202:b3ff:fe1e:8329", "00:1b:44:11:3a:b7", "(212) 555-0147", "646-555-0199",
 ]
 
 
@@ -36,14 +36,40 @@ def test_replacements(spark):
     line = text[103][: text[103].index(" plain")]
     assert re.search(r"\+1 \(\d{3}\) \d{3}-\d{4} \+49 \d\d \d{4} \d{4} \d{16} \d{4}-\d{4}-\d{4}-\d{4} \d{3}-\d\d-\d{4} [0-9a-f]{40} [0-9A-F]{40} Mr\. ", line)
     given, surname, alone = re.search(r"Mr\. (\w+) (\w+) Mr\. (\w+) Frau", line).groups()
-    assert surname == alone and given in pii._GIVEN["latin", "m"]
-    assert re.search(r"Г-жа (\w+) [А-Я][а-я]+", line)[1] in pii._GIVEN["cyrillic", "f"]
+    assert surname == alone and given.endswith(tuple(pii._ENDINGS["latin"]["m"]))
+    assert re.search(r"Г-жа (\w+) [А-Я][а-я]+", line)[1].endswith(tuple(pii._ENDINGS["cyrillic"]["f"]))
     for i, before in rows[:80]:  # everything between entities is untouched, equal entities stay equal
         known = sorted(ENTITIES, key=len, reverse=True)
         pattern = "(.+?)".join(map(re.escape, re.split("|".join(map(re.escape, known)), before)))
         assert re.fullmatch(pattern, text[i], re.S)
 
 
+# Texts with made-up people, each word of whose names stands in braces.
+PEOPLE = [
+    "Mr {McDonald} and Mr {O'Brien} met Mrs {Smith}-{Jones}.", "Mr {Ian} {Reed} came; later {Reed} left and {Ian} {Reed} wrote. {REED}'s reeds stayed.",
+    "Dr {Anna} {Moor}, Prof {Karl} {Lind} and Prof. Dr. {Eva} {Lind}", "Mr {J.} {Stone} (also {J.} {Stone}), Mr. {Ian} van {Reed}, Frau {Maria} von der {Heide}",
+    "Г-н {Иван} {Петров} и {Петров}; the {Petrov} case of Mr {Petrov}", "Mr Miss and the Dr say a::b std::string at 12:30:45",
+]
+
+
+def test_names_everywhere(spark):
+    texts = [re.sub("[{}]", "", t) for t in PEOPLE] + [f"Mr {g} Reed" for g in sorted({f"{a}{b}" for a in "ABCDEF" for b in ("lan", "ob", "ric", "eo", "udo", "xel")})] + ["Mr Reed"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.text for r in pii.anonymise(docs, "key").collect()}
+    new: dict[str, str] = {}
+    for i, marked in enumerate(PEOPLE):
+        words = re.findall(r"\{(.+?)\}", marked)
+        pattern = r"([\w.]+)".join(re.escape(p) for p in re.split(r"\{.+?\}", marked))
+        found = re.fullmatch(pattern, got[i])
+        assert found, (marked, got[i])
+        for word, drawn in zip(words, found.groups(), strict=True):
+            assert drawn.lower() != word.lower() and drawn.isupper() == word.isupper()
+            assert new.setdefault(word.lower(), drawn.lower()) == drawn.lower()
+    assert len(set(new.values())) == len(new)
+    people = [got[i].split() for i in range(len(PEOPLE), len(texts))]
+    assert {p[-1] for p in people} == {new["reed"].capitalize()} and len({tuple(p) for p in people}) == 37
+
+
 def test_distinct_values_stay_distinct(spark):
     rng = random.Random(2)
     values = {f"{a}.{b}.0.{c}" for a in range(1, 9) for b in range(9) for c in range(9)} | {f"Mr. {''.join(rng.choices('AB'))}{''.join(rng.choices('ab', k=8))}" for _ in range(300)}

@@ -74,9 +74,9 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizer: str | None = No
     return decoded.select("doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def anonymous_documents(spark: SparkSession, data_dir: str, key: str = "documents") -> DataFrame:
+def anonymous_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents with personal data replaced by surrogates."""
-    return pii.anonymise(read_table(spark, data_dir, "documents"), key).select("doc_id", "text", "lang", "source")
+    return pii.anonymise(read_table(spark, data_dir, "documents"), pii.configured_key(spark)).select("doc_id", "text", "lang", "source")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
