@@ -40,7 +40,7 @@ def without_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 def anonymous(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Replace personal data by surrogates."""
-    return pii.anonymise(docs, "corpus").withColumn("n_chars", F.length("text").cast("long"))
+    return pii.anonymise(docs, pii.configured_key(spark)).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
