@@ -67,3 +67,12 @@ def test_short_items_and_scripts_without_spaces(spark):
     items = ["Who wrote Hamlet?", "What is 3 + 4?", "小明有3个苹果,又买了5个苹果。他现在有几个苹果?", "水的化学式", "?"]
     docs = ["Quiz: who wrote hamlet? Nobody knows.", "Who wrote Faust?", "So what is 3 + 4?", "So what is 3 + 5?", "问题:小明有4个苹果,又买了6个苹果。他现在有几个苹果?请回答", "请写出水的化学式。", "今天天气很好,我们去公园。"]
     assert found(spark, docs, items) == [(0, 0), (2, 1), (4, 2), (5, 3)]
+
+
+def test_items_made_of_numbers(spark):
+    rng = random.Random(5)
+    numbers = lambda n: " ".join(str(rng.randint(1, 999)) for _ in range(n))
+    items = [f"Sort these numbers: {numbers(20)}" for _ in range(20)]
+    docs = [f"Rainfall by month: {numbers(40)}"] + [numbers(2000) for _ in range(20)]
+    docs += [f"{numbers(300)} sort these numbers {items[k].split(': ')[1]} {numbers(300)}" for k in range(3)]
+    assert found(spark, docs, items) == [(21, 0), (22, 1), (23, 2)]

@@ -9,6 +9,10 @@ of the item must correspond to one value in the document (the same one in a
 verbatim copy), which separates a re-parameterised question from text that
 only has the same pattern.
 
+A window says something only by its real words, so it needs three of them. Items
+that hardly have such windows, as they are short or made of numbers, are searched
+for as they are written, numbers included.
+
 DataFrame functions only.
 """
 
@@ -73,33 +77,77 @@ def _hash(mask: int, hashes: Column, at: Column) -> Column:
     return F.xxhash64(F.lit(mask), *[F.get(hashes, at + k) for k in range(WINDOW) if mask >> k & 1])
 
 
+def _place(mask: Column, at: Column, hashes: Column) -> Column:
+    """The window at ``at`` whose bits ``mask`` count, as at, lead, mask and hash:
+    the mask starts at its first bit, ``lead`` words into the window."""
+    lead = sum((F.when(mask % (2 << k) == 0, 1).otherwise(0) for k in range(WINDOW - 1)), F.lit(0))
+    short = F.floor(mask / F.pow(F.lit(2), lead)).cast("int")
+    value = F.coalesce(*[F.when(short == k, _hash(k, hashes, at + lead)) for k in range(1, FULL + 1, 2)])
+    return F.struct(at.alias("at"), lead.alias("lead"), short.alias("mask"), value.alias("window"))
+
+
+def _starts(words: Column) -> Column:
+    return F.when(F.size(words) > 0, F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)))).otherwise(F.array().cast("array<int>"))
+
+
 def _windows(items: DataFrame) -> DataFrame:
-    """``items`` (words, names, hashes) with ``w``: at, lead, mask and hash of their windows.
+    """``items`` (words, names, hashes) with the windows ``w`` of their templates.
 
-    Names are left out of the hash: ``mask`` has a bit per word that counts,
-    from the first such word on, ``lead`` words into the window. Windows with
-    fewer than MIN_FIXED such words say too little; an item that would lose
-    half of its windows that way keeps its names as plain words. An item shorter
-    than a window is one window of its own length.
+    Names are left out of the hash, and a window needs MIN_FIXED real words besides
+    names and placeholders. An item that would lose half of its windows that way
+    keeps its names as plain words; one that loses half of them even then has no
+    windows here.
     """
     # Written first, as the lambdas would compute the words again for every window.
-    items, words, names = items.checkpoint(), F.col("words"), F.col("names")
-    starts = F.when(F.size(words) > 0, F.sequence(F.lit(0), F.greatest(F.size(words) - WINDOW, F.lit(0)))).otherwise(F.array().cast("array<int>"))
-    whole = F.element_at(F.array(*[F.lit((1 << k) - 1) for k in range(1, WINDOW + 1)]), F.greatest(F.least(F.size(words), F.lit(WINDOW)), F.lit(1)))
-    bits = lambda i: sum((F.when(F.array_contains(names, F.get(words, i + k)), 0).otherwise(1 << k) for k in range(WINDOW)), F.lit(0))
-    masks = F.filter(F.transform(starts, lambda i: F.struct(i.alias("at"), bits(i).alias("bits"))), lambda m: F.bit_count(m["bits"]) >= MIN_FIXED)
-    items = items.withColumn("masks", masks).withColumn("named", (F.size(words) >= WINDOW) & (F.size("masks") * 2 > F.size(starts)))
-    items = items.withColumn("masks", F.when(F.col("named"), F.col("masks")).otherwise(F.transform(starts, lambda i: F.struct(i.alias("at"), whole.alias("bits")))))
-    items = items.withColumn("names", F.when(F.col("named"), names).otherwise(F.array().cast("array<string>")))
-    items = items.checkpoint()
+    items, words = items.checkpoint(), F.col("words")
+
+    def masks(names: Column) -> Column:
+        free = lambda i, k: F.array_contains(names, F.get(words, i + k))
+        bits = lambda i: sum((F.when(free(i, k), 0).otherwise(1 << k) for k in range(WINDOW)), F.lit(0))
+        real = lambda i: sum((F.when(free(i, k) | F.get(words, i + k).startswith("⟨"), 0).otherwise(1) for k in range(WINDOW)), F.lit(0))
+        enough = F.filter(_starts(words), lambda i: real(i) >= MIN_FIXED)
+        return F.when((F.size(words) >= WINDOW) & (F.size(enough) * 2 > F.size(_starts(words))), F.transform(enough, lambda i: F.struct(i.alias("at"), bits(i).alias("bits"))))
 
-    def window(m: Column) -> Column:
-        lead = sum((F.when(m["bits"] % (2 << k) == 0, 1).otherwise(0) for k in range(WINDOW - 1)), F.lit(0))
-        mask = F.floor(m["bits"] / F.pow(F.lit(2), lead)).cast("int")
-        value = F.coalesce(*[F.when(mask == k, _hash(k, F.col("hashes"), m["at"] + lead)) for k in range(1, FULL + 1, 2)])
-        return F.struct(m["at"].alias("at"), lead.alias("lead"), mask.alias("mask"), value.alias("window"))
+    none = F.array().cast("array<string>")
+    items = items.withColumn("named", masks(F.col("names"))).withColumn("masks", F.coalesce("named", masks(none)))
+    items = items.withColumn("names", F.when(F.col("named").isNotNull(), F.col("names")).otherwise(none)).where("masks is not null").checkpoint()
+    return items.withColumn("w", F.transform("masks", lambda m: _place(m["bits"], m["at"], F.col("hashes")))).drop("hashes", "masks", "named")
 
-    return items.withColumn("w", F.transform("masks", window)).drop("hashes", "masks", "named")
+
+def _plain_words(text: Column) -> Column:
+    """Words in lower case, numbers as they are."""
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}\p{M}]+"), "")
+
+
+def _as_written(items: DataFrame) -> DataFrame:
+    """``items`` (item, text) with the windows ``w`` of their plain words; of an
+    item shorter than a window there is one, of its own length."""
+    items = items.select("item", _plain_words(F.col("text")).alias("words")).where("size(words) > 0").withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))).checkpoint()
+    whole = F.element_at(F.array(*[F.lit((1 << k) - 1) for k in range(1, WINDOW + 1)]), F.least(F.size("words"), F.lit(WINDOW)))
+    return items.select("item", F.transform(_starts(F.col("words")), lambda i: _place(whole, i, F.col("hashes"))).alias("w"), F.size("words").alias("n_words")).withColumn("n_windows", F.size("w"))
+
+
+def _found(hashed: DataFrame, wanted: DataFrame, share: float) -> DataFrame:
+    """(id, item, n_windows, stretch, pairs, n_matched) where ``share`` of the windows of an
+    item in ``wanted`` stand close together in the words of ``hashed`` (id, hashes)."""
+    index = wanted.select("item", "n_windows", "n_words", F.inline("w"))
+    size = wanted.agg(F.sum("n_windows")).first()[0] or 0
+    masks = sorted(r.mask for r in index.select("mask").distinct().collect()) or [FULL]
+    read = hashed.select("id", "hashes", F.posexplode("hashes").alias("start", "first"))
+    read = read.select("id", "start", F.explode(F.array(*[_hash(m, F.col("hashes"), F.col("start")) for m in masks])).alias("window"))
+    hits = read.join(_small(index, size), "window").withColumn("pos", F.col("start") - F.col("lead"))
+    # Two rows of overlapping stretches, twice an item long: each occurrence
+    # lies whole in one of them, even with some words added or left out.
+    shift, n = F.col("pos") - F.col("at"), F.col("n_words")
+    stretch = F.explode(F.array(F.floor(shift / (2 * n)) * 2, F.floor((shift + n) / (2 * n)) * 2 + 1))
+    return (
+        hits.withColumn("stretch", stretch)
+        .groupBy("id", "item", "n_windows", "stretch")
+        .agg(F.collect_set(F.struct("at", "pos")).alias("pairs"))
+        .withColumn("n_matched", F.size(F.array_distinct("pairs.at")))
+        .where(F.col("n_matched") >= F.lit(share) * F.col("n_windows"))
+        .checkpoint()
+    )
 
 
 def _numbers(text: Column, words: Column) -> Column:
@@ -130,17 +178,16 @@ def _anchors(share: float) -> Column:
 
 def _consistent(pairs: Column, anchor: Column, share: float) -> Column:
     """Whether each value of ``item_slots`` has one value in the document, for
-    ``share`` of the value pairs. A slot is read by the window over it whose
-    shift is nearest to ``anchor``; a name can't become a number or a COMMON word,
-    and no value of an item shorter than a window may change."""
+    ``share`` of the value pairs. A slot is read by the window over it, or
+    next to it, whose shift is nearest to ``anchor``; a name can't become a number or a COMMON word."""
 
     def value(slot: Column) -> Column:
-        over = F.filter(pairs, lambda p: slot["at"].between(p["at"], p["at"] + WINDOW - 1))
-        near = F.array_min(F.transform(over, lambda p: F.struct(F.abs(p["pos"] - p["at"] - anchor), (p["pos"] - p["at"]).alias("shift"))))
+        outside = lambda p: F.greatest(p["at"] - slot["at"], slot["at"] - p["at"] - (WINDOW - 1), F.lit(0))
+        near = F.array_min(F.transform(pairs, lambda p: F.struct(outside(p), F.abs(p["pos"] - p["at"] - anchor), (p["pos"] - p["at"]).alias("shift"))))
         at = slot["at"] + near["shift"]
         number, word = F.try_element_at("numbers", at), F.get("words", at)
         same = F.coalesce(number, word) == slot["value"]
-        fits = same | (~slot["exact"] & (~slot["name"] | (number.isNull() & ~word.isin(COMMON))))
+        fits = same | ~slot["name"] | (number.isNull() & ~word.isin(COMMON))
         return F.struct(slot["value"].alias("item"), F.coalesce(number, word).alias("doc"), fits.alias("fits"))
 
     found = F.array_distinct(F.filter(F.transform("item_slots", value), lambda v: v["doc"].isNotNull()))
@@ -153,40 +200,25 @@ def find_items(
 ) -> DataFrame:
     """(id, item_id, n_windows, n_matched) per document and item it holds.
 
-    Items of fewer than five words are found where all their words stand in a
-    row, with the same numbers. Items without words are never found, rows with a NULL id are left out, NULL texts count as empty, of repeated rows one
+    Short items and items made of numbers are found where they stand as written, of
+    fewer than five words all of them in a row. Items without words are never found,
+    rows with a NULL id are left out, NULL texts count as empty, of repeated rows one
     result is given, an empty table gives an empty result, other columns are
     ignored.
     """
     checkpoint_root(docs.sparkSession)
     source = docs.select(F.col(id_col).alias("id"), _spaced(F.col(text_col)).alias("text")).where("id is not null")
-    wanted = items.select(F.col(item_id_col).alias("item"), _spaced(F.col(item_text_col)).alias("text")).where("item is not null").dropDuplicates(["item"])
-    wanted = _values(wanted).withColumn("names", F.coalesce(_names(F.col("text")), F.array().cast("array<string>")))
+    items = items.select(F.col(item_id_col).alias("item"), _spaced(F.col(item_text_col)).alias("text")).where("item is not null").dropDuplicates(["item"]).checkpoint()
+    wanted = _values(items).withColumn("names", F.coalesce(_names(F.col("text")), F.array().cast("array<string>")))
     wanted = _windows(wanted.withColumn("hashes", F.transform("words", lambda w: F.xxhash64(w))))
-    slot = lambda w, i: F.struct(i.alias("at"), F.coalesce(F.try_element_at("numbers", i), w).alias("value"), F.array_contains("names", w).alias("name"), (F.size("words") < WINDOW).alias("exact"))
+    slot = lambda w, i: F.struct(i.alias("at"), F.coalesce(F.try_element_at("numbers", i), w).alias("value"), F.array_contains("names", w).alias("name"))
     slots = F.filter(F.transform("words", slot), lambda s: s["name"] | F.col("numbers")[s["at"]].isNotNull())
-    wanted = wanted.where("size(w) > 0").select("item", "w", F.size("w").alias("n_windows"), F.size("words").alias("n_words"), slots.alias("item_slots")).checkpoint()
-    index = wanted.select("item", "n_windows", "n_words", F.inline("w"))
-    size = wanted.agg(F.sum("n_windows")).first()[0] or 0
-    masks = sorted(r.mask for r in index.select("mask").distinct().collect()) or [FULL]
+    wanted = wanted.select("item", "w", F.size("w").alias("n_windows"), F.size("words").alias("n_words"), slots.alias("item_slots")).checkpoint()
+    size = wanted.count()
 
     # One hash per word first: the windows are then put together from numbers.
-    hashed = source.select("id", F.transform(template_words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
-    read = hashed.select("id", "hashes", F.posexplode("hashes").alias("start", "first"))
-    read = read.select("id", "start", F.explode(F.array(*[_hash(m, F.col("hashes"), F.col("start")) for m in masks])).alias("window"))
-    hits = read.join(_small(index, size), "window").withColumn("pos", F.col("start") - F.col("lead"))
-    # Two rows of overlapping stretches, twice an item long: each occurrence
-    # lies whole in one of them, even with some words added or left out.
-    shift, n = F.col("pos") - F.col("at"), F.col("n_words")
-    stretch = F.explode(F.array(F.floor(shift / (2 * n)) * 2, F.floor((shift + n) / (2 * n)) * 2 + 1))
-    found = (
-        hits.withColumn("stretch", stretch)
-        .groupBy("id", "item", "n_windows", "stretch")
-        .agg(F.collect_set(F.struct("at", "pos")).alias("pairs"))
-        .withColumn("n_matched", F.size(F.array_distinct("pairs.at")))
-        .where(F.col("n_matched") >= F.lit(share) * F.col("n_windows"))
-        .checkpoint()
-    )
+    hashes = lambda words: source.select("id", F.transform(words(F.col("text")), lambda w: F.xxhash64(w)).alias("hashes"))
+    found = _found(hashes(template_words), wanted, share)
     # Slot values are read again, from the documents found with slotted items only.
     with_slots = found.join(_small(wanted.where("size(item_slots) > 0").select("item", "item_slots"), size), "item")
     ids = with_slots.select("id").distinct()
@@ -195,5 +227,9 @@ def find_items(
     texts = _values(held).where("numbers is not null").select("id", "words", "numbers")
     odd = with_slots.join(texts, "id").where(~F.exists(_anchors(share), lambda a: _consistent(F.col("pairs"), a, share)))
     kept = found.join(odd.select("id", "item", "stretch").distinct(), ["id", "item", "stretch"], "left_anti")
+
+    rest = _as_written(items.join(_small(wanted.select("item"), size), "item", "left_anti"))
+    if not rest.isEmpty():
+        kept = kept.unionByName(_found(hashes(_plain_words), rest, share))
     kept = kept.groupBy("id", "item", "n_windows").agg(F.max("n_matched").alias("n_matched"))
     return kept.select(F.col("id").alias(id_col), F.col("item").alias(item_id_col), "n_windows", "n_matched")
