@@ -43,3 +43,27 @@ def test_pages(spark):
     assert [g for g in got if g[0] not in (4, 7)] == [(1, WANT), (1, WANT), (2, ""), (3, ""), (5, "Title & more First boldword, next line. Short."), (6, f"{text} Yes. {text}")]
     assert len(got) == len(rows)
     assert html.extract(pages.limit(0), html.train(pages.limit(0))).collect() == []
+
+
+PROSE = "A long paragraph of ordinary prose, with several clauses, that ends in a full stop. " * 2
+FRAME = '<body><nav><a href="/">Home</a></nav>{0}<div class="comments"><p>I agree, this was a good read.</p></div><footer>Imprint</footer></body>'
+
+
+def test_wrappers_and_teasers():
+    article = f"<article><h1>Title</h1><p>{PROSE}</p><p>Short.</p><div class=ad>Buy!</div></article>"
+    want = f"Title {PROSE.strip()} Short."
+    for wrapper in ('div class="content has-sidebar"', 'div class="page-header-fixed content"', 'div class="share"', 'div class="layout sidebar-left"', "form", "div"):
+        page = FRAME.format(f"<{wrapper}>{article}</{wrapper.split()[0]}>")
+        assert html.main_text(page, html.PRIOR) == want, wrapper
+    story = f"<div><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div>"
+    teasers = '<article><a href="/a">Ten things to see</a></article><article><a href="/b">Read this next</a></article>'
+    for page in (FRAME.format(story + teasers), FRAME.format(f"{story}<aside>{teasers}</aside>")):
+        assert html.main_text(page, html.PRIOR) == f"Title {PROSE.strip()} {PROSE.strip()}"
+
+
+def test_cut_overrules_tags():
+    """A menu without a telling name inside the article goes, a short line between its paragraphs stays."""
+    menu = "<ul>" + "".join(f'<li><a href="/{k}">More about topic {k}</a></li>' for k in range(12)) + "</ul>"
+    page = FRAME.format(f"<article><p>{PROSE}</p><p>Yes.</p><p>{PROSE}</p>{menu}</article>")
+    assert {b.evidence for b in html.blocks(page) if "topic" in b.text} == {1}
+    assert html.main_text(page, html.PRIOR) == f"{PROSE.strip()} Yes. {PROSE.strip()}"

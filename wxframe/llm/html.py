@@ -4,7 +4,12 @@ A page is cut into text blocks. A classifier's log-odds and the markup around
 a block become the capacities between the block and the two terminals
 "content" and "boilerplate"; neighbouring blocks, and consecutive blocks of one
 container, are tied by smoothness edges. The minimum cut separates content
-from boilerplate, so a short paragraph inside an article stays with it.
+from boilerplate, so a short paragraph inside an article stays with it, and a
+menu inside an article doesn't.
+
+Markup is a hint, not a verdict. An <article> counts by its share of the page's
+text, as teasers are articles too, and an element named like a sidebar or a form
+isn't boilerplate if it wraps the main article or most of the page.
 
 The classifier is a logistic regression on the shape of a block's text, fitted
 on a bounded sample of pages whose own markup says what is what.
@@ -28,8 +33,9 @@ from wxframe.llm.arrow import as_texts, slices
 
 TRAINING_PAGES = 300
 ADJACENT, SAME_CONTAINER = 1.5, 2.5
-MARKUP_EVIDENCE = 12.0
-CERTAIN = 1e6
+# Capacities that markup adds: inside an article, outside of it, inside boilerplate.
+# Comments read like articles, so only the last outweighs classifier and edges of a block.
+INSIDE, OUTSIDE, BOILERPLATE = 4.0, 6.0, 12.0
 # What a block's shape says before any page was seen: constant, log of words,
 # share of link text, stops per word, heading, distance from the page's middle.
 PRIOR = np.array([-1.5, 0.9, -4.0, 1.0, 0.5, -0.3])
@@ -63,29 +69,56 @@ class Block:
     evidence: int  # 1: inside an article, -1: inside boilerplate, 0: markup doesn't say
 
 
-def _evidence(tag: str, attributes: str, inherited: int) -> int:
-    if inherited < 0 or tag in _BOILERPLATE_TAGS:
+def _hint(tag: str, attributes: str) -> int:
+    if tag in _BOILERPLATE_TAGS:
         return -1
     words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z0-9]+", next(filter(None, m.groups()), "").lower())} if attributes else ()
     if not _BOILERPLATE_WORDS.isdisjoint(words) and tag not in ("body", "html"):
         return -1
-    return 1 if tag in _ARTICLE_TAGS else inherited
+    return int(tag in _ARTICLE_TAGS)
+
+
+def _judge(found: list[Block], parents: list[int], hints: list[int]) -> None:
+    """Set the evidence of all blocks from the hints of the elements around them."""
+    size = [0] * len(parents)
+    for b in found:
+        size[b.container] += len(b.text)
+    seen = [(False, False)]  # whether boilerplate and articles are around an element
+    for e in range(1, len(parents)):
+        seen.append(tuple(a or b for a, b in zip(seen[parents[e]], (hints[e] < 0, hints[e] > 0), strict=True)))
+    plain = sum(len(b.text) for b in found if not any(seen[b.container]))
+    for e in range(len(parents) - 1, 0, -1):
+        size[parents[e]] += size[e]
+    wraps = {e for e in range(len(parents)) if 2 * size[e] > size[0]}
+    article = max((e for e in range(len(parents)) if hints[e] > 0), key=lambda e: (size[e], -e), default=0)
+    if size[article] >= plain:
+        while article:
+            wraps.add(article)
+            article = parents[article]
+    evidence = [0] * len(parents)
+    for e in range(1, len(parents)):
+        above = evidence[parents[e]]
+        hint = 0 if hints[e] < 0 and e in wraps else hints[e]
+        evidence[e] = -1 if above < 0 or hint < 0 else hint or above
+    for b in found:
+        b.evidence = evidence[b.container]
 
 
 def blocks(page: str) -> list[Block]:
     """Text blocks of a page in order. Tolerates unclosed and truncated markup;
     character references are decoded and white space is one space."""
     found: list[Block] = []
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # tag, number, evidence
+    stack: list[tuple[str, int]] = [("", 0)]  # tag and number of the open elements
+    parents, hints = [0], [0]
     pieces: list[str] = []
-    made, linked, in_link, heading, at = 0, 0, False, False, 0
+    linked, in_link, heading, at = 0, False, False, 0
 
     def close() -> None:
         nonlocal linked
         if pieces:
             text = " ".join("".join(pieces).split())
             if text:
-                found.append(Block(text, stack[-1][1], min(linked, len(text)), heading, stack[-1][2]))
+                found.append(Block(text, stack[-1][1], min(linked, len(text)), heading, 0))
             pieces.clear()
         linked = 0
 
@@ -112,13 +145,15 @@ def blocks(page: str) -> list[Block]:
             if tag == "p" or tag in _VOID or heading or (ending and tag[0] == "h" and tag[1:].isdigit()):
                 continue
             if not ending:
-                made += 1
-                stack.append((tag, made, _evidence(tag, m[4], stack[-1][2])))
-            elif any(tag == t for t, _, _ in stack):
+                parents.append(stack[-1][1])
+                hints.append(_hint(tag, m[4]))
+                stack.append((tag, len(hints) - 1))
+            elif any(tag == t for t, _ in stack):
                 while stack.pop()[0] != tag:
                     pass
     add(page[at:])
     close()
+    _judge(found, parents, hints)
     return found
 
 
@@ -213,16 +248,20 @@ def main_text(page: str, weights: np.ndarray) -> str:
     if not found:
         return ""
     shape = np.array([_shape(b, k, len(found)) for k, b in enumerate(found)]) @ weights
-    named = any(b.evidence > 0 for b in found)
-    gain, edges, last = [], [], {}
+    inside, beside = (sum(len(b.text) for b in found if b.evidence == kind) for kind in (1, 0))
+    # From -1 (articles hold next to nothing, so they are teasers) to 1 (or all that may be content).
+    trust = (inside - beside) / max(1, inside + beside)
+    gain, edges, last, before = [], [], {}, None
     for k, b in enumerate(found):
-        outside = MARKUP_EVIDENCE if named and not b.evidence else 0.0
-        gain.append(-CERTAIN if b.evidence < 0 else float(np.clip(shape[k], -4, 4)) + MARKUP_EVIDENCE * b.evidence - outside)
-        if k:
-            edges.append((k - 1, k, ADJACENT))
+        markup = (-OUTSIDE * max(0.0, trust), INSIDE * trust, -BOILERPLATE)[b.evidence]
+        gain.append(float(np.clip(shape[k], -6, 4)) + markup)
+        if b.evidence < 0:  # an advert doesn't part the paragraphs around it
+            continue
+        if before is not None:
+            edges.append((before, k, ADJACENT))
         if b.container in last:
             edges.append((last[b.container], k, SAME_CONTAINER))
-        last[b.container] = k
+        last[b.container] = before = k
     return " ".join(b.text for b, content in zip(found, minimum_cut(gain, edges), strict=True) if content)
 
 
