@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import time
 import re
 
 from wxframe.llm import repeats
@@ -52,3 +53,11 @@ def test_short_copies_of_whole_documents(spark):
     rows = [(1, "One line. Another line."), (2, "one line. ANOTHER line!"), (3, "One line. Something else."), (4, "Own words.")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     assert [tuple(r) for r in repeats.repeated_spans(docs).collect()] == [(2, 0, 23, 4, 1)]
+
+
+def test_units_in_linear_time():
+    start = time.perf_counter()
+    assert repeats.units("!" * 1_000_000) == [] and len(repeats.units("a" + "?!" * 500_000 + " b")) == 2
+    assert time.perf_counter() - start < 1
+    text = "One. Two... 3.5 three?! Four\nfive.six\n\n ... !"
+    assert [text[a:b] for a, b, _, _ in repeats.units(text)] == ["One.", " Two...", " 3.5 three?!", " Four", "five.six"]

@@ -25,7 +25,9 @@ from wxframe.llm.columns import free_name
 from wxframe.session import checkpoint_root
 
 MIN_WORDS = 20
-_UNIT = re.compile(r"[^\n]+?(?:[.!?]+(?=\s)|(?=\n)|$)", re.M)
+# Up to a run of stops before white space, or to the end of the line; every
+# character is read once, however long a run is.
+_UNIT = re.compile(r"(?:[^\n.!?]++|[.!?]++(?!\s|\Z))*+[.!?]*+")
 _NOISE = re.compile(r"[\W_]+")
 
 
