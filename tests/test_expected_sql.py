@@ -22,10 +22,12 @@ CURRENT_REPORTS = {
     "country_yearly_mean",
     "daily_station_summary",
     "degree_days_monthly",
+    "estimated_missing_days",
     "exact_monthly_median",
     "frost_days",
     "global_temperature_index",
     "grid_cell_yearly_mean",
+    "heat_waves",
     "hottest_day_per_station_year",
     "latest_reading_version",
     "monthly_climatology",
@@ -35,6 +37,7 @@ CURRENT_REPORTS = {
     "station_linear_fit",
     "station_rank_in_country",
     "station_warming_trend",
+    "storm_episodes",
     "streaming_current_reports",
     "streaming_daily_summary",
     "suspect_temperatures",

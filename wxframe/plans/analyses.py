@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxframe.operators import climate, daily, distribution, gaps, inventory, quality, regression, registry, requests, series, spatial, words
+from wxframe.operators import asof, climate, daily, distribution, gaps, inventory, neighbours, quality, registry, regression, requests, seasons, series, spatial, words
 from wxframe.session import new_location
 from wxframe.sinks.keyed import add_batch, read_newest
 from wxframe.sources.tables import read_table
@@ -303,3 +303,31 @@ def least_squares_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares lines answering valid least_squares requests."""
     valid = requests.validate(_t(spark, data_dir, "requests"), _t(spark, data_dir, "stations"))
     return requests.answer_least_squares(valid, _t(spark, data_dir, "readings"))
+
+
+# Seasons, neighbours and what was known when.
+
+
+def seasonal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Level, long-term trend and yearly cycle of each station's temperatures."""
+    return seasons.seasonal_cycle(_t(spark, data_dir, "readings"))
+
+
+def heat_waves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs of three or more days that are unusually hot for place and season."""
+    return seasons.heat_waves(_t(spark, data_dir, "readings"))
+
+
+def station_break_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a station's series jumps against its neighbours."""
+    return neighbours.break_points(_t(spark, data_dir, "readings"), _t(spark, data_dir, "stations"))
+
+
+def estimated_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean temperatures with estimates from nearby stations, for known days too."""
+    return neighbours.estimated_days(_t(spark, data_dir, "readings"), _t(spark, data_dir, "stations"))
+
+
+def readings_known_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The newest report that had arrived when each request was submitted."""
+    return asof.known_at_request(_t(spark, data_dir, "requests"), _t(spark, data_dir, "readings"))

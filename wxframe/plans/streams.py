@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wxframe.session import new_location
 from wxframe.sources.tables import read_table, stream_source
-from wxframe.streaming import jobs
+from wxframe.streaming import alerts, jobs
 
 
 def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,3 +66,24 @@ def streaming_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ckpt = new_location(spark, "daily_summary_ckpt")
     _run(jobs.daily_summaries(_readings_stream(spark, data_dir), current, summary, ckpt))
     return jobs.read_daily_summaries(spark, summary)
+
+
+def silent_station_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms for stations that fell silent, raised from the report stream."""
+    state, target, ckpt = (new_location(spark, f"silent_station_alarms{part}") for part in ("_state", "", "_ckpt"))
+    _run(alerts.silent_stations(_readings_stream(spark, data_dir), state, target, ckpt))
+    return alerts.read_alarms(spark, target)
+
+
+def storm_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Thunderstorms per station, kept from the report stream."""
+    state, target, ckpt = (new_location(spark, f"storm_episodes{part}") for part in ("_state", "", "_ckpt"))
+    _run(alerts.storm_episodes(_readings_stream(spark, data_dir), state, target, ckpt))
+    return alerts.read_episodes(spark, target)
+
+
+def correction_pairs_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Corrections and the reports they replace, from the report stream."""
+    state, target, ckpt = (new_location(spark, f"correction_pairs_stream{part}") for part in ("_state", "", "_ckpt"))
+    _run(alerts.correction_pairs(_readings_stream(spark, data_dir), state, target, ckpt))
+    return alerts.read_pairs(spark, target)

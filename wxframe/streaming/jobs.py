@@ -62,7 +62,7 @@ def lines_stream(
     return _file_stream(spark, TEXT_LINES_SCHEMA, folder, pattern, max_files_per_trigger)
 
 
-def _start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start(writer, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
@@ -76,7 +76,7 @@ def yearly_means(stream: DataFrame, target: str, checkpoint: str, measure: str =
         F.avg(measure_value(stream.schema, measure)).alias("avg")
     )
     add = lambda batch, batch_id: add_batch(batch, target, batch_id)
-    return _start(agg.writeStream.outputMode("update").foreachBatch(add), checkpoint, available_now)
+    return start(agg.writeStream.outputMode("update").foreachBatch(add), checkpoint, available_now)
 
 
 def read_yearly_means(spark: SparkSession, target: str) -> DataFrame:
@@ -100,7 +100,7 @@ def distinct_rows(stream: DataFrame, target: str, checkpoint: str, available_now
     parquet file sink commits each batch exactly once."""
     cols = stream.columns
     out = stream.withColumn("_fp", _fingerprint(cols)).dropDuplicates(["_fp"]).select(*cols)
-    return _start(out.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint, available_now)
+    return start(out.writeStream.format("parquet").outputMode("append").option("path", target), checkpoint, available_now)
 
 
 def current_state(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -108,7 +108,7 @@ def current_state(stream: DataFrame, target: str, checkpoint: str, available_now
     observed_at), see ``read_current``; a row replaces the stored one when its
     ``ingested_at`` is greater or equal."""
     add = lambda batch, batch_id: add_batch(current_reports(batch).select(*READINGS_COLUMNS), target, batch_id)
-    return _start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
+    return start(stream.writeStream.foreachBatch(add), checkpoint, available_now)
 
 
 def read_current(spark: SparkSession, target: str) -> DataFrame:
@@ -120,7 +120,7 @@ def word_counts(stream: DataFrame, target: str, checkpoint: str, available_now:
     (``read_word_counts``), one row per word."""
     counts = words.tokens(stream).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
     add = lambda batch, batch_id: add_batch(batch, target, batch_id)
-    return _start(counts.writeStream.outputMode("update").foreachBatch(add), checkpoint, available_now)
+    return start(counts.writeStream.outputMode("update").foreachBatch(add), checkpoint, available_now)
 
 
 def read_word_counts(spark: SparkSession, target: str) -> DataFrame:
@@ -137,7 +137,7 @@ def validated(stream: DataFrame, stations: DataFrame, target: str, checkpoint: s
     checked = stream.join(lookup, "id", "left").withColumn("reject_reason", reason).drop("_known")
     checked = checked.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine"))
     writer = checked.writeStream.format("parquet").outputMode("append").option("path", target).partitionBy("outcome")
-    return _start(writer, checkpoint, available_now)
+    return start(writer, checkpoint, available_now)
 
 
 def read_validated(spark: SparkSession, target: str, outcome: str) -> DataFrame:
@@ -172,7 +172,7 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
         touched.unpersist()
         latest.unpersist()
 
-    return _start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
+    return start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
 
 def read_daily_summaries(spark: SparkSession, target: str) -> DataFrame:
@@ -222,7 +222,7 @@ def load_new_units(
         batch.unpersist()
 
     named = stream.withColumn("_file", F.input_file_name())
-    return _start(named.writeStream.foreachBatch(load), checkpoint, available_now)
+    return start(named.writeStream.foreachBatch(load), checkpoint, available_now)
 
 
 def read_loaded(spark: SparkSession, target: str) -> DataFrame:
