@@ -36,9 +36,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     seen = _fingerprint(stars)
     while seen[0]:
         both = stars.unionByName(stars.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m"))
+        # Written first: Spark can't split the rows of a much linked node in a join
+        # with an aggregate, but can in one with a stored table.
+        lowest = both.groupBy("a").agg(F.min("b").alias("m")).select("a", F.least("a", "m").alias("m")).checkpoint()
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
-        lowest = large.groupBy("a").agg(F.min("b").alias("m"))
+        lowest = large.groupBy("a").agg(F.min("b").alias("m")).checkpoint()
         small = large.join(lowest, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
         stars = small.unionByName(lowest.withColumnRenamed("m", "b")).distinct().checkpoint()
         now = _fingerprint(stars)
