@@ -10,8 +10,8 @@ Layout:
 * ``functions``  column expressions (missing markers, dates, text tokens, geometry)
 * ``sources``    readers for parquet tables, headered CSV and plain text
 * ``operators``  DataFrame -> DataFrame building blocks
-* ``sinks``      append-only tables, text reports and committed tables (replace,
-                 partition replace, keyed merge) that never delete earlier data
+* ``sinks``      append-only tables, text reports, replaced tables and partitions,
+                 and keyed tables
 * ``plans``      end-to-end jobs that take ``(spark, data_dir)``
 * ``streaming``  Structured Streaming versions of the incremental jobs
 """
