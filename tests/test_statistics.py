@@ -217,8 +217,11 @@ def test_current_state_table_needs_no_selection(spark, small_dir):
     want = current_reports(raw)
     plan = want._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
-    got = current_reports(latest_reading_version(spark, small_dir), already_current=True).select(want.columns)
-    assert "Aggregate" not in got._jdf.queryExecution().executedPlan().toString()
+    table = latest_reading_version(spark, small_dir)
+    got = current_reports(table, already_current=True).select(want.columns)
+    # Reading the table picks the newest row per key; using it adds nothing to that.
+    steps = lambda df: df._jdf.queryExecution().executedPlan().toString().count("Aggregate")
+    assert steps(got) == steps(table) < steps(current_reports(table))
     err = diff_rows(got.columns, [tuple(r) for r in got.collect()], want.columns, [tuple(r) for r in want.collect()])
     assert err is None, err
 
