@@ -24,6 +24,7 @@ CURRENT_REPORTS = {
     "degree_days_monthly",
     "estimated_missing_days",
     "exact_monthly_median",
+    "extreme_rain_return_levels",
     "frost_days",
     "global_temperature_index",
     "grid_cell_yearly_mean",
@@ -33,6 +34,7 @@ CURRENT_REPORTS = {
     "monthly_climatology",
     "monthly_precipitation_total",
     "monthly_temp_anomaly",
+    "regional_climate_bulletin",
     "rolling_30_day_temp",
     "station_linear_fit",
     "station_rank_in_country",

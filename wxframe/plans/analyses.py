@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wxframe.operators import asof, climate, daily, distribution, gaps, inventory, neighbours, quality, registry, regression, requests, seasons, series, spatial, words
+from wxframe.operators import asof, bulletins, climate, climate_groups as groups, daily, distribution, gaps, inventory, neighbours, quality, registry, regression, requests, seasons, series, spatial, words
 from wxframe.session import new_location
 from wxframe.sinks.keyed import add_batch, read_newest
 from wxframe.sources.tables import read_table
@@ -331,3 +331,21 @@ def estimated_missing_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def readings_known_at_request(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest report that had arrived when each request was submitted."""
     return asof.known_at_request(_t(spark, data_dir, "requests"), _t(spark, data_dir, "readings"))
+
+
+# Figures for publication.
+
+
+def extreme_rain_return_levels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily rainfall that each station must expect once in 10 and once in 50 years."""
+    return bulletins.return_levels(_t(spark, data_dir, "readings"))
+
+
+def regional_climate_bulletin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly anomaly, rank and station records per world region."""
+    return bulletins.regional_bulletin(_t(spark, data_dir, "readings"), _t(spark, data_dir, "stations"), _t(spark, data_dir, "countries"))
+
+
+def climate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations grouped by their normal temperatures over the year."""
+    return groups.climate_groups(_t(spark, data_dir, "readings"))
