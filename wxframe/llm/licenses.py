@@ -1,7 +1,8 @@
 """Licence statements in documents, by an exact set-similarity join.
 
 Documents are cut into overlapping blocks of words, long enough that every
-passage of a template's length lies whole in one. A block meets a template when
+passage of a template's length lies whole in one; short notices and whole licence
+texts have blocks of their own lengths. A block meets a template when
 it contains at least the template's share of its distinct words. Words are
 ordered by their frequency in the whole corpus, rarest first, which gives the
 filters that make the join exact without comparing every block to every
@@ -20,14 +21,17 @@ DataFrame functions only.
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wxframe.llm.columns import with_value
 
-STRIDE = 32
+SHORTEST_STRIDE = 32
+SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 
 @dataclass(frozen=True)
@@ -39,6 +43,27 @@ class Template:
     share: float = 0.8
     phrase: bool = False
 
+    @property
+    def words(self) -> list[str]:
+        return self.text.split()
+
+    @property
+    def stride(self) -> int:
+        """Words between the starts of this template's blocks, which are twice as
+        long: the power of two that holds the template."""
+        return max(SHORTEST_STRIDE, 1 << (len(self.words) - 1).bit_length())
+
+    @property
+    def need(self) -> int:
+        """Distinct words that a block must have in common with the template."""
+        return math.ceil(self.share * len(set(self.words)) - 1e-9)
+
+
+def whole_texts(folder: Path | str = Path(__file__).with_name("licence_texts")) -> tuple[Template, ...]:
+    """One template per ``<label>.txt`` in a local folder of licence texts."""
+    texts = {p.stem: p.read_text(encoding="utf-8").lower() for p in sorted(Path(folder).glob("*.txt"))}
+    return tuple(Template(label, re.sub(SEPARATORS, " ", text).strip()) for label, text in texts.items())
+
 
 PHRASES = (
     Template("mit", "mit license", 1.0, True),
@@ -57,9 +82,12 @@ NOTICES = (
 )
 
 
+WHOLE_TEXTS = whole_texts()
+
+
 def words_of(text: Column) -> Column:
     """Runs of ASCII letters and digits and of other characters from U+0080, in lower case."""
-    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
 def _literal(words: list[str]) -> Column:
@@ -69,13 +97,13 @@ def _literal(words: list[str]) -> Column:
 def word_order(docs: DataFrame, templates: tuple[Template, ...], text_col: str = "text") -> list[str]:
     """The templates' words, those in fewest documents first. The result has one
     row per template word, whatever the size of the corpus."""
-    vocabulary = sorted({w for t in templates for w in t.text.split()})
+    vocabulary = sorted({w for t in templates for w in t.words})
     seen = docs.select(F.explode(F.array_intersect(words_of(F.col(text_col)), _literal(vocabulary))).alias("word"))
     counts = {r["word"]: r["count"] for r in seen.groupBy("word").count().collect()}
     return sorted(vocabulary, key=lambda w: (counts.get(w, 0), w))
 
 
-def scan(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, base: tuple[Template, ...] = PHRASES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def scan(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES + WHOLE_TEXTS, base: tuple[Template, ...] = PHRASES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """(id, n_words, n_places, first_word, last_word, base_labels, labels, score)
     per row of ``docs``.
 
@@ -85,59 +113,74 @@ def scan(docs: DataFrame, templates: tuple[Template, ...] = PHRASES + NOTICES, b
     texts count as empty, repeated rows stay repeated, an empty table gives an
     empty result, other columns are ignored.
     """
-    if max(len(t.text.split()) for t in templates) > STRIDE:
-        raise ValueError(f"templates may have {STRIDE} words at most")
     order = word_order(docs, templates, text_col)
     rank = {w: k for k, w in enumerate(order)}
-    index, prefix = [], set()
+    index = []
     for number, t in enumerate(templates):
-        own = sorted(set(t.text.split()), key=rank.__getitem__)
-        need = math.ceil(t.share * len(own) - 1e-9)
-        for at, word in enumerate(own[: len(own) - need + 1]):
-            index.append((word, number, at, len(own), need, own, t.text.split(), t.label, t.phrase, t in base))
-            prefix.add(word)
+        own = sorted(set(t.words), key=rank.__getitem__)
+        for at, word in enumerate(own[: len(own) - t.need + 1]):
+            index.append((t.stride, word, number, at, len(own), t.need, own, t.words if t.phrase else None, t.label, t.phrase, t in base))
+    prefixes = {stride: sorted({row[1] for row in index if row[0] == stride}) for stride in sorted({t.stride for t in templates})}
     # One row per rare word of a template: a bounded broadcast.
     index = F.broadcast(
         docs.sparkSession.createDataFrame(
-            index, "word string, template int, at int, size int, need int, own array<string>, phrase_words array<string>, label string, phrase boolean, base boolean"
+            index, "stride int, word string, template int, at int, size int, need int, own array<string>, phrase_words array<string>, label string, phrase boolean, base boolean"
         )
     )
-    least = min(math.ceil(t.share * len(set(t.text.split())) - 1e-9) for t in templates)
 
-    rare = _literal(sorted(prefix))
+    def blocks_of(words: Column, stride: int) -> Column:
+        """The blocks with a rare word of a template; NULL if the text has none."""
+        rare = _literal(prefixes[stride])
+        starts = F.sequence(F.lit(0), F.size(words), F.lit(stride))
+        cut = F.transform(starts, lambda i: F.struct(F.size(words).alias("n_words"), F.lit(stride).alias("stride"), i.alias("start"), F.slice(words, i + 1, 2 * stride).alias("words")))
+        return F.when(F.arrays_overlap(words, rare), F.filter(cut, lambda b: F.arrays_overlap(b["words"], rare)))
 
     def parts(words: Column) -> Column:
-        starts = F.sequence(F.lit(0), F.size(words), F.lit(STRIDE))
-        cut = F.transform(starts, lambda i: F.struct(i.alias("start"), F.slice(words, i + 1, 2 * STRIDE).alias("words")))
-        cut = F.when(F.arrays_overlap(words, rare), F.filter(cut, lambda b: F.arrays_overlap(b["words"], rare)))
-        return F.struct(F.size(words).cast("long").alias("n_words"), cut.alias("blocks"))
-
-    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.explode(F.array(with_value(words_of(F.col(text_col)), parts))).alias("d"))
-    blocks = source.select("row", "id", "d.n_words", F.explode_outer("d.blocks").alias("block"))
-    known = blocks.withColumn("known", F.array_intersect(_literal(order), F.col("block.words")))
-    known = known.withColumn("known", F.when(F.size("known") >= least, F.col("known")))
-    tokens = known.select("row", "id", "n_words", "block", "known", F.posexplode_outer("known").alias("pos", "word"))
-    pairs = tokens.join(index, "word", "left")
+        """All blocks, behind an empty one that stands for the text itself."""
+        itself = F.array(F.struct(F.size(words).alias("n_words"), F.lit(0).alias("stride"), F.lit(0).alias("start"), F.array().cast("array<string>").alias("words")))
+        return F.flatten(F.array_compact(F.array(itself, *[blocks_of(words, stride) for stride in prefixes])))
+
+    def known_words(stride: int) -> Column:
+        """The block's words that templates of its length have, rarest first; NULL if too few for any."""
+        own = [t for t in templates if t.stride == stride]
+        vocabulary = {w for t in own for w in t.words}
+        known = F.array_intersect(_literal([w for w in order if w in vocabulary]), F.col("words"))
+        return F.when(F.col("stride") == stride, with_value(known, lambda k: F.when(F.size(k) >= min(t.need for t in own), k)))
+
+    # Exploded straight from the text, so that no row carries all blocks of its text.
+    source = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    source = source.select("row", "id", F.explode(with_value(words_of(F.col("text")), parts)).alias("block"))
+    # Only phrases are looked up in the block itself; other rows travel without its words.
+    words = F.when(F.col("stride").isin([t.stride for t in templates if t.phrase]), F.col("words")).alias("words")
+    known = source.select("row", "id", "block.*").select("row", "id", F.col("n_words").cast("long").alias("n_words"), "stride", "start", words, F.coalesce(*map(known_words, prefixes)).alias("known"))
+    rare = _literal(sorted({w for words in prefixes.values() for w in words}))
+    tokens = known.select("*", F.explode_outer(F.array_intersect("known", rare)).alias("word"))
+    tokens = tokens.withColumn("pos", F.array_position("known", F.col("word")) - 1)
+    pairs = tokens.join(index, ["stride", "word"], "left")
     meets = (F.least(F.col("size") - F.col("at"), F.size("known") - F.col("pos")) + F.least("at", "pos") >= F.col("need")) & (
         F.size(F.array_intersect("known", "own")) >= F.col("need")
     )
     # Each pair once: at the first word that both have.
     once = F.col("word") == F.get(F.array_intersect("own", "known"), F.lit(0))
-    block, phrase = F.col("block.words"), F.col("phrase_words")
+    block, phrase = F.col("words"), F.col("phrase_words")
     side_by_side = F.filter(
-        F.sequence(F.lit(0), F.lit(STRIDE - 1)), lambda i: (F.get(block, i) == phrase[0]) & (F.slice(block, i + 1, F.size(phrase)) == phrase)
+        F.sequence(F.lit(0), F.col("stride") - 1), lambda i: (F.get(block, i) == phrase[0]) & (F.slice(block, i + 1, F.size(phrase)) == phrase)
     )
-    places = F.when(F.col("phrase"), F.transform(side_by_side, lambda i: (i + F.col("block.start")).cast("long")))
+    places = F.when(F.col("phrase"), F.transform(side_by_side, lambda i: (i + F.col("start")).cast("long")))
     pairs = pairs.withColumn("places", F.when(meets & once, places)).withColumn("found", F.coalesce(meets & once & (~F.col("phrase") | (F.size("places") > 0)), F.lit(False)))
     own = F.when(F.col("found") & F.col("base"), F.col("places"))
-    label, base_label = F.when(F.col("found"), F.col("label")), F.when(F.size(own) > 0, F.col("label"))
     share = F.size(F.array_intersect("known", "own")) / F.col("size")
-    joined = lambda c: F.array_join(F.array_sort(F.collect_set(c)), ",")
+
+    def labels(found: Column) -> Column:
+        """One flag per label, as sets would make Spark sort whole rows."""
+        flags = [F.when(F.bool_or(found & (F.col("label") == name)), F.lit(name)) for name in sorted({t.label for t in templates})]
+        return F.array_join(F.array_compact(F.array(*flags)), ",")
+
     return pairs.groupBy("row", "id", "n_words").agg(
         F.coalesce(F.sum(F.when(F.size(own) > 0, F.size(own))), F.lit(0)).cast("long").alias("n_places"),
         F.min(F.array_min(own)).alias("first_word"),
         F.max(F.array_max(own)).alias("last_word"),
-        joined(base_label).alias("base_labels"),
-        joined(label).alias("labels"),
+        labels(F.size(own) > 0).alias("base_labels"),
+        labels(F.col("found")).alias("labels"),
         F.coalesce(F.max(F.when(F.col("found"), share)), F.lit(0.0)).alias("score"),
     ).drop("row").withColumnRenamed("id", id_col)
