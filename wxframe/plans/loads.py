@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wxframe.operators import quality, words
+from wxframe.operators import quality, sketches, words
 from wxframe.operators.current import KEY, current_reports
 from wxframe.operators.registry import repaired_codes
 from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS, REPAIRED_SCHEMA, VALIDATED_SCHEMA
@@ -151,6 +151,18 @@ def count_words(lines: DataFrame, report_target: str) -> DataFrame:
     return counts
 
 
+def store_temperature_sketches(readings: DataFrame, target: str) -> DataFrame:
+    """Replace the sketches of all years in ``readings`` in the table at ``target``
+    and return the table. ``readings`` must hold these years whole."""
+    return replace_partitions(sketches.daily_sketches(readings), target, "year")
+
+
+def stored_temperature_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Percentiles per station and year, merged from stored daily sketches."""
+    stored = store_temperature_sketches(read_table(spark, data_dir, "readings"), new_location(spark, "temperature_sketches"))
+    return sketches.percentiles(stored, ["id", "year"])
+
+
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts over every line of the station notes; the report is
     written alongside."""
