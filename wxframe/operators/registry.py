@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wxframe.functions.geo import usable_coordinates
@@ -62,6 +62,24 @@ def registry_issues(stations: DataFrame, countries: DataFrame) -> DataFrame:
     return s.select("station_id", F.explode(F.array_compact(flags)).alias("issue"))
 
 
+def renamed_stations(stations: DataFrame, sites: DataFrame) -> DataFrame:
+    """(station_id, successor_id, name, gap_days): stations that went on under a
+    new code, each with the next code.
+
+    Codes belong to one station when they share a site (``group_id`` in ``sites``,
+    from ``spatial.colocated_groups``) and a name, whatever its case, accents and
+    outer spaces. They follow each other by first day, so every code has one
+    successor and one predecessor at most. ``gap_days`` counts the days without
+    either, negative where both were open, NULL where the older code has no last day.
+    Stations without a name, place or first day are left out."""
+    name = F.nullif(strip_ws("name"), F.lit(""))
+    known = stations.select("station_id", name.alias("name"), "begin_date", "end_date").dropna(subset=["name", "begin_date"])
+    known = known.join(sites.select("station_id", "group_id"), "station_id").withColumn("same_name", F.collate("name", "UNICODE_CI_AI"))
+    codes = Window.partitionBy("group_id", "same_name").orderBy("begin_date", "station_id")
+    gap = F.date_diff(F.lead("begin_date").over(codes), F.col("end_date")) - 1
+    return known.select("station_id", F.lead("station_id").over(codes).alias("successor_id"), "name", gap.alias("gap_days")).where("successor_id is not null")
+
+
 CODE_LENGTH = 11
 
 

@@ -281,6 +281,12 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return spatial.colocated_groups(spark, _t(spark, data_dir, "stations"))
 
 
+def renamed_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that went on under a new code, with the next code."""
+    stations = _t(spark, data_dir, "stations")
+    return registry.renamed_stations(stations, spatial.colocated_groups(spark, stations))
+
+
 # Text statistics over the notes table.
 
 
