@@ -36,3 +36,9 @@ def test_neighbours_of_many_stations():
             weight = 1 / (1 + km[near]) ** 2
             assert count[i, day] == len(near)
             assert np.isclose(mean[i, day], (weight * values[near, day]).sum() / weight.sum(), rtol=1e-6)
+
+
+def test_breaks_need_no_group_per_station(spark, small_dir):
+    readings, stations = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("readings", "stations"))
+    plan = _plan(neighbours.break_points(readings, stations))
+    assert plan.count("FlatMapGroups") == 1  # that of the months

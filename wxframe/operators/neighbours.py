@@ -141,15 +141,15 @@ def break_points(readings: DataFrame, stations: DataFrame) -> DataFrame:
     monthly = climate.anomalies(readings).select("id", "year", "month", F.array("anomaly").alias("values"))
     against = neighbour_means(monthly, stations, ["year", "month"]).where(F.col("n_neighbours")[0] > 0)
 
-    def run(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values(["year", "month"], ignore_index=True)
-        found = breaks(series["difference"].to_numpy(float))
-        rows = series.loc[[at for at, _, _ in found], ["id", "year", "month"]]
-        return rows.assign(statistic=[s for _, s, _ in found], shift=[d for _, _, d in found])
+    @F.pandas_udf("array<struct<at int, statistic double, shift double>>")
+    def found(series: pd.Series) -> pd.Series:
+        return series.map(lambda values: [dict(zip(("at", "statistic", "shift"), b)) for b in breaks(np.asarray(values, float))])
 
     # A station has one row per month.
-    series = against.select("id", "year", "month", (F.col("values")[0] - F.col("neighbour_mean")[0]).alias("difference"))
-    return series.groupBy("id").applyInPandas(run, "id string, year int, month int, statistic double, shift double")
+    difference = F.col("values")[0] - F.col("neighbour_mean")[0]
+    series = against.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("year", "month", difference.alias("difference")))).alias("months"))
+    series = series.select("id", "months", F.explode(found("months.difference")).alias("b")).withColumn("first", F.get("months", F.col("b.at")))
+    return series.select("id", "first.year", "first.month", "b.statistic", "b.shift")
 
 
 def estimated_days(readings: DataFrame, stations: DataFrame) -> DataFrame:
