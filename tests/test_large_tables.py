@@ -42,3 +42,8 @@ def test_breaks_need_no_group_per_station(spark, small_dir):
     readings, stations = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("readings", "stations"))
     plan = _plan(neighbours.break_points(readings, stations))
     assert plan.count("FlatMapGroups") == 1  # that of the months
+
+
+def test_heat_waves_move_daily_maxima_once(spark, small_dir):
+    plan = _plan(seasons.heat_waves(spark.read.parquet(f"{small_dir}/readings.parquet")))
+    assert plan.count("Exchange") == 3  # by report, by day, by station

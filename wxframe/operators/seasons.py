@@ -40,16 +40,22 @@ def seasonal_cycle(readings: DataFrame) -> DataFrame:
 def heat_waves(readings: DataFrame) -> DataFrame:
     """(id, start_date, end_date, n_days, peak_temp) of runs of MIN_RUN or more
     days above the 90th percentile of the station's daily maxima within NEAR_DAYS
-    days of the year. 29 February counts as the 28th."""
-    days = daily.daily_summary(readings).where("temp_max is not null").select("id", "date", F.col("temp_max").alias("high"))
+    days of the year. 29 February counts as the 28th.
+
+    Everything after the daily maxima happens within a station, so these move once."""
+    reports = daily.dated(current_reports(readings, ["year", "month", "day", "temp"])).withColumn("high", valid_value("temp"))
+    days = reports.where("high is not null").groupBy("id", "date").agg(F.max("high").alias("high")).repartition("id")
     leap = F.dayofyear(F.last_day(F.make_date(F.year("date"), F.lit(12), F.lit(1)))) == 366
     days = days.withColumn("day", F.dayofyear("date") - F.when(leap & (F.dayofyear("date") >= 60), 1).otherwise(0))
-    around = F.explode(F.sequence(F.lit(-NEAR_DAYS), F.lit(NEAR_DAYS)))
-    pool = days.select("id", "high", "day", around.alias("by")).select("id", "high", (F.pmod(F.col("day") - 1 + F.col("by"), F.lit(365)) + 1).alias("day"))
-    # 15 values per year of the record and calendar day.
-    ranked = F.array_sort(F.collect_list("high"))
-    limits = pool.groupBy("id", "day").agg(ranked.alias("highs")).select("id", "day", F.get("highs", F.floor((9 * F.size("highs") + 9) / 10).cast("int") - 1).alias("usual"))
-    hot = days.join(limits, ["id", "day"]).where("high > usual")
+    # One row per calendar day; those at either end of the year also stand beyond the other.
+    yearly = days.groupBy("id", "day").agg(F.collect_list(F.struct("date", "high")).alias("days"))
+    beyond = F.when(F.col("day") <= NEAR_DAYS, 365).when(F.col("day") > 365 - NEAR_DAYS, -365)
+    yearly = yearly.withColumn("by", F.explode(F.array_compact(F.array(F.lit(0), beyond)))).withColumn("at", F.col("day") + F.col("by"))
+    around = Window.partitionBy("id").orderBy("at").rangeBetween(-NEAR_DAYS, NEAR_DAYS)
+    # 15 values per year of the record.
+    yearly = yearly.withColumn("highs", F.flatten(F.collect_list("days.high").over(around))).where("by = 0")
+    usual = F.get(F.sort_array("highs"), F.floor((9 * F.size("highs") + 9) / 10).cast("int") - 1)
+    hot = yearly.select("id", usual.alias("usual"), F.inline("days")).where("high > usual")
     run = F.date_sub("date", F.row_number().over(Window.partitionBy("id").orderBy("date")))
     found = hot.withColumn("run", run).groupBy("id", "run").agg(
         F.min("date").alias("start_date"), F.max("date").alias("end_date"), F.count(F.lit(1)).cast("int").alias("n_days"), F.max("high").alias("peak_temp")
