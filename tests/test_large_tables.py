@@ -47,3 +47,8 @@ def test_breaks_need_no_group_per_station(spark, small_dir):
 def test_heat_waves_move_daily_maxima_once(spark, small_dir):
     plan = _plan(seasons.heat_waves(spark.read.parquet(f"{small_dir}/readings.parquet")))
     assert plan.count("Exchange") == 3  # by report, by day, by station
+
+
+def test_distinct_rows_are_compared_after_the_shuffle(spark, small_dir):
+    plan = _plan(quality.distinct_rows(spark.read.parquet(f"{small_dir}/readings.parquet")))
+    assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")

@@ -131,5 +131,8 @@ def late_arrivals(readings: DataFrame, late_hours: float = 48.0) -> DataFrame:
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
-    """Each distinct row once (NULL equals NULL, NaN equals NaN); idempotent."""
-    return df.dropDuplicates()
+    """Each distinct row once (NULL equals NULL, NaN equals NaN); idempotent.
+
+    Rows are shuffled before they are compared. Few are repeats, so comparing them
+    where they are read would only hold a whole input split in memory."""
+    return df.repartition(*df.columns).dropDuplicates()
