@@ -52,3 +52,10 @@ def test_heat_waves_move_daily_maxima_once(spark, small_dir):
 def test_distinct_rows_are_compared_after_the_shuffle(spark, small_dir):
     plan = _plan(quality.distinct_rows(spark.read.parquet(f"{small_dir}/readings.parquet")))
     assert plan.count("Exchange") == 1 and plan.rindex("Aggregate") < plan.index("Exchange")
+
+
+def test_validated_reports_are_not_sorted_by_outcome(spark, small_dir):
+    for job in (loads.reading_quarantine, streams.streaming_quarantine):
+        spark.conf.unset(files._WRITERS)
+        job(spark, small_dir)
+        assert int(spark.conf.get(files._WRITERS)) >= 2

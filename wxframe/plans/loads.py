@@ -14,7 +14,7 @@ from wxframe.operators.current import KEY, current_reports
 from wxframe.operators.registry import repaired_codes
 from wxframe.schema import INVENTORY_SCHEMA, READINGS_COLUMNS, REPAIRED_SCHEMA, VALIDATED_SCHEMA
 from wxframe.session import new_location
-from wxframe.sinks.files import replace_partitions, replace_table, write_text_report
+from wxframe.sinks.files import keep_folders_open, replace_partitions, replace_table, write_text_report
 from wxframe.sinks.keyed import add_batch, read_newest
 from wxframe.sources.files import read_csv, read_lines
 from wxframe.sources.tables import read_table
@@ -72,6 +72,7 @@ def quarantine(readings: DataFrame, stations: DataFrame, target: str) -> tuple[s
     lookup, reason = quality.reject_reason(stations)
     checked = readings.join(lookup, "id", "left").withColumn("reject_reason", reason).drop("_known")
     outcome = F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine")
+    keep_folders_open(readings.sparkSession, 2)
     checked.withColumn("outcome", outcome).write.mode("append").partitionBy("outcome").parquet(target)
     return f"{target}/outcome=clean", f"{target}/outcome=quarantine"
 
@@ -96,6 +97,7 @@ def load_repaired(readings: DataFrame, stations: DataFrame, target: str) -> tupl
     those that match no station to ``<target>/matched=false``, in one pass.
     Returns the two table locations."""
     found = repaired_codes(readings, stations)
+    keep_folders_open(readings.sparkSession, 2)
     found.withColumn("matched", F.col("station_id").isNotNull()).write.mode("append").partitionBy("matched").parquet(target)
     return f"{target}/matched=true", f"{target}/matched=false"
 

@@ -10,6 +10,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 CONTENT = "content"
+_WRITERS = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def keep_folders_open(spark: SparkSession, folders: int) -> None:
+    """Let each writing task keep a file open in each of up to ``folders`` partition
+    folders. Otherwise it sorts its rows by folder before it writes the first one,
+    and holds them all in memory. Running streams read this setting too, so it stays."""
+    if int(spark.conf.get(_WRITERS)) < folders:
+        spark.conf.set(_WRITERS, str(folders))
 
 
 def append_table(df: DataFrame, target: str, fmt: str = "parquet", **options: str) -> None:
