@@ -21,6 +21,7 @@ from wxframe.functions.measures import measure_value
 from wxframe.operators import daily, quality, words
 from wxframe.operators.current import KEY, current_reports
 from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA, VALIDATED_SCHEMA
+from wxframe.sinks.files import keep_folders_open
 from wxframe.sinks.keyed import BATCH, add_batch, latest_per_key, read_batches, read_newest
 
 TEXT_LINES_SCHEMA = T.StructType(
@@ -137,6 +138,7 @@ def validated(stream: DataFrame, stations: DataFrame, target: str, checkpoint: s
     checked = stream.join(lookup, "id", "left").withColumn("reject_reason", reason).drop("_known")
     checked = checked.withColumn("outcome", F.when(F.col("reject_reason").isNull(), "clean").otherwise("quarantine"))
     writer = checked.writeStream.format("parquet").outputMode("append").option("path", target).partitionBy("outcome")
+    keep_folders_open(stream.sparkSession, 2)
     return start(writer, checkpoint, available_now)
 
 
