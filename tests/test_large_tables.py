@@ -59,3 +59,11 @@ def test_validated_reports_are_not_sorted_by_outcome(spark, small_dir):
         spark.conf.unset(files._WRITERS)
         job(spark, small_dir)
         assert int(spark.conf.get(files._WRITERS)) >= 2
+
+
+def test_daily_summary_keeps_only_what_it_summarises(spark, small_dir, tmp_path):
+    spark.read.parquet(f"{small_dir}/readings.parquet").write.parquet(str(tmp_path / "in"))
+    jobs.daily_summaries(jobs.report_stream(spark, str(tmp_path / "in")), *(str(tmp_path / p) for p in ("state", "out", "checkpoint"))).awaitTermination()
+    kept = read_batches(spark, str(tmp_path / "state")).drop(BATCH)
+    assert "source_file" not in kept.columns and {"id", "observed_at", "ingested_at", "temp", "prcp"} < set(kept.columns)
+    assert kept.where(F.col("id").isNull()).isEmpty()

@@ -24,6 +24,9 @@ from wxframe.schema import READINGS_COLUMNS, READINGS_SCHEMA, VALIDATED_SCHEMA
 from wxframe.sinks.files import keep_folders_open
 from wxframe.sinks.keyed import BATCH, add_batch, latest_per_key, read_batches, read_newest
 
+# What the daily summary keeps of a report.
+_SUMMARISED = [*READINGS_COLUMNS[: READINGS_COLUMNS.index("prcp") + 1], "ingested_at"]
+
 TEXT_LINES_SCHEMA = T.StructType(
     [
         T.StructField("file_name", T.StringType()),
@@ -151,17 +154,21 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
     """Maintain the per-station daily summary (``read_daily_summaries``) while
     reports, late rows and corrections arrive.
 
-    Each batch is added to a current-state table. The days it touches, those of the
-    new rows and of the versions they replace, are summarised anew from all
-    reports that ever had a version on them. A day left without reports gets a row
-    without a count."""
+    Each batch is added to a current-state table of the summarised measures. The
+    days it touches, those of the new rows and of the versions they replace, are
+    summarised anew from all reports that ever had a version on them. A day left
+    without reports gets a row without a count. The first batch has nothing to
+    replace, so its own reports are all there is to summarise."""
     spark = stream.sparkSession
     day = local_date("year", "month", "day")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        latest = current_reports(batch).select(*READINGS_COLUMNS).persist()
-        add_batch(latest, current_target, batch_id)
+        add_batch(current_reports(batch, _SUMMARISED).select(*_SUMMARISED), current_target, batch_id)
         stored = read_batches(spark, current_target, batch_id).withColumn("date", day)
+        latest = stored.where(F.col(BATCH) == batch_id)
+        if not batch_id:
+            add_batch(daily.summarise_days(latest), summary_target, batch_id)
+            return
         # Narrows the scan to the files and row groups of these times.
         first, last = latest.agg(F.min("observed_at"), F.max("observed_at")).first()
         near = stored.where(F.col("observed_at").between(first, last))
@@ -172,7 +179,6 @@ def daily_summaries(stream: DataFrame, current_target: str, summary_target: str,
         days = daily.summarise_days(now.join(touched, ["id", "date"], "left_semi").drop("date"))
         add_batch(touched.join(days, ["id", "date"], "left"), summary_target, batch_id)
         touched.unpersist()
-        latest.unpersist()
 
     return start(stream.writeStream.foreachBatch(update), checkpoint, available_now)
 
